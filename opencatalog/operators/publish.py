@@ -142,25 +142,45 @@ def upsert_by_key(spark: SparkSession, table: str, new: DataFrame, key: list[str
     return replace(spark, table, merged, action="upsert")
 
 
-def export_copies(spark: SparkSession, table_df: DataFrame, export_dir: str) -> dict[str, str]:
-    """Write CSV, JSON and XML download copies; publish them only when all three exist.
+def export_copies(spark: SparkSession, table_df: DataFrame, export_dir: str,
+                  formats: tuple[str, ...] = ("csv", "json", "xml")) -> dict[str, str]:
+    """Write download copies; publish them only when every format is written.
 
-    Copies are written under a fresh staging folder, and the pointer file
-    ``current`` is replaced only after the three writes succeed.
-    XML element names are made valid by replacing characters outside
-    ``[A-Za-z0-9_.-]`` with ``_`` (and prefixing names that start with a digit).
+    Copies go to a fresh staging folder and the pointer table ``current`` is
+    replaced only after all writes succeed, so readers never see a partial
+    set. XML element names are made valid (see :func:`xml_name`).
     """
     stage = f"{export_dir}/{uuid.uuid4().hex}"
-    paths = {f: f"{stage}/{f}" for f in ("csv", "json", "xml")}
-    table_df.write.option("header", True).option("escape", '"').csv(paths["csv"])
-    table_df.write.json(paths["json"])
-    xml_safe = table_df.select(*[F.col(f"`{c}`").alias(xml_name(c)) for c in table_df.columns])
-    xml_safe.write.format("xml").option("rowTag", "row").option("rootTag", "rows").save(paths["xml"])
+    paths = {f: f"{stage}/{f}" for f in formats}
+    if "csv" in paths:
+        table_df.write.option("header", True).option("escape", '"').csv(paths["csv"])
+    if "json" in paths:
+        table_df.write.option("ignoreNullFields", False).json(paths["json"])
+    if "xml" in paths:
+        xml_safe = table_df.select(*[F.col(f"`{c}`").alias(xml_name(c)) for c in table_df.columns])
+        (xml_safe.write.format("xml").option("rowTag", "row").option("rootTag", "rows")
+                 .save(paths["xml"]))
     pointer = spark.createDataFrame([(stage,)], "stage string")
     pointer.coalesce(1).write.mode("overwrite").parquet(f"{export_dir}/current")
     return paths
 
 
+def read_export(spark: SparkSession, fmt: str, path: str, schema) -> DataFrame:
+    """Read an export copy back with the table's schema and column names."""
+    from pyspark.sql.types import StructField, StructType
+
+    if fmt == "csv":
+        return (spark.read.schema(schema).option("header", True).option("escape", '"')
+                .option("multiLine", True).csv(path))
+    if fmt == "json":
+        return spark.read.schema(schema).json(path)
+    if fmt == "xml":
+        safe = StructType([StructField(xml_name(f.name), f.dataType, True) for f in schema.fields])
+        df = spark.read.format("xml").option("rowTag", "row").schema(safe).load(path)
+        return df.select(*[F.col(f"`{xml_name(f.name)}`").alias(f.name) for f in schema.fields])
+    raise ValueError(f"unknown export format {fmt!r}")
+
+
 def xml_name(name: str) -> str:
     safe = re.sub(r"[^A-Za-z0-9_.-]", "_", name)
     if not re.match(r"[A-Za-z_]", safe):
