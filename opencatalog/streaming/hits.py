@@ -30,13 +30,13 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int)
     days = [r["day"] for r in inc.select("day").distinct().collect()]
     if not days:
         return
-    (inc.withColumn("d", F.col("day").cast("string")).write.mode("overwrite")
+    (inc.withColumn("d", F.col("day").cast("string")).repartition("d").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("d", "batch")
         .parquet(f"{root}/increments"))
     touched = [str(d) for d in days]
     totals = (spark.read.parquet(f"{root}/increments").filter(F.col("d").isin(touched))
               .groupBy("d", "day", "hit_type").agg(F.sum("hits").alias("hits")))
-    (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (totals.repartition("d").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("d").parquet(f"{root}/daily"))
 
 
