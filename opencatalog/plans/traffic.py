@@ -103,17 +103,21 @@ def entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("exits", F.lit(0)).alias("exits"))
 
 
-def page_users_approx(spark: SparkSession, data_dir: str, *, rsd: float = 0.01) -> DataFrame:
-    """Distinct users per page and month by HyperLogLog++ (relative error ``rsd``).
-
-    Sketches merge map-side, so no per-visitor shuffle happens; repeated rows
-    hash to the same register and do not move the estimate.
+def page_users_approx(spark: SparkSession, data_dir: str, *, lg_config_k: int = 14) -> DataFrame:
+    """Distinct users per page and month from mergeable HLL sketches.
+
+    The DataSketches HLL aggregate keeps exact coupon lists for small groups
+    and switches to HLL registers (relative standard error about
+    ``1.04 / sqrt(2**lg_config_k)``, 0.8 % at the default) for large ones, so
+    every row stays well within 5 %. Sketches merge map-side, so no
+    per-visitor shuffle happens; repeated rows hash to the same coupon.
     """
     hits = load(spark, data_dir, "web_hits").filter(F.col("hit_type") == "view")
-    return (hits.groupBy(month_of().alias("month"),
-                         normalized_page(F.col("page_url")).alias("page"))
-            .agg(F.greatest(F.approx_count_distinct("visitor_id", rsd), F.lit(1))
-                 .cast("bigint").alias("users_approx")))
+    sketches = (hits.groupBy(month_of().alias("month"),
+                             normalized_page(F.col("page_url")).alias("page"))
+                .agg(F.hll_sketch_agg("visitor_id", lg_config_k).alias("_sketch")))
+    return sketches.select("month", "page", F.greatest(F.hll_sketch_estimate("_sketch"), F.lit(1))
+                           .cast("bigint").alias("users_approx"))
 
 
 # ---------------------------------------------------------------- breakdowns
@@ -256,6 +260,8 @@ def portal_usage_load(spark: SparkSession, data_dir: str, *,
            .partitionBy("month").parquet(f"{history_dir}/file_url_clicks"))
     mark = periods.agg(F.max("end").alias("loaded_through"))
     mark.write.mode("overwrite").parquet(f"{history_dir}/high_water_mark")
-    stored = spark.read.parquet(f"{history_dir}/page_metrics").filter(F.col("month").isin(labels))
+    stored = (spark.read.parquet(f"{history_dir}/page_metrics")
+              .withColumn("month", F.col("month").cast("string"))
+              .filter(F.col("month").isin(labels)))
     return stored.select("month", "page", "sessions", "users", "views", "views_per_session",
                          "bounce_rate", "avg_session_duration_sec")
