@@ -153,7 +153,9 @@ def export_copies(spark: SparkSession, table_df: DataFrame, export_dir: str,
     stage = f"{export_dir}/{uuid.uuid4().hex}"
     paths = {f: f"{stage}/{f}" for f in formats}
     if "csv" in paths:
-        table_df.write.option("header", True).option("escape", '"').csv(paths["csv"])
+        (table_df.write.option("header", True).option("escape", '"')
+                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                 .csv(paths["csv"]))
     if "json" in paths:
         table_df.write.option("ignoreNullFields", False).json(paths["json"])
     if "xml" in paths:
@@ -170,13 +172,17 @@ def read_export(spark: SparkSession, fmt: str, path: str, schema) -> DataFrame:
     from pyspark.sql.types import StructField, StructType
 
     if fmt == "csv":
-        return (spark.read.schema(schema).option("header", True).option("escape", '"')
-                .option("multiLine", True).csv(path))
+        # NULL is written as an unquoted empty field and '' as a quoted one;
+        # a nullValue no field can hold keeps the two apart on reading.
+        return (spark.read.schema(schema).option("nullValue", "\u0001\u0002").option("header", True).option("escape", '"')
+                .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False).csv(path))
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     if fmt == "xml":
         safe = StructType([StructField(xml_name(f.name), f.dataType, True) for f in schema.fields])
-        df = spark.read.format("xml").option("rowTag", "row").schema(safe).load(path)
+        df = (spark.read.format("xml").option("rowTag", "row")
+              .option("ignoreSurroundingSpaces", False).schema(safe).load(path))
         return df.select(*[F.col(f"`{xml_name(f.name)}`").alias(f.name) for f in schema.fields])
     raise ValueError(f"unknown export format {fmt!r}")
 
