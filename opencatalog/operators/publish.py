@@ -62,8 +62,8 @@ def read(spark: SparkSession, table: str) -> DataFrame:
 
 def _append_log(spark: SparkSession, table: str, version: str, path: str | None,
                 action: str, fingerprint: str | None, n_rows: int | None) -> None:
-    prev = current_entry(spark, table)
-    seq = 0 if prev is None else prev["seq"] + 1
+    prev = log(spark, table).agg(F.max("seq").alias("s")).collect()[0]["s"]
+    seq = 0 if prev is None else prev + 1
     row = [(seq, version, path, action, fingerprint, n_rows,
             dt.datetime.now().replace(microsecond=0))]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(table))
@@ -81,14 +81,22 @@ def write_snapshot(spark: SparkSession, table: str, df: DataFrame,
     return version, path
 
 
-def replace(spark: SparkSession, table: str, df: DataFrame, action: str = "replace") -> dict:
-    """Publish ``df`` as the table's new current version."""
+def replace(spark: SparkSession, table: str, df: DataFrame, action: str = "replace",
+            fingerprint: str | None = None) -> dict:
+    """Publish ``df`` as the table's new current version.
+
+    A caller that already fingerprinted the rows passes the digest; the
+    stored row count is then read from the Parquet footers only.
+    """
     version, path = write_snapshot(spark, table, df)
     stored = spark.read.parquet(path)
-    fp = fingerprint_table(stored).collect()[0]
-    _append_log(spark, table, version, path, action, fp["fingerprint"], fp["n_rows"])
-    return {"version": version, "path": path, "fingerprint": fp["fingerprint"],
-            "n_rows": fp["n_rows"]}
+    if fingerprint is None:
+        fp = fingerprint_table(stored).collect()[0]
+        fingerprint, n_rows = fp["fingerprint"], fp["n_rows"]
+    else:
+        n_rows = stored.count()
+    _append_log(spark, table, version, path, action, fingerprint, n_rows)
+    return {"version": version, "path": path, "fingerprint": fingerprint, "n_rows": n_rows}
 
 
 def restore_previous(spark: SparkSession, table: str) -> None:

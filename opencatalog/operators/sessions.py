@@ -24,12 +24,15 @@ fold must never see one visitor's hits in a single task. The plan:
 4. The true entry of every chunk follows from the visitor's first hit by
    pointer jumping over that table: ``log2(chunks)`` joins of a table much
    smaller than the hits.
-5. A second grouped pandas step walks each chunk from its true entry and
-   labels session starts; session numbers are prefix sums over chunk counts.
+5. One ``mapInPandas`` pass over partitions sorted by (visitor, chunk)
+   walks each chunk from its true entry and labels session starts, carrying
+   the hit columns through; session numbers are prefix sums over chunk
+   counts.
 
 Every group in steps 3 and 5 has at most ``chunk_size + max_hits`` rows,
-whatever the skew. For ordinary visitors there is one chunk, steps 3 and 4
-do nothing, and the cost is one shuffle by (visitor, bucket) plus one by
+whatever the skew, and step 5 streams Arrow batches, holding at most one
+group at a time. When no visitor spans two chunks, steps 3 and 4 are
+skipped and the cost is one shuffle by (visitor, bucket) plus one by
 (visitor, chunk).
 """
 
@@ -109,6 +112,36 @@ def index_hits(hits: DataFrame, idle_seconds: int = IDLE_SECONDS,
              .drop("_bucket", "_r", "_prev", "_offset", "_prev_bucket_last"))
 
 
+def _walk_groups(pdf: pd.DataFrame, span_us: int, max_hits: int,
+                 chunk_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Session starts and per-chunk session counts for consecutive (visitor, chunk) groups.
+
+    ``pdf`` is sorted by visitor, chunk and position, each group holding the
+    chunk's own hits followed by its lookahead. Returns (is_start, local_no)
+    for every row; lookahead rows get False and 0.
+    """
+    n = len(pdf)
+    v = pdf["visitor_id"].to_numpy()
+    c = pdf["chunk"].to_numpy()
+    change = np.flatnonzero((v[1:] != v[:-1]) | (c[1:] != c[:-1])) + 1
+    bounds = np.concatenate([[0], change, [n]])
+    us = pdf["_us"].to_numpy(np.int64)
+    forced = pdf["forced"].to_numpy(bool)
+    look = pdf["lookahead"].to_numpy(bool)
+    entry = pdf["_entry"].to_numpy(np.int64)
+    is_start = np.zeros(n, dtype=bool)
+    local_no = np.zeros(n, dtype=np.int64)
+    for s, e in zip(bounds[:-1], bounds[1:]):
+        nxt = _next_session_starts(us[s:e], forced[s:e], span_us, max_hits)
+        n_own = int((~look[s:e]).sum())
+        p = int(entry[s] - c[s] * chunk_size)
+        while p < n_own:
+            is_start[s + p] = True
+            p = int(nxt[p])
+        local_no[s:s + n_own] = np.cumsum(is_start[s:s + n_own])
+    return is_start, local_no
+
+
 def label_sessions(hits: DataFrame, *, idle_seconds: int = IDLE_SECONDS,
                    max_span_seconds: int = MAX_SPAN_SECONDS, max_hits: int = MAX_HITS,
                    chunk_size: int = CHUNK_SIZE,
@@ -119,19 +152,89 @@ def label_sessions(hits: DataFrame, *, idle_seconds: int = IDLE_SECONDS,
     """
     if chunk_size < max_hits:
         raise ValueError("chunk_size must be at least max_hits")
+    spark = hits.sparkSession
     span_us = max_span_seconds * 1_000_000
+    carried = [c for c in hits.columns if c not in ("visitor_id",)]
     indexed = index_hits(hits, idle_seconds, bucket_seconds)
-    indexed = indexed.withColumn("chunk", F.floor(F.col("idx") / chunk_size).cast("bigint"))
-    last_chunk = F.floor((F.col("_total") - 1) / chunk_size).cast("bigint")
+    indexed = (indexed.withColumn("chunk", F.floor(F.col("idx") / chunk_size).cast("bigint"))
+                      .withColumn("_last_chunk",
+                                  F.floor((F.col("_total") - 1) / chunk_size).cast("bigint")))
+    max_last = _max_last_chunk(hits, chunk_size)
+
+    own = indexed.select("visitor_id", "chunk", "idx", "_us", "forced", "_last_chunk",
+                         F.lit(False).alias("lookahead"), *carried)
+    frames = own
+    entries = None
+    if max_last > 0:
+        ahead = (indexed.filter((F.col("chunk") > 0) & (F.col("idx") % chunk_size < max_hits))
+                 .select("visitor_id", (F.col("chunk") - 1).alias("chunk"), "idx", "_us",
+                         "forced", "_last_chunk", F.lit(True).alias("lookahead"),
+                         *[F.lit(None).cast(hits.schema[c].dataType).alias(c) for c in carried]))
+        frames = own.unionByName(ahead)
+        table = _exit_table(frames, span_us, max_hits, chunk_size)
+        entries = _resolve_entries(table, max_last)
+        frames = frames.join(entries, ["visitor_id", "chunk"], "left")
+    if entries is None:
+        frames = frames.withColumn("_entry", F.lit(None).cast("bigint"))
+    frames = frames.withColumn("_entry", F.coalesce("_entry", F.col("chunk") * chunk_size))
+
+    out_fields = [hits.schema["visitor_id"]] + [hits.schema[c] for c in carried]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in out_fields]
+                       + ["chunk bigint", "is_start boolean", "session_no bigint"])
+    names = [f.name for f in out_fields]
+
+    def walk(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if len(pdf) == 0:
+                continue
+            v, c = pdf["visitor_id"].to_numpy(), pdf["chunk"].to_numpy()
+            change = np.flatnonzero((v[1:] != v[:-1]) | (c[1:] != c[:-1])) + 1
+            cut = int(change[-1]) if len(change) else 0
+            carry = pdf.iloc[cut:].reset_index(drop=True)
+            done = pdf.iloc[:cut].reset_index(drop=True)
+            if len(done):
+                yield _labelled(done, names, span_us, max_hits, chunk_size)
+        if carry is not None and len(carry):
+            yield _labelled(carry, names, span_us, max_hits, chunk_size)
+
+    cols = ["visitor_id", "chunk", "idx", "_us", "forced", "lookahead", "_entry", *carried]
+    ordered = (frames.select(*cols).repartition("visitor_id", "chunk")
+               .sortWithinPartitions("visitor_id", "chunk", "idx"))
+    labels = ordered.mapInPandas(walk, schema)
+    if max_last == 0:
+        return labels.drop("chunk", "is_start")
+    per_chunk = labels.groupBy("visitor_id", "chunk").agg(F.count_if("is_start").alias("_s"))
+    cw = Window.partitionBy("visitor_id").orderBy("chunk")
+    per_chunk = per_chunk.withColumn(
+        "_before", F.coalesce(F.sum("_s").over(cw.rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0))).drop("_s")
+    return (labels.join(per_chunk, ["visitor_id", "chunk"])
+            .withColumn("session_no", (F.col("session_no") + F.col("_before")).cast("bigint"))
+            .drop("chunk", "is_start", "_before"))
+
+
+def _labelled(pdf: pd.DataFrame, names: list[str], span_us: int, max_hits: int,
+              chunk_size: int) -> pd.DataFrame:
+    is_start, local_no = _walk_groups(pdf, span_us, max_hits, chunk_size)
+    keep = ~pdf["lookahead"].to_numpy(bool)
+    out = pdf.loc[keep, names + ["chunk"]].copy()
+    out["is_start"] = is_start[keep]
+    out["session_no"] = local_no[keep]
+    return out
 
-    core = ["visitor_id", "chunk", "idx", "_us", "forced"]
-    own = indexed.select(*core, F.lit(False).alias("lookahead"), last_chunk.alias("_last_chunk"))
-    ahead = (indexed.filter((F.col("chunk") > 0) & (F.col("idx") % chunk_size < max_hits))
-             .select("visitor_id", (F.col("chunk") - 1).alias("chunk"), "idx", "_us", "forced",
-                     F.lit(True).alias("lookahead"), last_chunk.alias("_last_chunk")))
-    frames = own.unionByName(ahead)
 
-    # Step 3: entry -> exit per non-last chunk.
+def _max_last_chunk(hits: DataFrame, chunk_size: int) -> int:
+    """The largest chunk index of any visitor (one partial aggregate, one value)."""
+    row = (hits.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("n"))
+           .agg(F.max("n").alias("m")).collect()[0])
+    return int(((row["m"] or 1) - 1) // chunk_size)
+
+
+def _exit_table(frames: DataFrame, span_us: int, max_hits: int, chunk_size: int) -> DataFrame:
+    """Entry -> exit positions for every chunk that is not its visitor's last."""
     exit_schema = "visitor_id long, chunk long, entry long, exit long"
 
     def exits(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -146,62 +249,22 @@ def label_sessions(hits: DataFrame, *, idle_seconds: int = IDLE_SECONDS,
         return pd.DataFrame({"visitor_id": pdf["visitor_id"].iloc[0], "chunk": k,
                              "entry": base + cand, "exit": base + out[cand]})
 
-    multi = frames.filter(F.col("chunk") < F.col("_last_chunk"))
-    table = multi.groupBy("visitor_id", "chunk").applyInPandas(exits, exit_schema)
-    entries = _resolve_entries(table, frames, chunk_size)
+    multi = frames.filter(F.col("chunk") < F.col("_last_chunk")).select(
+        "visitor_id", "chunk", "idx", "_us", "forced", "lookahead")
+    return multi.groupBy("visitor_id", "chunk").applyInPandas(exits, exit_schema)
 
-    # Step 5: walk each chunk from its entry and label starts.
-    label_schema = "visitor_id long, chunk long, idx long, is_start boolean, local_no long"
 
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("idx")
-        ts = pdf["_us"].to_numpy(np.int64)
-        nxt = _next_session_starts(ts, pdf["forced"].to_numpy(bool), span_us, max_hits)
-        own_mask = ~pdf["lookahead"].to_numpy(bool)
-        n_own = int(own_mask.sum())
-        k = int(pdf["chunk"].iloc[0])
-        p = int(pdf["_entry"].iloc[0]) - k * chunk_size
-        starts = np.zeros(n_own, dtype=bool)
-        while p < n_own:
-            starts[p] = True
-            p = int(nxt[p])
-        return pd.DataFrame({"visitor_id": pdf["visitor_id"].iloc[0], "chunk": k,
-                             "idx": pdf["idx"].to_numpy()[:n_own], "is_start": starts,
-                             "local_no": np.cumsum(starts)})
-
-    with_entry = frames.join(entries, ["visitor_id", "chunk"], "left").withColumn(
-        "_entry", F.coalesce("_entry", F.col("chunk") * chunk_size))
-    labels = with_entry.groupBy("visitor_id", "chunk").applyInPandas(walk, label_schema)
-
-    per_chunk = labels.groupBy("visitor_id", "chunk").agg(F.count_if("is_start").alias("_s"))
-    cw = Window.partitionBy("visitor_id").orderBy("chunk")
-    per_chunk = per_chunk.withColumn(
-        "_before", F.coalesce(F.sum("_s").over(cw.rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0))).drop("_s")
-    numbered = (labels.join(per_chunk, ["visitor_id", "chunk"])
-                .select("visitor_id", "idx", (F.col("_before") + F.col("local_no"))
-                        .cast("bigint").alias("session_no")))
-    carried = indexed.drop("_us", "forced", "chunk", "_total")
-    return carried.join(numbered, ["visitor_id", "idx"])
-
-
-def _resolve_entries(table: DataFrame, frames: DataFrame, chunk_size: int) -> DataFrame:
+def _resolve_entries(table: DataFrame, max_last: int) -> DataFrame:
     """True entry position of every chunk, by pointer jumping from position 0.
 
     ``table`` maps an entry position of chunk k to the entry position of chunk
     k+1. Round r composes the map with itself (jumps of 2^r chunks) and
-    applies it to every chunk already resolved.
+    applies it to every chunk already resolved; lineage is cut every round.
     """
-    spark = table.sparkSession
-    rounds_row = frames.agg(F.max("_last_chunk").alias("m")).collect()[0]
-    max_last = int(rounds_row["m"] or 0)
-    known = (frames.filter((F.col("chunk") == 0) & (F.col("_last_chunk") > 0))
-             .select("visitor_id").distinct()
+    jump = table.select("visitor_id", "entry", "exit")
+    known = (table.filter(F.col("chunk") == 0).select("visitor_id").distinct()
              .select("visitor_id", F.lit(0).cast("bigint").alias("chunk"),
                      F.lit(0).cast("bigint").alias("_entry")))
-    if max_last == 0:
-        return spark.createDataFrame([], "visitor_id long, chunk long, _entry long")
-    jump = table.select("visitor_id", "entry", "exit")
     step = 1
     while step <= max_last:
         moved = (known.join(jump.withColumnRenamed("entry", "_entry"), ["visitor_id", "_entry"])

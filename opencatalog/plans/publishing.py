@@ -57,7 +57,7 @@ def publish_resource(spark: SparkSession, root: str, resource_id: str,
             results.append((resource_id, date, "skipped", c["n_rows"], published, None))
             continue
         typed = cf.conform(lines.filter(F.col("extract_date") == date), attrs)
-        info = pub.replace(spark, table, typed)
+        info = pub.replace(spark, table, typed, fingerprint=c["fingerprint"])
         if info["n_rows"] != c["n_rows"]:
             pub.restore_previous(spark, table)
             results.append((resource_id, date, "failed", c["n_rows"], published, None))

@@ -3,8 +3,8 @@
 Resent copies of a hit share its hit_id and arrival time, so the stream drops
 duplicates within a watermark on ``received_at`` (bounded state). Each
 micro-batch's unique hits are counted per (day of ts, hit_type) and stored as
-that batch's increment, partitioned by day and batch id; the daily table is
-then rebuilt for the touched days only, from their increments. A replayed
+that batch's increment, partitioned by month and batch id; the daily table
+is then rebuilt for the touched months only, from their increments. A replayed
 batch overwrites its own increment, so after a restart from the checkpoint no
 hit is lost or counted twice, and hits arriving days late still land in the
 day of their ``ts``.
@@ -27,14 +27,15 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int)
     inc = (batch.groupBy(F.to_date("ts").alias("day"), "hit_type")
            .agg(F.count(F.lit(1)).alias("hits"))
            .withColumn("batch", F.lit(batch_id)))
-    days = [r["day"] for r in inc.select("day").distinct().collect()]
-    if not days:
+    months = [r["m"] for r in inc.select(F.date_format("day", "yyyy-MM").alias("m"))
+              .distinct().collect()]
+    if not months:
         return
-    (inc.withColumn("d", F.col("day").cast("string")).repartition("d").write.mode("overwrite")
+    (inc.withColumn("d", F.date_format("day", "yyyy-MM")).repartition("d").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("d", "batch")
         .parquet(f"{root}/increments"))
-    touched = [str(d) for d in days]
-    totals = (spark.read.parquet(f"{root}/increments").filter(F.col("d").isin(touched))
+    totals = (spark.read.option("basePath", f"{root}/increments")
+              .parquet(*[f"{root}/increments/d={m}" for m in months])
               .groupBy("d", "day", "hit_type").agg(F.sum("hits").alias("hits")))
     (totals.repartition("d").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("d").parquet(f"{root}/daily"))
