@@ -41,9 +41,16 @@ def extract_checks(lines: DataFrame, attrs: list[cf.Attribute]) -> dict[str, dic
 def publish_resource(spark: SparkSession, root: str, resource_id: str,
                      attrs: list[cf.Attribute], lines: DataFrame,
                      export: bool = True) -> list[tuple]:
-    """Run every extract of one resource in date order; one result row each."""
-    cf.require_columns(lines, attrs)
+    """Run every extract of one resource in date order; one result row each.
+
+    A resource without a data dictionary cannot be conformed: each of its
+    extracts fails and no table is written.
+    """
     table = f"{root}/tables/{resource_id}"
+    if not attrs:
+        counts = lines.groupBy("extract_date").count().orderBy("extract_date").collect()
+        return [(resource_id, r["extract_date"], "failed", r["count"], 0, None) for r in counts]
+    cf.require_columns(lines, attrs)
     checks = extract_checks(lines, attrs)
     results = []
     for date in sorted(checks):
@@ -102,6 +109,9 @@ def upsert_permits(spark: SparkSession, data_dir: str, *, resource: str = CLEARE
              .orderBy("extract_date").collect()]
     table = table or f"{run_folder(spark, 'permits')}/tables/{rid}-upsert"
     names = [a.target for a in attrs]
+    if not attrs:
+        # Without a dictionary there are no conformed columns and no key to merge on.
+        return spark.createDataFrame([], "extract_date string")
     for date in dates:
         lines = extract.filter(F.col("extract_date") == date)
         typed = cf.conform(lines, attrs, keep=["line_no"]).withColumn("extract_date", F.lit(date))
