@@ -156,14 +156,14 @@ def stale_datasets(spark: SparkSession, data_dir: str, *,
 def row_counts(resources: DataFrame, extract: DataFrame) -> DataFrame:
     """Rows stored per active table resource; an unreadable table counts as 0.
 
-    Tables loaded from raw extracts are counted from their latest extract; the
-    count reads only the key columns of the scan.
+    Tables loaded from raw extracts are counted from their latest extract:
+    rows are counted per (resource, extract date) by a hash aggregate that
+    reads only those two columns, and the newest date's count is kept.
     """
-    latest = extract.groupBy("resource_id").agg(F.max("extract_date").alias("_d"))
-    counted = (extract.select("resource_id", "extract_date")
-               .join(latest, "resource_id")
-               .filter(F.col("extract_date") == F.col("_d"))
-               .groupBy("resource_id").agg(F.count(F.lit(1)).alias("_n")))
+    latest = (extract.groupBy("resource_id", "extract_date").agg(F.count(F.lit(1)).alias("_n"))
+              .groupBy("resource_id").agg(F.max("extract_date").alias("_d"),
+                                          F.max_by("_n", "extract_date").alias("_latest_n")))
+    counted = latest.select("resource_id", F.col("_latest_n").alias("_n"))
     act = resources.filter((F.col("state") == "active")
                            & F.coalesce(F.col("datastore_active"), F.lit(False)))
     j = act.join(counted, "resource_id", "left")

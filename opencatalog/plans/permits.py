@@ -28,8 +28,8 @@ def source_columns(extract: DataFrame) -> list[str]:
 
 def latest_extract_date(extract: DataFrame, resource_id: str) -> str | None:
     """The newest extract_date of one resource (a single value)."""
-    row = extract.filter(F.col("resource_id") == resource_id).agg(
-        F.max("extract_date").alias("d")).collect()[0]
+    row = (extract.filter(F.col("resource_id") == resource_id).select("extract_date").distinct()
+           .agg(F.max("extract_date").alias("d")).collect()[0])
     return row["d"]
 
 
