@@ -132,16 +132,22 @@ def dimension_value(dimension: str) -> Column:
 
 def ranked_breakdown_rows(hits: DataFrame, dimension: str = "browser",
                           cap: int | None = 250) -> DataFrame:
+    """Views per month and dimension value, ranked within the month, up to ``cap``.
+
+    The rank filter stands alone on its window, so Spark applies a partial
+    per-month limit before the shuffle (``WindowGroupLimit``) and no month's
+    long tail of values reaches a single task; month totals are a separate
+    aggregate joined back.
+    """
     views = unique_hits(hits).filter(F.col("hit_type") == "view")
     counts = (views.groupBy(month_of().alias("month"), dimension_value(dimension).alias("value"))
               .agg(F.count(F.lit(1)).alias("views")))
     w = Window.partitionBy("month").orderBy(F.desc("views"), F.asc_nulls_last("value"))
-    tw = Window.partitionBy("month")
-    ranked = (counts.withColumn("rank", F.row_number().over(w).cast("int"))
-              .withColumn("month_total", F.sum("views").over(tw)))
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
     if cap is not None:
         ranked = ranked.filter(F.col("rank") <= cap)
-    return ranked.select("month", "value", "views", "rank", "month_total")
+    totals = counts.groupBy("month").agg(F.sum("views").alias("month_total"))
+    return ranked.join(totals, "month").select("month", "value", "views", "rank", "month_total")
 
 
 def ranked_breakdown(spark: SparkSession, data_dir: str, *, dimension: str = "browser",
