@@ -47,3 +47,15 @@ def name_words(c: Column) -> Column:
     s = F.regexp_replace(s, r"([a-z0-9])([A-Z])", "$1_$2")
     parts = F.split(F.lower(s), r"[-_\s]")
     return F.filter(parts, lambda w: w != F.lit(""))
+
+
+def address(*parts: Column) -> Column:
+    """An address from its parts joined by ', ', NULL and empty parts skipped."""
+    cleaned = [F.when(F.trim(p) != "", F.trim(p)) for p in parts]
+    return F.concat_ws(", ", *cleaned)
+
+
+def slug(title: Column) -> Column:
+    """A lower-case slug: runs of characters other than letters and digits become '-'."""
+    s = F.regexp_replace(F.lower(F.trim(title)), r"[^a-z0-9]+", "-")
+    return F.regexp_replace(s, r"^-+|-+$", "")

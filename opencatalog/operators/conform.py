@@ -176,3 +176,14 @@ def failing_cells(df: DataFrame, attrs: list[Attribute],
 def empty_like(df: DataFrame) -> DataFrame:
     """A zero-row frame with ``df``'s schema."""
     return df.limit(0)
+
+
+# Coordinate and shape-measure column names dropped from mapped extracts.
+GEO_COLUMNS = ["lat", "latitude", "y", "y coordinate", "point_y", "long", "lng", "longitude",
+               "x", "x coordinate", "point_x", "lon", "shape__length", "shape__area",
+               "shape_length", "shape_area"]
+
+
+def drop_geo_columns(df: DataFrame) -> DataFrame:
+    """Drop coordinate, shape length and shape area columns, ignoring case."""
+    return df.drop(*[c for c in df.columns if c.lower() in GEO_COLUMNS])

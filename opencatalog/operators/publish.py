@@ -200,3 +200,32 @@ def xml_name(name: str) -> str:
     if not re.match(r"[A-Za-z_]", safe):
         safe = "_" + safe
     return safe
+
+
+def diff_tables(old: DataFrame, new: DataFrame) -> dict:
+    """Whether two tables differ: row counts, column names, then rows as multisets.
+
+    The cheap checks run first; the row check is ``exceptAll`` both ways, so
+    repeated rows count and order does not.
+    """
+    if old.columns != new.columns:
+        return {"changed": True, "reason": "columns"}
+    n_old, n_new = old.count(), new.count()
+    if n_old != n_new:
+        return {"changed": True, "reason": "row_count", "old_rows": n_old, "new_rows": n_new}
+    removed = old.exceptAll(new).count()
+    added = new.exceptAll(old).count()
+    return {"changed": bool(removed or added), "reason": "rows" if removed or added else None,
+            "added": added, "removed": removed}
+
+
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write ``df`` as Parquet and return the number of rows written.
+
+    The count is observed on the write itself (one pass), not recomputed.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation("rows_written")
+    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode).parquet(path)
+    return int(obs.get["n"])
