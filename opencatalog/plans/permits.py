@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from opencatalog.functions import dates, text
 from opencatalog.operators import conform as cf
 from opencatalog.operators.fingerprint import fingerprint_groups
+from opencatalog.session import run_folder
 from opencatalog.tables import load
 
 ACTIVE = "building-permits-active"
@@ -53,10 +54,21 @@ def conform_permits(spark: SparkSession, data_dir: str, resource: str = ACTIVE,
 
 
 def quarantine_permits(spark: SparkSession, data_dir: str, resource: str = ACTIVE,
-                       extract_date: str | None = None) -> DataFrame:
-    """Every cell of one extract that fails its declared type, raw value kept."""
+                       extract_date: str | None = None, *,
+                       table_dir: str | None = None) -> DataFrame:
+    """Every cell of one extract that fails its declared type, raw value kept.
+
+    The typed table (failing values as NULL) and the quarantined cells are
+    written side by side under ``table_dir`` (``typed`` and ``quarantine``),
+    so bad rows can be set aside instead of failing the load.
+    """
     lines, _, attrs = extract_of(spark, data_dir, resource, extract_date)
-    return cf.failing_cells(lines, attrs, ["source_file", "line_no"])
+    bad = cf.failing_cells(lines, attrs, ["source_file", "line_no"])
+    table_dir = table_dir or run_folder(spark, "quarantine")
+    cf.conform(lines, attrs, keep=["source_file", "line_no"]).write.mode("overwrite") \
+        .parquet(f"{table_dir}/typed")
+    bad.write.mode("overwrite").parquet(f"{table_dir}/quarantine")
+    return spark.read.parquet(f"{table_dir}/quarantine")
 
 
 def guess_permit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
