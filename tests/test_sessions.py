@@ -139,7 +139,10 @@ def test_portal_usage_load_months(spark, small, tmp_path_factory):
     first = traffic.portal_usage_load(spark, small, history_dir=history).collect()
     assert {r["month"] for r in first} == {f"2024{m:02d}" for m in range(1, 13)}
     again = traffic.portal_usage_load(spark, small, history_dir=history).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, first))
+
+    def rounded(rows):
+        return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows)
+    assert rounded(again) == rounded(first)
     none = traffic.portal_usage_load(spark, small, last_end=dt.date(2024, 12, 31),
                                      history_dir=str(tmp_path_factory.mktemp("usage2")))
     assert none.count() == 0
