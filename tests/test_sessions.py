@@ -140,9 +140,16 @@ def test_portal_usage_load_months(spark, small, tmp_path_factory):
     assert {r["month"] for r in first} == {f"2024{m:02d}" for m in range(1, 13)}
     again = traffic.portal_usage_load(spark, small, history_dir=history).collect()
 
-    def rounded(rows):
-        return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows)
-    assert rounded(again) == rounded(first)
+    import math
+    before = {(r["month"], r["page"]): r for r in first}
+    assert {(r["month"], r["page"]) for r in again} == set(before)
+    for r in again:
+        old = before[(r["month"], r["page"])]
+        for a, b in zip(r, old):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-9)
+            else:
+                assert a == b
     none = traffic.portal_usage_load(spark, small, last_end=dt.date(2024, 12, 31),
                                      history_dir=str(tmp_path_factory.mktemp("usage2")))
     assert none.count() == 0
