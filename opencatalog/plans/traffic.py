@@ -24,9 +24,17 @@ DOWNLOAD_HOST = "files.portal.example.org"
 DIMENSIONS = ["browser", "os", "device", "screen", "country", "city", "referrer", "hour"]
 
 
-def unique_hits(hits: DataFrame) -> DataFrame:
-    """One row per hit_id; copies are identical, so any one is kept."""
-    return hits.dropDuplicates(["hit_id"])
+def unique_hits(hits: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per hit_id, keeping ``columns`` (hit_id always included).
+
+    Rows sharing a hit_id are exact copies of one hit, so a plain ``distinct``
+    over the needed columns removes them. Unlike ``dropDuplicates`` on the
+    id, which keeps the other columns with ``first`` and so sort-aggregates
+    every hit, ``distinct`` makes all kept columns grouping keys and stays a
+    hash aggregate, pre-reduced on the map side.
+    """
+    cols = ["hit_id"] + [c for c in (columns or hits.columns) if c != "hit_id"]
+    return hits.select(*cols).distinct()
 
 
 def month_of(c: str = "ts") -> Column:
@@ -40,8 +48,8 @@ def normalized_page(c: Column) -> Column:
 
 
 def labeled_hits(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
-    hits = unique_hits(load(spark, data_dir, "web_hits")).select(
-        "hit_id", "visitor_id", "ts", "hit_type", "page_url")
+    hits = unique_hits(load(spark, data_dir, "web_hits"),
+                       ["hit_id", "visitor_id", "ts", "hit_type", "page_url"])
     return sess.label_sessions(hits, **limits)
 
 
@@ -139,7 +147,8 @@ def ranked_breakdown_rows(hits: DataFrame, dimension: str = "browser",
     long tail of values reaches a single task; month totals are a separate
     aggregate joined back.
     """
-    views = unique_hits(hits).filter(F.col("hit_type") == "view")
+    needed = ["ts", "hit_type"] + ([] if dimension == "hour" else [dimension])
+    views = unique_hits(hits, needed).filter(F.col("hit_type") == "view")
     counts = (views.groupBy(month_of().alias("month"), dimension_value(dimension).alias("value"))
               .agg(F.count(F.lit(1)).alias("views")))
     w = Window.partitionBy("month").orderBy(F.desc("views"), F.asc_nulls_last("value"))
@@ -166,7 +175,7 @@ def ranked_breakdown(spark: SparkSession, data_dir: str, *, dimension: str = "br
 
 def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and distinct visitors by weekday (1 = Monday), hour and hit type."""
-    hits = unique_hits(load(spark, data_dir, "web_hits"))
+    hits = unique_hits(load(spark, data_dir, "web_hits"), ["ts", "hit_type", "visitor_id"])
     return (hits.groupBy((F.weekday("ts") + 1).cast("int").alias("weekday"),
                          F.hour("ts").cast("int").alias("hour"), "hit_type")
             .agg(F.count(F.lit(1)).alias("hits"),
@@ -187,7 +196,8 @@ def new_vs_returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_clicks(hits: DataFrame, packages: DataFrame,
                 download_host: str = DOWNLOAD_HOST) -> DataFrame:
-    d = unique_hits(hits).filter((F.col("hit_type") == "download") & F.col("link_url").isNotNull())
+    d = unique_hits(hits, ["ts", "hit_type", "link_url"]).filter(
+        (F.col("hit_type") == "download") & F.col("link_url").isNotNull())
     counts = d.groupBy(month_of().alias("month"), F.col("link_url").alias("url")).agg(
         F.count(F.lit(1)).alias("clicks"))
     on_host = F.startswith(F.col("url"), F.lit(download_host + "/"))
