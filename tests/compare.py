@@ -35,9 +35,9 @@ def canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -75,26 +75,45 @@ def _key(row):
     return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
 
 
+def _shape(row):
+    """The row with floats blanked: rows are matched on this, floats compared closely."""
+    return tuple((x is None, "float" if isinstance(x, float) else str(type(x).__name__),
+                  "" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) if isinstance(x, float) and
+               isinstance(y, float) else x == y for x, y in zip(a, b))
+
+
 def diff(spark_df, con, sql: str, limit: int = 5) -> list[str]:
-    """Differences between the two results; an empty list when they agree."""
+    """Differences between the two results; an empty list when they agree.
+
+    Rows are matched as multisets on their non-float fields; within a match,
+    floats must agree to a relative 1e-9.
+    """
     cols, want = rows_of_duck(con, sql)
     got = rows_of_spark(spark_df)
     problems = []
     if [c.lower() for c in spark_df.columns] != [c.lower() for c in cols]:
         problems.append(f"columns differ: {spark_df.columns} vs {cols}")
         return problems
-    a, b = sorted(got, key=_key), sorted(want, key=_key)
-    if len(a) != len(b):
-        problems.append(f"row counts differ: spark {len(a)} vs oracle {len(b)}")
-    sa, sb = {}, {}
-    for r in a:
-        sa[_key(r)] = sa.get(_key(r), 0) + 1
-    for r in b:
-        sb[_key(r)] = sb.get(_key(r), 0) + 1
-    only_a = [k for k in sa if sa[k] != sb.get(k, 0)]
-    only_b = [k for k in sb if sb[k] != sa.get(k, 0)]
-    for k in only_a[:limit]:
-        problems.append(f"spark only: {[x[2] for x in k]}")
-    for k in only_b[:limit]:
-        problems.append(f"oracle only: {[x[2] for x in k]}")
+    if len(got) != len(want):
+        problems.append(f"row counts differ: spark {len(got)} vs oracle {len(want)}")
+    groups: dict = {}
+    for r in got:
+        groups.setdefault(_shape(r), ([], []))[0].append(r)
+    for r in want:
+        groups.setdefault(_shape(r), ([], []))[1].append(r)
+    only_a, only_b = [], []
+    for a_rows, b_rows in groups.values():
+        a_rows.sort(key=lambda r: [x for x in r if isinstance(x, float)])
+        b_rows.sort(key=lambda r: [x for x in r if isinstance(x, float)])
+        if len(a_rows) != len(b_rows) or not all(_close(x, y) for x, y in zip(a_rows, b_rows)):
+            only_a += a_rows
+            only_b += b_rows
+    for r in only_a[:limit]:
+        problems.append(f"spark only: {[str(x) for x in r]}")
+    for r in only_b[:limit]:
+        problems.append(f"oracle only: {[str(x) for x in r]}")
     return problems
