@@ -1,4 +1,4 @@
-"""Plain-Python reference computations used to check the Spark jobs."""
+"""Plain-Python computations used to check the Spark jobs."""
 
 from __future__ import annotations
 
