@@ -109,6 +109,12 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_bytes: int =
             .select(*docs.drop("slot", "place").columns, "slot", "place"))
 
 
+def in_mixture_order(docs: DataFrame) -> DataFrame:
+    """``docs`` in the order of the mixture, which files written from it keep."""
+    return (mix_sources(docs).repartitionByRange("slot", "place").sortWithinPartitions("slot", "place")
+            .select(*docs.columns))
+
+
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document stands in a mixture that gives sources their tempered share."""
     docs = load(spark, data_dir, "documents").select("doc_id", "source", "text")
