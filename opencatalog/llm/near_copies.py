@@ -11,8 +11,8 @@ k follows from the size, so sizes are put into bands that grow by 4/3, and a set
 gets the signatures of its own band and of the next one, where larger partners
 may lie. A band of large sets has very many partitions, of which a similar
 pair shares about half; ``PARTITIONS`` of them leave a pair exactly at the threshold
-unmatched with a probability under one in a million, and closer pairs with much
-less. Small sets, whose partitions are often empty, are partitioned
+unmatched with a probability of one in a hundred thousand, and closer pairs with
+much less. Small sets, whose partitions are often empty, are partitioned
 several times with other hashes until they have as many.
 
 Equal sets are joined by their hash first, and only one of each takes part.
@@ -32,8 +32,9 @@ from opencatalog.llm.words import chunks, mix, shingles, words
 from opencatalog.session import cut_lineage, ship_with_tasks
 from opencatalog.tables import load
 
-PARTITIONS = 20
-HUBS = 3
+PARTITIONS = 16
+HUBS = 2
+BINS = 128
 BANDS = np.unique(np.ceil((4 / 3) ** np.arange(0, 100)).astype(np.int64))
 
 
@@ -85,22 +86,43 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "set_1", "set_2", "order", "signatures"])
 
 
+def sketch(elements: np.ndarray) -> bytes:
+    """One byte for each of ``BINS`` parts of the domain: its smallest element, scrambled, or 0 for none."""
+    hashed = np.sort(mix(elements ^ np.uint64(13)))
+    part = (hashed >> np.uint64(57)).astype(np.int64)
+    part, first = np.unique(part, return_index=True)
+    out = np.zeros(BINS, np.uint8)
+    out[part] = 1 + hashed[first] % np.uint64(255)
+    return out.tobytes()
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sorted shingles of each text as bytes."""
+    """The sorted shingles of each text as bytes, and their sketch."""
     for batch in batches:
         for row, data, bounds in chunks(batch.column("text")):
             hashes, ends = words(data, bounds, fold_case=True)
-            found = [shingles(hashes[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])]
+            found = [shingles(hashes[a:b]) for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(row, len(found)), pa.array(found, pa.binary())],
-                ["doc_id", "elements"])
+                [batch.column("doc_id").slice(row, len(found)),
+                 pa.array([sketch(x) for x in found], pa.binary()),
+                 pa.array([x.tobytes() for x in found], pa.binary())],
+                ["doc_id", "sketch", "elements"])
+
+
+def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose sketches agree on under half of their bins, six standard errors below 0.75."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS)
+                for c in ("of_a", "of_b"))
+        agree, used = ((x == y) & (x > 0)).sum(1), ((x > 0) | (y > 0)).sum(1)
+        yield batch.filter(pa.array(2 * agree >= used)).select(["a", "b"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose sets share 75 elements for each 100 of their union."""
     for batch in batches:
         keep = []
-        for one, two in zip(batch.column("set_a"), batch.column("set_b")):
+        for one, two in zip(batch.column("of_a"), batch.column("of_b")):
             x = np.frombuffer(one.as_buffer(), np.uint64)
             y = np.frombuffer(two.as_buffer(), np.uint64)
             shared = len(x) + len(y) - len(np.union1d(x, y))
@@ -108,41 +130,57 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
 
-def verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of ``doc_id`` whose whole shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = cut_lineage(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-                       .mapInArrow(_sets, "doc_id bigint, elements binary"))
-    return (pairs.select("a", "b")
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("set_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("set_b")), "b")
-            .mapInArrow(_similar, "a bigint, b bigint"))
+    def compare(rows: DataFrame, column: str, test) -> DataFrame:
+        return (rows.join(sets.select(F.col("doc_id").alias("a"), F.col(column).alias("of_a")), "a")
+                .join(sets.select(F.col("doc_id").alias("b"), F.col(column).alias("of_b")), "b")
+                .mapInArrow(test, "a bigint, b bigint"))
 
+    return cut_lineage(compare(compare(pairs.select("a", "b"), "sketch", _maybe_similar),
+                               "elements", _similar))
 
-def candidates(distinct_sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share signatures, with how often they were paired.
 
-    In each bucket a set is paired with the ``HUBS`` most central sets there and with its
-    two predecessors by min-hash. Central are sets that meet many others over all their
-    buckets, as the original of many edited copies does; a min-hash puts sets that are
-    close to each other side by side. That covers every pair of a small bucket and
-    grows with the size of a large one, never with its square.
+def shared_buckets(distinct_sets: DataFrame) -> DataFrame:
+    """Rows (signature, doc_id, order, met) of the signatures that several sets have.
+
+    ``met`` counts the sets that one meets over all its buckets. It is largest for a central
+    set, as the original of many edited copies is.
     """
-    bucket = Window.partitionBy("signature")
     shared = cut_lineage(
         distinct_sets.select("doc_id", "order", F.explode("signatures").alias("signature"))
-        .withColumn("size", F.count(F.lit(1)).over(bucket)).filter("size > 1"))
-    central = shared.groupBy("doc_id").agg(F.sum("size").alias("met"))
-    by_rank = bucket.orderBy(F.desc("met"), "doc_id")
-    by_hash = bucket.orderBy("order", "doc_id")
-    others = [*(F.nth_value("doc_id", k + 1).over(by_rank) for k in range(HUBS)),
-              F.lag("doc_id", 1).over(by_hash), F.lag("doc_id", 2).over(by_hash)]
-    return (shared.join(central, "doc_id")
-            .select("doc_id", F.array_distinct(F.array(*others)).alias("others"))
-            .select("doc_id", F.explode("others").alias("other"))
-            .filter("doc_id <> other")
-            .groupBy(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-            .agg(F.count(F.lit(1)).alias("shared")))
+        .withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("signature"))).filter("size > 1"))
+    return cut_lineage(shared.join(shared.groupBy("doc_id").agg(F.sum("size").alias("met")), "doc_id")
+                       .drop("size"))
+
+
+def central_pairs(shared: DataFrame) -> DataFrame:
+    """Each set with the most central set of its buckets that it meets most often."""
+    bucket = Window.partitionBy("signature").orderBy(F.desc("met"), "doc_id")
+    return (shared.select(F.first("doc_id").over(bucket).alias("a"), F.col("doc_id").alias("b"))
+            .filter("a <> b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")))
+
+
+def pairs_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs that share a signature but aren't in one group yet.
+
+    In each bucket a set is paired with the ``HUBS`` most central sets there and with its
+    predecessor by min-hash, which puts sets that are close to each other side by side. That
+    covers every pair of a small bucket and grows with the size of a large one, never
+    with its square.
+    """
+    named = shared.join(groups.select(F.col("b").alias("doc_id"), F.col("a").alias("group")), "doc_id", "left")
+    member = F.struct("doc_id", F.coalesce("group", "doc_id").alias("group"))
+    bucket = Window.partitionBy("signature")
+    by_rank, by_hash = bucket.orderBy(F.desc("met"), "doc_id"), bucket.orderBy("order", "doc_id")
+    others = F.array(*(F.nth_value("member", k + 1).over(by_rank) for k in range(HUBS)),
+                     F.lag("member").over(by_hash))
+    return (named.withColumn("member", member).select("member", others.alias("others"))
+            .select("member", F.explode(F.filter(
+                "others", lambda x: x["group"] != F.col("member.group"))["doc_id"]).alias("other"))
+            .select(F.least("member.doc_id", "other").alias("a"), F.greatest("member.doc_id", "other").alias("b"))
+            .distinct())
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
@@ -164,22 +202,11 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     copies = cut_lineage(known.groupBy(*key).agg(F.min("doc_id").alias("stands_for")))
     one_each = known.join(copies.select(F.col("stands_for").alias("doc_id"), *key)
                           .hint("shuffle_hash"), ["doc_id", *key], "left_semi")
-    pairs = cut_lineage(candidates(one_each))
-
-    # The pair with most shared signatures for each document settles nearly all groups; of the
-    # rest only pairs that would still join two groups are compared.
-    either = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
-    best = (either.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = cut_lineage(verify(best, docs))
-    groups = components(links)
-    label = groups.select(F.col("b").alias("node"), F.col("a").alias("label"))
-    apart = (pairs.join(best.select("a", "b"), ["a", "b"], "left_anti")
-             .join(label.select(F.col("node").alias("a"), F.col("label").alias("label_a")), "a", "left")
-             .join(label.select(F.col("node").alias("b"), F.col("label").alias("label_b")), "b", "left")
-             .filter(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")))
-    more = verify(cut_lineage(apart.select("a", "b")), docs)
-    groups = components(groups.unionByName(more))
+    shared = shared_buckets(one_each)
+    sets = cut_lineage(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        _sets, "doc_id bigint, sketch binary, elements binary"))
+    groups = components(verify(central_pairs(shared), sets))
+    groups = components(groups.unionByName(verify(pairs_apart(shared, groups), sets)))
 
     named = copies.join(groups.select(F.col("b").alias("stands_for"), "a"), "stands_for", "left") \
         .select(*key, F.coalesce("a", "stands_for").alias("component_id"))
