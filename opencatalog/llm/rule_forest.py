@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opencatalog.llm.words import (BYTE_VALUES, IS_SPACE, WINDOW, chunks, hash_runs, mix,
+from opencatalog.llm.words import (IS_SPACE, LINE_VALUES, WINDOW, chunks, hash_runs, mix,
                                    starts_of, windows, words)
 from opencatalog.session import cut_lineage, ship_with_tasks
 from opencatalog.tables import load
@@ -50,7 +50,7 @@ def text_counts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     in_line = data != ord("\n")
     starts = starts_of(in_line, bounds)
     has_word = np.add.reduceat(solid, starts) > 0 if len(starts) else np.zeros(0, bool)
-    lines = hash_runs(data, in_line, starts, BYTE_VALUES)[has_word]
+    lines = hash_runs(data, starts, LINE_VALUES)[has_word]
     owner = text_of[starts][has_word]
     n_lines = np.bincount(owner.astype(np.int64), minlength=len(ends) - 1)
     _, first = np.unique(mix(lines ^ mix(owner)), return_index=True)
@@ -145,7 +145,7 @@ def threshold(scores: DataFrame, labels: DataFrame, keep_good: float) -> float:
 
 
 def filter_quality(docs: DataFrame, labels: DataFrame, keep_good: float = 0.995,
-                   sample_rows: int = 20_000) -> DataFrame:
+                   sample_rows: int = 10_000) -> DataFrame:
     """Judge every document by the rules and the forest.
 
     Returns ``doc_id``, the statistics, ``base_failed`` (under ten words, or over a fifth of
@@ -157,8 +157,11 @@ def filter_quality(docs: DataFrame, labels: DataFrame, keep_good: float = 0.995,
     counts = cut_lineage(count_texts(docs)).withColumn(
         "base_failed", (F.col("n_words") < 10)
         | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-    sample = (counts.filter("NOT base_failed").orderBy(F.xxhash64("doc_id"), *COUNTS)
-              .limit(sample_rows).select(*COUNTS, *MORE).toPandas())
+    passed = counts.filter("NOT base_failed")
+    # Only a share of the hashes that holds about twice the sample is sorted for it.
+    share = min(1.0, 2 * sample_rows / max(passed.count(), 1))
+    sample = (passed.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+              .orderBy(F.xxhash64("doc_id"), *COUNTS).limit(sample_rows).select(*COUNTS, *MORE).toPandas())
     forest = IsolationForest(rule_ratios(sample)) if len(sample) else None
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,12 +15,14 @@ import pyarrow as pa
 
 from opencatalog.session import ship_with_tasks
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 21
 WINDOW = 5
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+LINE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+LINE_VALUES[ord("\n")] = 0
+BYTE_VALUES = np.where(IS_SPACE, np.uint64(0), LINE_VALUES)
 FOLDED_VALUES = BYTE_VALUES.copy()
 FOLDED_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[ord("a"):ord("z") + 1]
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -57,23 +59,24 @@ def starts_of(solid: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def hash_runs(data: np.ndarray, solid: np.ndarray, starts: np.ndarray,
-              values: np.ndarray) -> np.ndarray:
-    """One hash for the solid bytes of each run; their order within the run counts."""
+def hash_runs(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """One hash for the bytes of each run, in which their order counts.
+
+    ``values`` has a number for each byte, 0 for those that separate runs.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    place = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(np.concatenate(
-        ([0], starts, [len(data)]))))
-    place[~solid] = 0
-    powers = np.multiply.accumulate(np.full(int(place.max()) + 1, STEP))
-    return mix(np.add.reduceat(np.where(solid, values[data] * powers[place], np.uint64(0)), starts))
+    lengths = np.diff(starts, append=len(data))
+    place = np.arange(starts[0], len(data), dtype=np.int32) - np.repeat(starts.astype(np.int32), lengths)
+    powers = np.multiply.accumulate(np.full(int(lengths.max()), STEP))
+    return mix(np.add.reduceat(values[data[starts[0]:]] * powers[place], starts - starts[0]))
 
 
 def words(data: np.ndarray, bounds: np.ndarray, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the bounds of each text among them."""
     solid = ~IS_SPACE[data]
     starts = starts_of(solid, bounds)
-    return (hash_runs(data, solid, starts, FOLDED_VALUES if fold_case else BYTE_VALUES),
+    return (hash_runs(data, starts, FOLDED_VALUES if fold_case else BYTE_VALUES),
             np.searchsorted(starts, bounds))
 
 
