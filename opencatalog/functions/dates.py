@@ -9,6 +9,7 @@ results are wall-clock ``timestamp_ntz`` values.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column
@@ -163,3 +164,8 @@ def whole_days(start: Column, end: Column) -> Column:
     """Whole elapsed days from ``start`` to ``end``, rounded down."""
     micros = F.timestamp_diff("MICROSECOND", start, end)
     return F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A literal with exactly the clock time of ``value``, whatever the time zone of the process."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opencatalog.functions.dates import wall_clock
+
 LABEL_FORMATS = {"week": "yyyyMMdd", "day": "yyyyMMdd", "month": "yyyyMM", "year": "yyyy"}
 STEPS = {"week": "INTERVAL 7 DAYS", "day": "INTERVAL 1 DAY", "month": "INTERVAL 1 MONTH",
          "year": "INTERVAL 1 YEAR"}
@@ -45,6 +47,6 @@ def missing_periods(spark: SparkSession, kind: str, last_end: dt.date,
     else:
         end = F.make_date(F.year("begin"), F.lit(12), F.lit(31))
     out = rows.select("begin", end.alias("end"))
-    done = F.date_add("end", 1) <= F.lit(as_of).cast("timestamp_ntz")
+    done = F.date_add("end", 1) <= wall_clock(as_of)
     return (out.filter(done)
                .select("begin", "end", F.date_format("end", LABEL_FORMATS[kind]).alias("label")))

@@ -82,15 +82,20 @@ def write_snapshot(spark: SparkSession, table: str, df: DataFrame,
 
 
 def replace(spark: SparkSession, table: str, df: DataFrame, action: str = "replace",
-            fingerprint: str | None = None) -> dict:
+            fingerprint: str | None = None, digest: bool = True,
+            expected_rows: int | None = None) -> dict | None:
     """Publish ``df`` as the table's new current version.
 
-    A caller that already fingerprinted the rows passes the digest; the
-    stored row count is then read from the Parquet footers only.
+    A caller that already fingerprinted the rows passes the ``fingerprint``, and one
+    that never compares versions turns ``digest`` off; the stored row count is then
+    read from the Parquet footers only. With ``expected_rows`` a snapshot of another
+    size isn't published: the current version stays, and the result is None.
     """
     version, path = write_snapshot(spark, table, df)
     stored = spark.read.parquet(path)
-    if fingerprint is None:
+    if expected_rows is not None and stored.count() != expected_rows:
+        return None
+    if fingerprint is None and digest:
         fp = fingerprint_table(stored).collect()[0]
         fingerprint, n_rows = fp["fingerprint"], fp["n_rows"]
     else:
@@ -120,12 +125,13 @@ def clear(spark: SparkSession, table: str, keep_schema: bool = True,
 
 
 def upsert_by_key(spark: SparkSession, table: str, new: DataFrame, key: list[str],
-                  order: list[str] | None = None) -> dict:
+                  order: list[str] | None = None, batch: str | None = None) -> dict:
     """Insert new keys, overwrite existing ones, keep keys absent from ``new``.
 
     Within ``new`` the row with the largest ``order`` wins per key (a partial
     aggregate). Rows with a NULL key part never match anything and are all
-    kept. The merge is an anti join plus a union written as a new snapshot,
+    kept; with a ``batch`` column they replace those of the same batch, so that
+    applying it again doesn't repeat them. The merge is an anti join plus a union written as a new snapshot,
     so the snapshot being read is never overwritten.
     """
     null_key = F.lit(False)
@@ -144,10 +150,13 @@ def upsert_by_key(spark: SparkSession, table: str, new: DataFrame, key: list[str
     if exists(spark, table):
         current = read(spark, table)
         kept = current.join(incoming.filter(~null_key).select(*key), key, "left_anti")
+        if batch:
+            again = incoming.select(F.col(batch).alias("_batch")).distinct()
+            kept = kept.join(again, null_key & (F.col(batch) == F.col("_batch")), "left_anti")
         merged = kept.unionByName(incoming.select(*current.columns))
     else:
         merged = incoming
-    return replace(spark, table, merged, action="upsert")
+    return replace(spark, table, merged, action="upsert", digest=False)
 
 
 def export_copies(spark: SparkSession, table_df: DataFrame, export_dir: str,

@@ -37,7 +37,7 @@ COMPARED_FIELDS = [
 
 
 def _ts(value: dt.datetime) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return dates.wall_clock(value)
 
 
 def active_delivery(packages: DataFrame) -> DataFrame:

@@ -212,8 +212,10 @@ def api_usage_daily_load(spark: SparkSession, data_dir: str, *,
     (new.withColumn("day", F.col("log_date").cast("string")).write
         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("day").parquet(f"{table_dir}/counts"))
-    mark = new.agg(F.max("log_date").alias("loaded_through"))
-    mark.write.mode("overwrite").parquet(f"{table_dir}/high_water_mark")
+    mark = new.agg(F.max("log_date").alias("loaded_through")).first()["loaded_through"]
+    if mark is not None:
+        (spark.range(1).select(F.lit(mark).alias("loaded_through"))
+         .write.mode("overwrite").parquet(f"{table_dir}/high_water_mark"))
     return new
 
 

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opencatalog.functions.dates import wall_clock
 from opencatalog.functions import geometry
 from opencatalog.session import cut_lineage, path_exists, run_folder
 from opencatalog.tables import load
@@ -57,12 +58,12 @@ def loaded_readings(readings: DataFrame, sites: DataFrame,
                     loaded_by: dt.datetime = LOADED_BY) -> DataFrame:
     """Rainfall readings already loaded by ``loaded_by``, counted once."""
     r = rain_readings(readings, sites).filter(
-        F.col("received_at") <= F.lit(loaded_by).cast("timestamp_ntz"))
+        F.col("received_at") <= wall_clock(loaded_by))
     return _stored_rows(r)
 
 
 def high_water_mark(stored: DataFrame, default_start: dt.datetime = DEFAULT_START) -> DataFrame:
-    latest = F.coalesce(F.max("reading_ts"), F.lit(default_start).cast("timestamp_ntz"))
+    latest = F.coalesce(F.max("reading_ts"), wall_clock(default_start))
     return stored.agg(latest.alias("latest")).select(
         "latest", (F.col("latest") + F.expr("INTERVAL 1 SECOND")).alias("next_from"))
 
@@ -87,8 +88,8 @@ def incremental_load(spark: SparkSession, table_dir: str, readings: DataFrame,
     stored = spark.read.parquet(table_dir)
     mark = high_water_mark(stored, default_start).collect()[0]
     new = _stored_rows(rain_readings(readings, sites).filter(
-        (F.col("reading_ts") >= F.lit(mark["next_from"]))
-        & (F.col("reading_ts") <= F.lit(now).cast("timestamp_ntz"))))
+        (F.col("reading_ts") >= wall_clock(mark["next_from"]))
+        & (F.col("reading_ts") <= wall_clock(now))))
     new = cut_lineage(new)
     if new.limit(1).count() == 0:
         return new, new.limit(0)

@@ -33,10 +33,11 @@ def measure_attributes(indicators: DataFrame) -> DataFrame:
         F.col("cp").alias("city_perspective_note"), "vs", "targets", "notes", "c")
 
 
-def categories_valid(indicators: DataFrame) -> bool:
-    """Whether every measure names exactly one category (one small aggregate)."""
-    bad = indicators.filter(F.coalesce(F.size("c"), F.lit(0)) != 1).limit(1).count()
-    return bad == 0
+def require_categories(indicators: DataFrame) -> None:
+    """Fail, naming some of them, if there are measures without exactly one category."""
+    bad = indicators.filter(F.coalesce(F.size("c"), F.lit(0)) != 1).select("measure_id").limit(5).collect()
+    if bad:
+        raise ValueError(f"measures without exactly one category: {[r['measure_id'] for r in bad]}")
 
 
 def points(indicators: DataFrame) -> DataFrame:
@@ -47,15 +48,11 @@ def points(indicators: DataFrame) -> DataFrame:
                      to_plain_double(F.col("p.v")).alias("measure_value"))
 
 
-def _empty(spark: SparkSession, schema_of: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], schema_of.schema)
-
-
 def indicator_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per measure and data point; no rows when a measure lacks a single category."""
+    """One row per measure and data point; fails when a measure lacks a single category."""
     ind = load(spark, data_dir, "indicators")
-    out = points(ind)
-    return out if categories_valid(ind) else _empty(spark, out)
+    require_categories(ind)
+    return points(ind)
 
 
 def targets(indicators: DataFrame) -> DataFrame:
@@ -122,9 +119,8 @@ def dashboard_indicators(spark: SparkSession, data_dir: str, *,
                          table_dir: str | None = None) -> DataFrame:
     """The key-indicator table, published by replacing the table at ``table_dir``."""
     ind = load(spark, data_dir, "indicators")
+    require_categories(ind)
     out = dashboard(ind)
-    if not categories_valid(ind):
-        return _empty(spark, out)
     table_dir = table_dir or run_folder(spark, "key_indicators")
     out.write.mode("overwrite").parquet(table_dir)
     return spark.read.parquet(table_dir)

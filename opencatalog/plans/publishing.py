@@ -64,9 +64,8 @@ def publish_resource(spark: SparkSession, root: str, resource_id: str,
             results.append((resource_id, date, "skipped", c["n_rows"], published, None))
             continue
         typed = cf.conform(lines.filter(F.col("extract_date") == date), attrs)
-        info = pub.replace(spark, table, typed, fingerprint=c["fingerprint"])
-        if info["n_rows"] != c["n_rows"]:
-            pub.restore_previous(spark, table)
+        info = pub.replace(spark, table, typed, fingerprint=c["fingerprint"], expected_rows=c["n_rows"])
+        if info is None:
             results.append((resource_id, date, "failed", c["n_rows"], published, None))
             continue
         if export:
@@ -110,13 +109,12 @@ def upsert_permits(spark: SparkSession, data_dir: str, *, resource: str = CLEARE
     table = table or f"{run_folder(spark, 'permits')}/tables/{rid}-upsert"
     names = [a.target for a in attrs]
     if not attrs:
-        # Without a dictionary there are no conformed columns and no key to merge on.
-        return spark.createDataFrame([], "extract_date string")
+        raise ValueError(f"resource {resource!r} has no data dictionary, so no key to merge on")
     for date in dates:
         lines = extract.filter(F.col("extract_date") == date)
         typed = cf.conform(lines, attrs, keep=["line_no"]).withColumn("extract_date", F.lit(date))
         pub.upsert_by_key(spark, table, typed.select(*names, "extract_date", "line_no"),
-                          list(key), order=["line_no"])
+                          list(key), order=["line_no"], batch="extract_date")
     return pub.read(spark, table).select(*names, "extract_date")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from opencatalog.functions.dates import wall_clock
 from opencatalog.operators import sessions as sess
 from opencatalog.operators.periods import missing_periods
 from opencatalog.session import run_folder
@@ -237,8 +238,8 @@ def stale_popular_datasets(spark: SparkSession, data_dir: str, *,
     start = as_of - dt.timedelta(days=window_days)
     views = (load(spark, data_dir, "web_hits")
              .filter((F.col("hit_type") == "view")
-                     & (F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
-                     & (F.col("ts") < F.lit(as_of).cast("timestamp_ntz")))
+                     & (F.col("ts") >= wall_clock(start))
+                     & (F.col("ts") < wall_clock(as_of)))
              .select(normalized_page(F.col("page_url")).alias("page"), "hit_id")
              .groupBy("page").agg(F.count_distinct("hit_id").alias("recent_views")))
     pages = stale.select("name", F.col("refresh_rate").alias("rate"), "days",

@@ -18,12 +18,14 @@ def read_csv_text(spark: SparkSession, path: str | list[str], *, encoding: str =
 
     Empty fields are NULL, quoted line breaks stay inside values (multi-line
     parsing), a UTF-8 byte-order mark is not part of the first name, and
-    ``file_name`` names the source file. ``columns`` selects and orders the
+    ``file_name`` names the source file. Files read together must have the same header;
+    another one fails the read. ``columns`` selects and orders the
     output, NULL where a file lacks one.
     """
     charset = ENCODINGS.get(encoding.lower(), encoding)
     df = (spark.read.option("header", True).option("multiLine", multiline)
           .option("escape", '"').option("encoding", charset).option("inferSchema", False)
+          .option("enforceSchema", False)
           .csv(path))
     df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
     out = df.select(F.col("_metadata.file_name").alias("file_name"), "*")
@@ -60,7 +62,8 @@ def read_json_records(spark: SparkSession, path: str | list[str], json_path: str
     """
     docs = spark.read.option("wholetext", True).text(path)
     arr = F.variant_get(F.parse_json("value"), variant_path(json_path), "array<variant>")
-    recs = docs.select(F.explode(arr).alias("r"))
+    missing = F.raise_error(F.lit(f"a JSON document has no array at {json_path}"))
+    recs = docs.select(F.explode(F.coalesce(arr, missing)).alias("r"))
     return recs.select(*[_field(F.col("r"), n, t) for n, t in fields.items()])
 
 

@@ -1,13 +1,10 @@
 """Daily hit counts kept current from the hit feed read as a stream.
 
-Resent copies of a hit share its hit_id and arrival time, so the stream drops
-duplicates within a watermark on ``received_at`` (bounded state). Each
-micro-batch's unique hits are counted per (day of ts, hit_type) and stored as
-that batch's increment, partitioned by month and batch id; the daily table
-is then rebuilt for the touched months only, from their increments. A replayed
-batch overwrites its own increment, so after a restart from the checkpoint no
-hit is lost or counted twice, and hits arriving days late still land in the
-day of their ``ts``.
+Resent copies of a hit share its hit_id and all else, and may come at any time. So
+the ids already counted are kept by day of the hit, and of each micro-batch only hits with new ids
+are added, however late they are. A batch stores its new ids under its own
+number and ignores what it stored before, so a replay after a restart
+changes nothing. The counts are then redone for the days that the batch touches.
 """
 
 from __future__ import annotations
@@ -15,43 +12,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opencatalog.session import path_exists, run_folder
+from opencatalog.session import cut_lineage, path_exists, run_folder
+from opencatalog.streaming.feed import FILES_PER_BATCH, read_feed
 
 HIT_SCHEMA = ("hit_id bigint, visitor_id bigint, ts timestamp_ntz, received_at timestamp_ntz, "
               "hit_type string, page_url string, link_url string, referrer string, "
               "browser string, os string, device string, screen string, country string, "
               "city string")
+IDS = "hit_type string, hit_id bigint, day date, batch bigint"
+DAILY = "hit_type string, hits bigint, day date"
 
 
 def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    inc = (batch.groupBy(F.to_date("ts").alias("day"), "hit_type")
-           .agg(F.count(F.lit(1)).alias("hits"))
-           .withColumn("batch", F.lit(batch_id)))
-    months = [r["m"] for r in inc.select(F.date_format("day", "yyyy-MM").alias("m"))
-              .distinct().collect()]
-    if not months:
+    """Store the hits of the batch that no other batch has, and recount their days."""
+    hits = cut_lineage(batch.select(F.to_date("ts").alias("day"), "hit_type", "hit_id").distinct())
+    days = [r["day"] for r in hits.select("day").distinct().collect()]
+    if not days:
         return
-    (inc.withColumn("d", F.date_format("day", "yyyy-MM")).repartition("d").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("d", "batch")
-        .parquet(f"{root}/increments"))
-    totals = (spark.read.option("basePath", f"{root}/increments")
-              .parquet(*[f"{root}/increments/d={m}" for m in months])
-              .groupBy("d", "day", "hit_type").agg(F.sum("hits").alias("hits")))
-    (totals.repartition("d").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("d").parquet(f"{root}/daily"))
+    stored, on_days = f"{root}/ids", F.col("day").isin(days) | F.col("day").isNull()
+    new = hits
+    if path_exists(spark, stored):
+        earlier = spark.read.schema(IDS).parquet(stored).filter(on_days & (F.col("batch") != batch_id))
+        new = hits.join(earlier, "hit_id", "left_anti")
+    (new.withColumn("batch", F.lit(batch_id)).repartition("day", F.pmod("hit_id", F.lit(16)))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch").parquet(stored))
+    (spark.read.schema(IDS).parquet(stored).filter(on_days)
+          .groupBy("day", "hit_type").agg(F.count(F.lit(1)).alias("hits")).repartition("day")
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("day").parquet(f"{root}/daily"))
 
 
-def run_stream(spark: SparkSession, source: str, root: str, *, watermark: str = "1 hour",
-               max_files_per_trigger: int = 1, name_filter: str | None = None) -> None:
-    reader = spark.readStream.schema(HIT_SCHEMA).option("maxFilesPerTrigger",
-                                                         max_files_per_trigger)
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
-    # Watermarks need a zoned timestamp; the session zone is UTC, so the
-    # cast keeps the wall-clock arrival time.
-    feed = reader.parquet(source).withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    unique = feed.withWatermark("_arrival", watermark).dropDuplicatesWithinWatermark(["hit_id"])
-    query = (unique.writeStream
+def run_stream(spark: SparkSession, source: str, root: str, *,
+               max_files_per_trigger: int = FILES_PER_BATCH) -> None:
+    """Process every file now in ``source`` and stop (``availableNow``)."""
+    query = (read_feed(spark, source, HIT_SCHEMA, max_files_per_trigger).writeStream
              .foreachBatch(lambda batch, batch_id: apply_batch(spark, root, batch, batch_id))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
@@ -60,17 +55,13 @@ def run_stream(spark: SparkSession, source: str, root: str, *, watermark: str =
 
 def daily_counts(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, f"{root}/daily"):
-        return spark.createDataFrame([], "day date, hit_type string, hits bigint")
-    return spark.read.parquet(f"{root}/daily").select("day", "hit_type",
-                                                      F.col("hits").cast("bigint").alias("hits"))
+        return spark.createDataFrame([], DAILY)
+    return spark.read.schema(DAILY).parquet(f"{root}/daily").select("day", "hit_type", "hits")
 
 
 def hits_daily_stream(spark: SparkSession, data_dir: str, *, source: str | None = None,
-                      root: str | None = None, watermark: str = "1 hour") -> DataFrame:
+                      root: str | None = None) -> DataFrame:
     """Daily hits per hit type after the whole feed has arrived."""
     root = root or run_folder(spark, "hits_stream")
-    name_filter = None
-    if source is None:
-        source, name_filter = data_dir, "web_hits.parquet"
-    run_stream(spark, source, root, watermark=watermark, name_filter=name_filter)
+    run_stream(spark, source or f"{data_dir.rstrip('/')}/web_hits.parquet", root)
     return daily_counts(spark, root)

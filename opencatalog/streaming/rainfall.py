@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from opencatalog.plans.gauges import rain_channels
 from opencatalog.session import cut_lineage, path_exists, run_folder
+from opencatalog.streaming.feed import FILES_PER_BATCH, read_feed
 from opencatalog.tables import load
 
 KEY = ["site_id", "channel_id", "reading_ts"]
@@ -48,18 +49,10 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
 
 
 def run_stream(spark: SparkSession, source: str, sites: DataFrame, table_dir: str,
-               checkpoint: str, max_files_per_trigger: int = 1,
-               name_filter: str | None = None) -> None:
-    """Process every file now in the ``source`` folder and stop (``availableNow``).
-
-    ``name_filter`` is a glob on file names, for a feed that shares its folder.
-    """
+               checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
+    """Process every file now in ``source`` and stop (``availableNow``)."""
     rain = rain_channels(sites).select("site_id", "channel_id")
-    reader = spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger",
-                                                             max_files_per_trigger)
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
-    feed = reader.parquet(source)
+    feed = read_feed(spark, source, READING_SCHEMA, max_files_per_trigger)
     on_rain = feed.join(rain, ["site_id", "channel_id"], "inner")
     query = (on_rain.writeStream
              .foreachBatch(lambda batch, _id: merge_batch(spark, table_dir, batch))
@@ -78,12 +71,9 @@ def gauge_rainfall_stream(spark: SparkSession, data_dir: str, *, source: str | N
     """The published rainfall table after the whole readings feed has arrived.
 
     ``source`` is the folder the feed lands in (by default the readings
-    table file in ``data_dir``); ``root`` holds the table and the checkpoint.
+    table in ``data_dir``); ``root`` holds the table and the checkpoint.
     """
     root = root or run_folder(spark, "rainfall_stream")
-    name_filter = None
-    if source is None:
-        source, name_filter = data_dir, "gauge_readings.parquet"
-    run_stream(spark, source, load(spark, data_dir, "gauge_sites"), f"{root}/table",
-               f"{root}/checkpoint", name_filter=name_filter)
+    run_stream(spark, source or f"{data_dir.rstrip('/')}/gauge_readings.parquet",
+               load(spark, data_dir, "gauge_sites"), f"{root}/table", f"{root}/checkpoint")
     return published(spark, f"{root}/table")
