@@ -117,6 +117,6 @@ def in_mixture_order(docs: DataFrame) -> DataFrame:
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document stands in a mixture that gives sources their tempered share."""
-    docs = load(spark, data_dir, "documents").select("doc_id", "source", "text")
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
-    return mix_sources(docs).select("doc_id", "source", size.alias("size"), "slot", "place")
+    docs = load(spark, data_dir, "documents").withColumn("size", size)
+    return mix_sources(docs).select("doc_id", "source", "size", "slot", "place")
