@@ -13,7 +13,8 @@ import base64
 import hashlib
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -82,15 +83,35 @@ class PerfectHash:
         return self.ids[slot] if self.keys[slot] == key else None
 
 
+class RecentWords(dict):
+    """Ids of pre-tokens seen lately, up to a bound; looking up another one finds and keeps its ids."""
+
+    def __init__(self, find: Callable[[str], tuple[int, ...]]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[word] = self.find(word)
+        return ids
+
+
 class BytePairCodec:
-    """Encodes texts to ids and back, remembering recent pre-tokens up to a bound."""
+    """Encodes texts to ids and back."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.whole = PerfectHash(ranks)
         self.pieces = {i: piece for piece, i in ranks.items()}
-        self.pattern = pattern
-        self.recent: dict[str, tuple[int, ...]] = {}
+        self.pattern = regex.compile(pattern)
+        self.recent = RecentWords(self.ids_of)
+
+    def ids_of(self, word: str) -> tuple[int, ...]:
+        """Ids of one pre-token: its own if it is in the vocabulary, else those of its parts."""
+        piece = word.encode()
+        whole = self.whole.get(piece)
+        return self.merge(piece) if whole is None else (whole,)
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Ids of a pre-token outside the vocabulary. Of equal ranks the leftmost pair merges first.
@@ -124,18 +145,7 @@ class BytePairCodec:
         return tuple(out)
 
     def encode(self, text: str) -> list[int]:
-        recent, out = self.recent, []
-        for word in regex.findall(self.pattern, text):
-            ids = recent.get(word)
-            if ids is None:
-                piece = word.encode()
-                whole = self.whole.get(piece)
-                ids = self.merge(piece) if whole is None else (whole,)
-                if len(recent) >= REMEMBERED:
-                    recent.clear()
-                recent[word] = ids
-            out += ids
-        return out
+        return list(chain.from_iterable(map(self.recent.__getitem__, self.pattern.findall(text))))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
