@@ -433,45 +433,3 @@ def newest_yearly_resource(spark: SparkSession, data_dir: str, *,
          .select("resource_id", "name", digits.cast("decimal(38,0)").alias("_y")))
     top = c.orderBy(F.desc("_y"), F.asc("resource_id")).limit(1)
     return top.select("resource_id", "name", F.col("_y").cast("bigint").alias("year"))
-
-
-def remote_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Files under ``folder`` laid out as ``<package>/<file name>``, without their contents.
-
-    Spark's ``binaryFile`` listing is pruned to path, time and length, so no
-    file is read; the listing is distributed like any scan.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    parts = F.split(F.col("path"), "/")
-    return files.select(F.element_at(parts, -2).alias("package_name"),
-                        F.element_at(parts, -1).alias("name"),
-                        F.col("modificationTime").cast("timestamp_ntz").alias("remote_modified"),
-                        F.round(F.col("length") / F.lit(1024 * 1024), 3).alias("size_mb"))
-
-
-def plan_file_sync(spark: SparkSession, remote_folder: str, resources: DataFrame) -> DataFrame:
-    """Create, update or skip each remote file as a file resource of its package.
-
-    A file without a resource of the same package and name is created; one
-    whose modification time differs from the resource's (either way) is
-    updated; the rest are skipped.
-    """
-    return plan_sync(remote_listing(spark, remote_folder), resources)
-
-
-def plan_sync(remote: DataFrame, resources: DataFrame) -> DataFrame:
-    """The sync plan for a remote listing against the catalogue's file resources."""
-    current = (resources.filter(F.col("url_type") == "upload")
-               .select("package_name", "name", "resource_id",
-                       dates.parse_catalogue_time(F.coalesce("last_modified", "created"))
-                       .alias("stored_modified")))
-    j = remote.join(current, ["package_name", "name"], "left")
-    action = (F.when(F.col("resource_id").isNull(), "create")
-               .when(~F.date_trunc("second", "remote_modified")
-                     .eqNullSafe(F.date_trunc("second", "stored_modified")), "update")
-               .otherwise("skip"))
-    size = [F.col("size_mb")] if "size_mb" in remote.columns else [F.lit(None).cast("double").alias("size_mb")]
-    return j.select("package_name", "name", "resource_id", "remote_modified",
-                    "stored_modified", *size, action.alias("action"))
-
-

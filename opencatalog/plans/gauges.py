@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opencatalog.functions.dates import wall_clock
@@ -168,3 +168,36 @@ def site_status_overlay_rows(sites: DataFrame, statuses: DataFrame) -> DataFrame
     j = overlay(loc, statuses, "site_id")
     return j.select("site_id", "name", "latitude", "longitude", "last_seen", "status",
                     geometry.point(F.col("longitude"), F.col("latitude")).alias("geometry"))
+
+
+def extremes(rain: DataFrame, durations: tuple[int, ...]) -> DataFrame:
+    """Heaviest rainfall per site, year and duration in minutes, from one row per site and time.
+
+    Time is cut into blocks, and readings within the longest duration before a block's start are
+    copied into it, so a window never spans more than one block of a site.
+    """
+    minute = 60_000_000
+    longest = max(durations) * minute
+    length = max(30 * 1440 * minute, longest)
+    at = F.unix_micros(F.col("reading_ts").cast("timestamp"))
+    block = F.floor(F.col("at") / length)
+    spread = (rain.withColumn("at", at).withColumn("own", block)
+              .withColumn("block", F.explode(F.array_distinct(F.array(
+                  "own", F.floor((F.col("at") + longest) / length))))))
+    depths = {f"d{d}": F.sum("rainfall").over(Window.partitionBy("site_id", "block").orderBy("at")
+                                             .rangeBetween(1 - d * minute, 0)) for d in durations}
+    best = (spread.withColumns(depths).filter("own = block").groupBy("site_id", F.year("reading_ts").alias("year"))
+            .agg(*(f(d).alias(f"{name}_{d}") for d in depths
+                   for name, f in (("max", F.max), ("at", lambda c: F.max_by("reading_ts", c))))))
+    return best.select("site_id", "year", F.inline(F.array(*(
+        F.struct(F.lit(d).alias("duration_min"), F.col(f"max_d{d}").alias("max_mm"),
+                 F.col(f"at_d{d}").alias("ended_at")) for d in durations))))
+
+
+def rainfall_extremes(spark: SparkSession, data_dir: str, *,
+                      durations: tuple[int, ...] = (5, 15, 60, 360, 1440)) -> DataFrame:
+    """Each gauge's heaviest rainfall per year over standard durations, resent readings counted once."""
+    readings = rain_readings(load(spark, data_dir, "gauge_readings"), load(spark, data_dir, "gauge_sites"))
+    latest = readings.groupBy("site_id", "channel_id", "reading_ts").agg(
+        F.max_by("value", "received_at").alias("rainfall"))
+    return extremes(latest.filter("rainfall >= 0 AND NOT isnan(rainfall)"), durations)

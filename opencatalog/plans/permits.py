@@ -6,7 +6,7 @@ value as text; ``resources`` holds each resource's data dictionary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opencatalog.functions import dates, text
@@ -112,10 +112,10 @@ def green_roof_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_per_key(lines: DataFrame, key: list[str], value_cols: list[str]) -> DataFrame:
-    """One row per key: the line with the largest line_no (partial aggregate)."""
+    """One row per key: the line with the largest line_no, of ties the one with the largest values."""
     packed = F.struct(*[F.col(f"`{c}`") for c in value_cols])
     return (lines.groupBy(*key)
-                 .agg(F.max_by(packed, F.col("line_no")).alias("_v"))
+                 .agg(F.max_by(packed, F.struct("line_no", packed)).alias("_v"))
                  .select(*key, "_v.*"))
 
 
@@ -166,3 +166,38 @@ def permit_cost_by_ward(spark: SparkSession, data_dir: str) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("permits"),
                       F.count("EST_CONST_COST").alias("costed"),
                       F.sum("EST_CONST_COST").alias("total_cost")))
+
+
+def history(extract: DataFrame) -> DataFrame:
+    """Versions of each permit over the successive extracts of its resource.
+
+    A version spans successive extracts that hold the permit with the same values. Only
+    extract dates are numbered per resource; the lines are windowed per permit.
+    """
+    key = ["resource_id", "PERMIT_NUM", "REVISION_NUM"]
+    values = source_columns(extract)
+    by_date = Window.partitionBy("resource_id").orderBy("extract_date")
+    dates_of = (extract.select("resource_id", "extract_date").distinct()
+                .withColumns({"n": F.row_number().over(by_date), "next_date": F.lead("extract_date").over(by_date)}))
+    held = _latest_per_key(extract.filter("PERMIT_NUM IS NOT NULL AND REVISION_NUM IS NOT NULL"),
+                           [*key, "extract_date"], [c for c in values if c not in key])
+    row = F.struct(*(F.col(c) for c in values))
+    over = Window.partitionBy(*key).orderBy("n")
+    starts = ~(F.lag("n").over(over).eqNullSafe(F.col("n") - 1) & F.lag("row").over(over).eqNullSafe(F.col("row")))
+    steps = (held.join(dates_of, ["resource_id", "extract_date"])
+             .select(*key, "extract_date", "n", "next_date", row.alias("row"))
+             .withColumns({"starts": starts, "stays": F.lead("n").over(over).eqNullSafe(F.col("n") + 1)})
+             .withColumn("version", F.sum(F.col("starts").cast("int")).over(over).cast("int")))
+    # Within a version the values are the same, so its last extract tells all but the first date.
+    last = F.col("last")
+    return (steps.groupBy(*key, "version")
+            .agg(F.min_by("extract_date", "n").alias("valid_from"),
+                 F.max_by(F.struct("row", "next_date", "stays"), "n").alias("last"))
+            .select("resource_id", "version", "valid_from", last["next_date"].alias("valid_to"),
+                    F.when(last["next_date"].isNotNull(), F.when(last["stays"], "changed").otherwise("removed"))
+                    .alias("ended"), "last.row.*"))
+
+
+def permit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every permit, with the dates between which it was valid."""
+    return history(load(spark, data_dir, "permit_extract"))

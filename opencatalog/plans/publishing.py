@@ -92,6 +92,25 @@ def publish_permits(spark: SparkSession, data_dir: str, *, root: str | None = No
     return spark.createDataFrame(results, RESULT_SCHEMA)
 
 
+def summarise_loads(runs: DataFrame, resources: DataFrame) -> DataFrame:
+    """One message per package and extract date that names the loaded resources and their records."""
+    loaded = runs.filter("action = 'loaded'").join(
+        resources.select("resource_id", "package_name", "name", "format"), "resource_id")
+    lines = F.transform(F.array_sort(F.collect_list(F.struct("name", "resource_id", "format", "rows_published"))),
+                        lambda r: F.concat(F.lit("\t\t\t\t- "), r["name"], F.lit(" `"),
+                                           F.coalesce(r["format"], F.lit("")), F.lit("`: "),
+                                           r["rows_published"].cast("string"), F.lit(" records")))
+    return loaded.groupBy("package_name", "extract_date").agg(
+        F.count(F.lit(1)).alias("resources"), F.sum("rows_published").alias("records"),
+        F.concat_ws("\n", F.concat(F.lit("*Package*: "), F.col("package_name")), F.lit("\t\t*Resources*:"),
+                    lines).alias("message"))
+
+
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the permit resources and announce what was loaded."""
+    return summarise_loads(publish_permits(spark, data_dir), load(spark, data_dir, "resources"))
+
+
 def upsert_permits(spark: SparkSession, data_dir: str, *, resource: str = CLEARED,
                    key: tuple[str, ...] = ("PERMIT_NUM", "REVISION_NUM"),
                    table: str | None = None) -> DataFrame:
