@@ -3,11 +3,12 @@
 A service is any callable ``fetch(request: dict) -> dict``. Offset-paged
 services answer ``{"count_only": True, "where": ...}`` with ``{"count": n}``
 and ``{"offset": o, "limit": k, "where": ...}`` with a page
-``{"features": [...], "exceededTransferLimit": bool}`` (the flag may also sit
-under ``properties``). The reader asks for the count once on the driver,
-plans one input partition per offset range, and each task pages through its
-range while the service reports more rows, so pages are fetched in parallel
-and the filter runs on the server. Token-paged services answer
+``{"features": [...], "exceededTransferLimit": bool}``, which may be shorter than asked for (the flag may
+also sit under ``properties``). The reader asks for the
+count once on the driver, plans one input partition per offset range, and each task
+pages to the end of its range, so pages are fetched in parallel and the filter runs on
+the server. A read fails if the rows end before the count. The last task goes on while
+the service's transfer-limit flag tells of more rows, as some may have come since. Token-paged services answer
 ``{"token": t}`` with ``{"records": [...], "next": t2}``; a token chain is
 serial, so it is read by one task.
 """
@@ -27,15 +28,24 @@ ship_with_tasks(__name__)
 
 
 class _Range(InputPartition):
-    def __init__(self, start: int, stop: int):
-        self.start, self.stop = start, stop
+    def __init__(self, start: int, stop: int, last: bool = False):
+        self.start, self.stop, self.last = start, stop, last
 
 
 def _more(page: dict) -> bool:
-    flag = page.get("exceededTransferLimit")
-    if flag is None:
-        flag = (page.get("properties") or {}).get("exceededTransferLimit")
-    return bool(flag)
+    """Whether the service says that rows follow those of the page."""
+    return bool(page.get("exceededTransferLimit") or (page.get("properties") or {}).get("exceededTransferLimit"))
+
+
+def _text(value) -> str | None:
+    """A field as text; lists, objects and booleans as JSON."""
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value) if isinstance(value, (list, dict, bool)) else str(value)
+
+
+def _short(offset: int, stop: int) -> RuntimeError:
+    return RuntimeError(f"the service ended at row {offset} although it counted rows up to {stop}")
 
 
 def _row(feature: dict, fields: list[str]) -> tuple:
@@ -46,8 +56,7 @@ def _row(feature: dict, fields: list[str]) -> tuple:
         if f == "geometry":
             out.append(json.dumps(geom, separators=(",", ":")) if geom else None)
         else:
-            v = props.get(f)
-            out.append(None if v is None else str(v))
+            out.append(_text(props.get(f)))
     return tuple(out)
 
 
@@ -81,19 +90,20 @@ def feature_pages_source(fetch: Callable[[dict], dict]) -> type[DataSource]:
         def partitions(self):
             total = int(fetch({"count_only": True, "where": self.where})["count"])
             step = max(self.partition_rows, 1)
-            return [_Range(o, min(o + step, total)) for o in range(0, total, step)] or [_Range(0, 0)]
+            return [_Range(o, min(o + step, total), o + step >= total) for o in range(0, total, step)] or [_Range(0, 0)]
 
         def read(self, partition: _Range):
-            offset = partition.start
-            while offset < partition.stop:
-                limit = min(self.page_size, partition.stop - offset)
+            offset, more = partition.start, False
+            while offset < partition.stop or partition.last and more:
+                limit = min(self.page_size, partition.stop - offset) if offset < partition.stop else self.page_size
                 page = fetch({"offset": offset, "limit": limit, "where": self.where})
                 feats = page.get("features") or []
                 for f in feats:
                     yield _row(f, self.fields)
-                offset += len(feats)
-                if not feats or not _more(page):
-                    break
+                offset, more = offset + len(feats), _more(page)
+                if not feats and offset < partition.stop:
+                    raise _short(offset, partition.stop)
+                more = more and bool(feats)
 
     return FeaturePages
 
@@ -143,7 +153,7 @@ def record_pages_source(fetch: Callable[[dict], dict], mode: str) -> type[DataSo
 
         def _rows(self, records):
             for r in records:
-                yield tuple(None if r.get(f) is None else str(r.get(f)) for f in self.fields)
+                yield tuple(_text(r.get(f)) for f in self.fields)
 
         def read(self, partition: _Range):
             if mode == "token":
@@ -161,7 +171,7 @@ def record_pages_source(fetch: Callable[[dict], dict], mode: str) -> type[DataSo
                 recs = page.get("records") or []
                 yield from self._rows(recs)
                 if not recs:
-                    break
+                    raise _short(offset, partition.stop)
                 offset += len(recs)
 
     return RecordPages
