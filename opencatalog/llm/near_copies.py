@@ -11,11 +11,13 @@ k follows from the size, so sizes are put into bands that grow by 4/3, and a set
 gets the signatures of its own band and of the next one, where larger partners
 may lie. A band of large sets has very many partitions, of which a similar
 pair shares about half; ``PARTITIONS`` of them leave a pair exactly at the threshold
-unmatched with a probability of one in a hundred thousand, and closer pairs with
+unmatched with a probability under one in a million, and closer pairs with
 much less. Small sets, whose partitions are often empty, are partitioned
 several times with other hashes until they have as many.
 
-Equal sets are joined by their hash first, and only one of each takes part.
+Equal sets are joined by their hash first, and only one of each takes part. The others
+are grouped around central sets, which joins most copies at little cost. Then all pairs that
+share a signature and aren't in one group yet are compared.
 """
 
 from __future__ import annotations
@@ -32,9 +34,10 @@ from opencatalog.llm.words import chunks, mix, shingles, words
 from opencatalog.session import cut_lineage, ship_with_tasks
 from opencatalog.tables import load
 
-PARTITIONS = 16
-HUBS = 2
+PARTITIONS = 20
 BINS = 128
+FEW_BINS = 32
+CELL_ROWS = 1000
 BANDS = np.unique(np.ceil((4 / 3) ** np.arange(0, 100)).astype(np.int64))
 
 
@@ -63,7 +66,7 @@ def signatures(elements: np.ndarray) -> np.ndarray:
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, hash, order and signatures of the shingle set of each text."""
+    """Size, hash, outline (a short sketch) and signatures of the shingle set of each text."""
     for batch in batches:
         for row, data, bounds in chunks(batch.column("text")):
             hashes, ends = words(data, bounds, fold_case=True)
@@ -73,25 +76,24 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(found):
                     rows.append((len(found), found.sum().view(np.int64),
                                  mix(found ^ np.uint64(7)).sum().view(np.int64),
-                                 mix(found ^ np.uint64(11)).min().view(np.int64),
-                                 signatures(found).view(np.int64)))
+                                 sketch(found, FEW_BINS), signatures(found).view(np.int64)))
                 else:
-                    rows.append((0, 0, 0, 0, np.zeros(0, np.int64)))
-            sizes, one, two, order, signed = zip(*rows)
+                    rows.append((0, 0, 0, bytes(FEW_BINS), np.zeros(0, np.int64)))
+            sizes, one, two, outline, signed = zip(*rows)
             offsets = np.concatenate(([0], np.cumsum([len(s) for s in signed]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(row, len(rows)), pa.array(sizes, pa.int64()),
-                 pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(order, pa.int64()),
+                 pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(outline, pa.binary()),
                  pa.ListArray.from_arrays(offsets, np.concatenate(signed))],
-                ["doc_id", "n_shingles", "set_1", "set_2", "order", "signatures"])
+                ["doc_id", "n_shingles", "set_1", "set_2", "outline", "signatures"])
 
 
-def sketch(elements: np.ndarray) -> bytes:
-    """One byte for each of ``BINS`` parts of the domain: its smallest element, scrambled, or 0 for none."""
+def sketch(elements: np.ndarray, bins: int = BINS) -> bytes:
+    """One byte for each of ``bins`` parts of the domain: its smallest element, scrambled, or 0 for none."""
     hashed = np.sort(mix(elements ^ np.uint64(13)))
-    part = (hashed >> np.uint64(57)).astype(np.int64)
+    part = (hashed >> np.uint64(65 - bins.bit_length())).astype(np.int64)
     part, first = np.unique(part, return_index=True)
-    out = np.zeros(BINS, np.uint8)
+    out = np.zeros(bins, np.uint8)
     out[part] = 1 + hashed[first] % np.uint64(255)
     return out.tobytes()
 
@@ -142,45 +144,98 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def shared_buckets(distinct_sets: DataFrame) -> DataFrame:
-    """Rows (signature, doc_id, order, met) of the signatures that several sets have.
-
-    ``met`` counts the sets that one meets over all its buckets. It is largest for a central
-    set, as the original of many edited copies is.
-    """
-    shared = cut_lineage(
-        distinct_sets.select("doc_id", "order", F.explode("signatures").alias("signature"))
+    """Rows (signature, doc_id, size) of the signatures that several sets have."""
+    return cut_lineage(
+        distinct_sets.select("doc_id", F.explode("signatures").alias("signature"))
         .withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("signature"))).filter("size > 1"))
-    return cut_lineage(shared.join(shared.groupBy("doc_id").agg(F.sum("size").alias("met")), "doc_id")
-                       .drop("size"))
 
 
 def central_pairs(shared: DataFrame) -> DataFrame:
-    """Each set with the most central set of its buckets that it meets most often."""
+    """Each set with the most central set of its buckets that it meets most often.
+
+    Central is a set that meets many others over all its buckets, as the original of many
+    edited copies does.
+    """
+    met = shared.groupBy("doc_id").agg(F.sum("size").alias("met"))
     bucket = Window.partitionBy("signature").orderBy(F.desc("met"), "doc_id")
-    return (shared.select(F.first("doc_id").over(bucket).alias("a"), F.col("doc_id").alias("b"))
+    return (shared.join(met, "doc_id")
+            .select(F.first("doc_id").over(bucket).alias("a"), F.col("doc_id").alias("b"))
             .filter("a <> b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")))
 
 
-def pairs_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a signature but aren't in one group yet.
+def close_pairs(key: np.ndarray, group: np.ndarray, size: np.ndarray, outline: np.ndarray,
+                closest: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the rows with equal ``key``, but not ``group``, whose sets may be similar.
 
-    In each bucket a set is paired with the ``HUBS`` most central sets there and with its
-    predecessor by min-hash, which puts sets that are close to each other side by side. That
-    covers every pair of a small bucket and grows with the size of a large one, never
-    with its square.
+    Rows come sorted by ``key``. Dropped are pairs whose sizes rule out 0.75, and those whose
+    outlines agree on under a quarter of their bins, six standard errors below it; with few bins in
+    use the outline says too little. With ``closest`` each row has only its best partner after it.
+    """
+    first, step, found = np.arange(len(key)), 0, []
+    best, partner = np.full(len(key), -1.0), np.zeros(len(key), np.int64)
+    while len(first):
+        step += 1
+        first = first[first + step < len(key)]
+        first = first[key[first] == key[first + step]]
+        a, b = first, first + step
+        maybe = ((group[a] != group[b])
+                 & (4 * np.minimum(size[a], size[b]) >= 3 * np.maximum(size[a], size[b])))
+        a, b = a[maybe], b[maybe]
+        x, y = outline[a], outline[b]
+        agree, used = ((x == y) & (x > 0)).sum(1), ((x > 0) | (y > 0)).sum(1)
+        close = (4 * agree >= used) | (used < 8)
+        a, b, share = a[close], b[close], (agree / np.maximum(used, 1))[close]
+        if closest:
+            better = share > best[a]
+            best[a[better]], partner[a[better]] = share[better], b[better]
+        else:
+            found.append((a, b))
+    if closest:
+        a = np.flatnonzero(best >= 0)
+        return a, partner[a]
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (first, first)
+
+
+def pairs_apart(shared: DataFrame, sets: DataFrame, groups: DataFrame, closest: bool) -> DataFrame:
+    """All pairs that share a signature, aren't in one group yet and may be similar.
+
+    A large bucket is dealt into parts, and each two parts are compared in a place of their own,
+    so that no task holds a whole bucket. With ``closest`` only the best partners are
+    returned, which join most groups without listing every pair between them.
     """
-    named = shared.join(groups.select(F.col("b").alias("doc_id"), F.col("a").alias("group")), "doc_id", "left")
-    member = F.struct("doc_id", F.coalesce("group", "doc_id").alias("group"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(key, doc, group, size, outline):
+            a, b = close_pairs(key, group, size, outline, closest)
+            return pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[a], doc[b])),
+                                               pa.array(np.maximum(doc[a], doc[b]))], ["a", "b"])
+
+        rows = None
+        for batch in filter(len, batches):
+            new = [batch.column(c).to_numpy() for c in ("key", "doc_id", "group", "n_shingles")]
+            new.append(np.frombuffer(b"".join(batch.column("outline").to_pylist()), np.uint8)
+                       .reshape(-1, FEW_BINS))
+            rows = [np.concatenate(x) for x in zip(rows, new)] if rows else new
+            whole = np.searchsorted(rows[0], rows[0][-1])  # the last key may go on in the next batch
+            yield pairs(*(x[:whole] for x in rows))
+            rows = [x[whole:] for x in rows]
+        if rows:
+            yield pairs(*rows)
+
+    named = sets.join(groups.select(F.col("b").alias("doc_id"), F.col("a").alias("group")), "doc_id", "left") \
+        .select("doc_id", "n_shingles", "outline", F.coalesce("group", "doc_id").alias("group"))
     bucket = Window.partitionBy("signature")
-    by_rank, by_hash = bucket.orderBy(F.desc("met"), "doc_id"), bucket.orderBy("order", "doc_id")
-    others = F.array(*(F.nth_value("member", k + 1).over(by_rank) for k in range(HUBS)),
-                     F.lag("member").over(by_hash))
-    return (named.withColumn("member", member).select("member", others.alias("others"))
-            .select("member", F.explode(F.filter(
-                "others", lambda x: x["group"] != F.col("member.group"))["doc_id"]).alias("other"))
-            .select(F.least("member.doc_id", "other").alias("a"), F.greatest("member.doc_id", "other").alias("b"))
-            .distinct())
+    apart = (shared.join(named, "doc_id")
+             .withColumns({"low": F.min("group").over(bucket), "high": F.max("group").over(bucket)})
+             .filter("low < high"))
+    parts = F.greatest(F.lit(2), F.ceil(F.col("size") * 2 / CELL_ROWS)).cast("int")
+    return (apart.withColumn("parts", parts)
+            .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).filter("part <> other")
+            .select(F.xxhash64("signature", F.least("part", "other"), F.greatest("part", "other")).alias("key"),
+                    "doc_id", "group", "n_shingles", "outline")
+            .repartition("key").sortWithinPartitions("key")
+            .mapInArrow(compare, "a bigint, b bigint").distinct())
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
@@ -195,7 +250,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     profiles = cut_lineage(docs.mapInArrow(
-        _profile, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, order bigint,"
+        _profile, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, outline binary,"
         " signatures array<bigint>"))
     known = profiles.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     key = ["set_1", "set_2", "n_shingles"]
@@ -206,7 +261,9 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     sets = cut_lineage(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
         _sets, "doc_id bigint, sketch binary, elements binary"))
     groups = components(verify(central_pairs(shared), sets))
-    groups = components(groups.unionByName(verify(pairs_apart(shared, groups), sets)))
+    for closest in (True, False):
+        groups = components(groups.unionByName(
+            verify(pairs_apart(shared, one_each, groups, closest), sets)))
 
     named = copies.join(groups.select(F.col("b").alias("stands_for"), "a"), "stands_for", "left") \
         .select(*key, F.coalesce("a", "stands_for").alias("component_id"))

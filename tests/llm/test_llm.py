@@ -106,6 +106,38 @@ def test_near_copies_match_all_pairs(docs):
         i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_one_similar_pair_joins_two_large_families(spark, monkeypatch):
+    # all sets share one signature, so other sets lie between the pair in its only bucket
+    monkeypatch.setattr(near_copies, "signatures", lambda elements: elements[:1] * 0)
+    # Made-up texts: two originals with 60 edited copies each, and one copy of each that meets the other half-way.
+    one = [f"w{i}" for i in range(200)]
+    places = range(10, 200, 24)
+    two = [f"x{i}" if i in places else w for i, w in enumerate(one)]
+    rows = []
+    for base, original, other, moved in ((0, one, two, places[:2]), (1000, two, one, places[-2:])):
+        for i in range(61):
+            words = list(original)
+            if i == 30:
+                for k in moved:
+                    words[k] = other[k]
+            elif i:
+                words[3 * i + 1] = f"edit{base + i}"
+            rows.append((base + i, " ".join(words)))
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(196)} for i, t in rows}
+    assert [(a, b) for a in range(61) for b in range(1000, 1061)
+            if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])] == [(30, 1030)]
+    found = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r["component_id"] for r in found.collect()} == {0}
+
+
+def test_large_buckets_are_compared_in_full(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "CELL_ROWS", 6)
+    sets = spark.range(40).selectExpr("id AS doc_id", "100L AS n_shingles", "unhex(repeat('07', 32)) AS outline")
+    none = spark.createDataFrame([], "a bigint, b bigint")
+    shared = sets.selectExpr("5L AS signature", "doc_id", "40L AS size")
+    assert near_copies.pairs_apart(shared, sets, none, False).count() == 40 * 39 // 2
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 50)]
     found = {r["b"]: r["a"] for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
