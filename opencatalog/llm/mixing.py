@@ -5,71 +5,63 @@ of a source (from 0) is released at slot floor(i / w) and due by slot
 ceil((i + 1) / w). Running, in every slot, the released block that is due
 first keeps each source within one block of its exact share at any point.
 
-Weights are whole slots out of a cycle, so the schedule repeats: one cycle is
-worked out from the weights alone and every block finds its slot by
-arithmetic. When a source runs out, the others go on in a new phase, in the
+Weights are taken exactly, as fractions, so the schedule needn't repeat: it is worked out
+for all blocks. When a source runs out, the others go on in a new phase, in the
 same proportions to each other, so no document is dropped or repeated.
 """
 
 from __future__ import annotations
 
-import json
+import heapq
 from fractions import Fraction
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opencatalog.llm.ordering import add_positions
 from opencatalog.tables import load
 
-PHASES = ("array<struct<_source:string, _phases:array<struct<first:bigint, upto:bigint,"
-          " start:bigint, cycle:bigint, slots:array<int>>>>>")
-
-
-def cycle_slots(weights: dict, cycle: int) -> dict:
-    """Whole slots per source out of about ``cycle``, at least one each, by largest remainder."""
-    total = sum(weights.values())
-    exact = {s: Fraction(w) * cycle / Fraction(total) for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s))):
-        if sum(slots.values()) >= cycle:
-            break
-        slots[s] += 1
-    return slots
-
-
-def fair_cycle(slots: dict) -> dict:
-    """Slots of one cycle given to each source: earliest deadline first among released blocks."""
-    length = sum(slots.values())
-    given = {s: [] for s in slots}
-    for now in range(length):
-        ready = [(-(-(len(given[s]) + 1) * length // n), str(s), s)
-                 for s, n in slots.items() if len(given[s]) < n and len(given[s]) * length // n <= now]
-        given[min(ready, key=lambda r: r[:2])[2]].append(now)
+
+def fair_cycle(weights: dict, length: int | None = None) -> dict:
+    """The first ``length`` slots given to each source: earliest deadline first among released blocks.
+
+    Without ``length`` it is one cycle of whole-number weights.
+    """
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    scale = lcm(*(w.denominator for w in exact.values()))
+    names = sorted(exact, key=str)
+    share = [int(exact[s] * scale) for s in names]
+    total, given = sum(share), {s: [] for s in weights}
+    waiting, ready = [(0, k) for k in range(len(names))], []
+    for now in range(total if length is None else length):
+        while waiting and waiting[0][0] <= now:
+            k = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(len(given[names[k]]) + 1) * total // share[k]), k))
+        k = heapq.heappop(ready)[1]
+        given[names[k]].append(now)
+        heapq.heappush(waiting, (len(given[names[k]]) * total // share[k], k))
     return given
 
 
-def phases(blocks: dict, weights: dict, cycle: int) -> dict:
-    """For each source, the phases in which its blocks run until it is used up."""
-    slots = cycle_slots({s: weights[s] for s in blocks}, cycle)
-    done, out, start = dict.fromkeys(blocks, 0), {s: [] for s in blocks}, 0
-    while active := {s: slots[s] for s in blocks if done[s] < blocks[s]}:
-        length, given = sum(active.values()), fair_cycle(active)
-        # slots until the last block of the source that ends first
-        ends = {s: (left - 1) // active[s] * length + given[s][(left - 1) % active[s]] + 1
-                for s in active for left in [blocks[s] - done[s]]}
-        span = min(ends.values())
-        for s in active:
-            ran = span // length * active[s] + sum(x < span % length for x in given[s])
-            out[s].append({"first": done[s], "upto": done[s] + ran, "start": start,
-                           "cycle": length, "slots": given[s]})
-            done[s] += ran
+def block_slots(blocks: dict, weights: dict) -> dict:
+    """The slot of every block of each source; sources of weight 0 come after all others."""
+    out, start = {s: [] for s in blocks}, 0
+    while left := {s: n - len(out[s]) for s, n in blocks.items() if n > len(out[s])}:
+        active = {s: Fraction(weights[s]) for s in left if weights[s] > 0} or dict.fromkeys(left, Fraction(1))
+        total = sum(active.values())
+        given = fair_cycle(active, min(-(-left[s] * total // w) for s, w in active.items()))
+        # the phase lasts until the last block of the source that ends first
+        span = min(slots[left[s] - 1] + 1 for s, slots in given.items() if len(slots) >= left[s])
+        for s, slots in given.items():
+            out[s] += [start + x for x in slots if x < span]
         start += span
     return out
 
 
 def mix_sources(docs: DataFrame, weights: dict | None = None, block_bytes: int = 65_536,
-                cycle: int = 1000) -> DataFrame:
+                row_blocks: int = 1000) -> DataFrame:
     """Give each document its place in a mixture of the sources.
 
     Adds ``slot`` (place of the document's block in the mixture) and ``place``
@@ -80,9 +72,8 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_bytes: int =
     ``weights`` maps every source to its target share; without it each gets
     the square root of its bytes, which tempers large sources. A NULL source
     is a source of its own, named by None. NULL texts count as empty, repeated
-    rows each get a place, and an empty table gives no rows. The broadcast
-    schedule depends on the sources alone: at most ``cycle`` slots for each
-    source that runs out, or four slots a source where there are more.
+    rows each get a place, and an empty table gives no rows. The schedule has
+    one number for each block, ``row_blocks`` of them in a row.
     """
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
     rows = docs.withColumns({"_size": size.cast("bigint"), "_tie": F.xxhash64("text")})
@@ -91,21 +82,20 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_bytes: int =
     if weights is None:
         weights = {s: total ** 0.5 for s, (_, total) in sizes.items()}
     blocks = {s: (total - 1) // block_bytes + 1 for s, (_, total) in sizes.items()}
-    plan = phases(blocks, weights, max(cycle, 4 * len(blocks)))
-    schedule = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(
-        [{"_source": s, "_phases": p} for s, p in plan.items()])), PHASES)))
+    plan = [(source, at // row_blocks, slots[at:at + row_blocks])
+            for source, slots in block_slots(blocks, weights).items() for at in range(0, len(slots), row_blocks)]
+    kinds = pa.string(), pa.int64(), pa.list_(pa.int64())
+    schedule = docs.sparkSession.createDataFrame(pa.table(
+        [pa.array([row[k] for row in plan], kind) for k, kind in enumerate(kinds)],
+        ["_source", "_part", "_slots"]))
 
     placed = add_positions(rows, "source", [F.col("doc_id"), F.col("_tie")], "_size",
                            sum(n for n, _ in sizes.values()), "place", "_before")
     block = F.floor(F.col("_before") / block_bytes)
-    ran, per_cycle = F.col("_block") - F.col("_phase.first"), F.size("_phase.slots")
-    return (placed.join(F.broadcast(schedule), F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("_block", block)
-            .withColumn("_phase", F.filter("_phases", lambda p: (F.col("_block") >= p["first"])
-                                           & (F.col("_block") < p["upto"]))[0])
-            .withColumn("slot", F.col("_phase.start")
-                        + F.floor(ran / per_cycle) * F.col("_phase.cycle")
-                        + F.get("_phase.slots", (ran % per_cycle).cast("int")))
+    return (placed.withColumn("_block", block)
+            .join(schedule, F.col("source").eqNullSafe(F.col("_source"))
+                  & (F.floor(F.col("_block") / row_blocks) == F.col("_part")))
+            .withColumn("slot", F.get("_slots", (F.col("_block") % row_blocks).cast("int")))
             .select(*docs.drop("slot", "place").columns, "slot", "place"))
 
 

@@ -173,6 +173,17 @@ def test_fair_schedule_deviates_by_less_than_a_block():
         assert all(abs(sum(t < now for t in given[s]) - now * n / 25) < 1 for now in range(26))
 
 
+def test_exact_weights_hold_over_many_blocks(spark):
+    weights = {"a": 1 / 3, "b": 1 / 3, "c": 1 / 3 - 0.0001, "d": 0.0001}
+    rows = spark.range(24_000).selectExpr("id AS doc_id", "substr('abcd', 1 + id % 4, 1) AS source", "'x' AS text")
+    found = mixing.mix_sources(rows, weights, 2).select("source", "slot").collect()
+    upto = 17_000  # before the first source runs out
+    for s, w in weights.items():
+        slots = sorted(r["slot"] for r in found if r["source"] == s and r["slot"] < upto)
+        assert all(abs(i - w * slot) < 1 and abs(i + 1 - w * (slot + 1)) < 1 for i, slot in enumerate(slots))
+        assert abs(len(slots) - w * upto) < 1
+
+
 def test_mixture_keeps_every_document(docs):
     found = mixing.mix_sources(docs, {"s0": 5, "s1": 2, "s2": 1, "s3": 1, "s9": 1, None: 1}, 500, 20)
     assert found.count() == docs.count() and not found.filter("slot IS NULL").count()
