@@ -1,7 +1,7 @@
 """From raw documents to a mixed, tokenised training corpus.
 
 Each stage takes (spark, docs, data_dir) and returns the documents that go on; its result is
-written before the next one reads it. The last stage returns token ids.
+written before the next one reads it. The last stage returns token ids and each document's place.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from opencatalog.llm import byte_pairs, exact_dedup, language, mixing, near_copies
+from opencatalog.llm.ordering import in_written_order
 from opencatalog.session import run_folder
 from opencatalog.tables import load
 
@@ -36,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, by the vocabulary in the folder TOKENIZER_DIR."""
-    return byte_pairs.encode_texts(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    """Token ids of each document and its place in the mixture, by the vocabulary in the folder TOKENIZER_DIR."""
+    return byte_pairs.encode_texts(in_written_order(docs), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken",
+                                   ("doc_id", "place"))
 
 
 STAGES = [

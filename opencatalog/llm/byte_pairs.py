@@ -162,18 +162,18 @@ def _codec(spark: SparkSession, ranks_path: str):
     return spark.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path)))
 
 
-def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id`` and the ``token_ids`` of each text; a NULL text gives none."""
+def encode_texts(docs: DataFrame, ranks_path: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and the ``token_ids`` of each text, in the order of ``docs``; a NULL text gives none."""
     codec = _codec(docs.sparkSession, ranks_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             ids = pa.array([codec.value.encode(t or "") for t in batch.column("text").to_pylist()],
                            pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "token_ids"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), ids], [*keep, "token_ids"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, token_ids array<int>")
+    schema = docs.select(*keep).withColumn("token_ids", F.lit(None).cast("array<int>")).schema
+    return docs.select(*keep, "text").mapInArrow(encode, schema)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:

@@ -40,3 +40,19 @@ def add_positions(rows: DataFrame, key: str, order: list[Column], size: str,
             .withColumn(position, F.col("_rank") + F.col("_n_before"))
             .withColumn(before, F.col("_sum") + F.col("_s_before"))
             .drop("_bucket", "_key", "_tot_bucket", "_n_before", "_s_before", "_rank", "_sum"))
+
+
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """``docs`` in the order in which one job wrote them to Parquet files, numbered from 0 in ``place``.
+
+    A reader hands files to tasks by size, so the order is taken from the number in each
+    file's name and the row's index in the file.
+    """
+    rows = docs.drop("place").withColumns({"_file": F.col("_metadata.file_name"),
+                                           "_index": F.col("_metadata.row_index")})
+    earlier = Window.orderBy(F.regexp_extract("_file", r"part-(\d+)", 1).cast("bigint"), "_file").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return (rows.join(starts, "_file").withColumn("place", F.col("_start") + F.col("_index"))
+            .drop("_file", "_index", "_start").repartitionByRange("place").sortWithinPartitions("place"))

@@ -288,3 +288,14 @@ def test_pipeline_keeps_the_columns_and_the_clean_documents(spark, docs):
     assert {400, 401, 402, 403}.isdisjoint(kept) and {3, 404, 406, 407, 408} <= kept
     encoded = corpus_pipeline.STAGES[-1][1](spark, now, folder)
     assert {r["doc_id"] for r in encoded.filter("size(token_ids) > 0").collect()} == kept
+
+
+def test_encoding_keeps_the_order_of_several_files(spark):
+    # Made-up texts; the later files are larger, so a reader takes them first.
+    folder = tempfile.mkdtemp(prefix="order-")
+    rows = spark.range(0, 400, 1, 4).selectExpr(
+        "399 - id AS doc_id", "array_join(transform(sequence(0, id * id div 100), x -> hash(x, id)), ' ') AS text")
+    rows.write.parquet(f"{folder}/mixed")
+    corpus_pipeline.encode(spark, spark.read.parquet(f"{folder}/mixed"), folder).write.parquet(f"{folder}/encoded")
+    found = spark.read.parquet(f"{folder}/encoded").orderBy("place").collect()
+    assert [(r["place"], r["doc_id"]) for r in found] == [(i, 399 - i) for i in range(400)]
