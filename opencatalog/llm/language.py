@@ -134,8 +134,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unknown(docs: DataFrame) -> DataFrame:
-    """``docs`` without those in no language; a NULL ``lang`` is filled with the one found."""
-    named = identify(docs, prototypes(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    """``docs`` without those in no language; a NULL ``lang`` is filled with the one found.
+
+    If no text has a known language, there is none to find: texts with a letter stay as they are.
+    """
+    known = prototypes(docs)
+    if not known:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    named = identify(docs, known).filter(F.col("lang_pred") != UNKNOWN)
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -153,6 +153,12 @@ def test_languages(docs):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_texts_stay_when_no_language_is_known(docs):
+    kept = language.drop_unknown(docs.withColumn("lang", F.lit(None).cast("string"))).collect()
+    assert {r["doc_id"] for r in kept} == {i for i, text, *_ in made_up_rows() if any(map(str.isalpha, text or ""))}
+    assert {r["lang"] for r in kept} == {None}
+
+
 def test_tree_shards_are_even_and_gapless(docs):
     found = tree_shards.shard_by_tree(docs.filter("doc_id < 400"), shards=4).collect()
     assert {r["shard"] for r in found} == {0, 1, 2, 3}
