@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Characters that count as white space around a value.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
+def strip(c: Column) -> Column:
+    """Text without surrounding white space, line breaks included."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
 def clean_text(c: Column) -> Column:
     """Text as published: NUL characters become spaces, NULL stays NULL."""
     return F.translate(c.cast("string"), "\u0000", " ")
@@ -50,12 +59,10 @@ def name_words(c: Column) -> Column:
 
 
 def address(*parts: Column) -> Column:
-    """An address from its parts joined by ', ', NULL and empty parts skipped."""
-    cleaned = [F.when(F.trim(p) != "", F.trim(p)) for p in parts]
-    return F.concat_ws(", ", *cleaned)
+    """An address from its parts, each trimmed, joined by ', '; NULL and blank parts are skipped."""
+    return F.concat_ws(", ", *[F.nullif(strip(p), F.lit("")) for p in parts])
 
 
 def slug(title: Column) -> Column:
-    """A lower-case slug: runs of characters other than letters and digits become '-'."""
-    s = F.regexp_replace(F.lower(F.trim(title)), r"[^a-z0-9]+", "-")
-    return F.regexp_replace(s, r"^-+|-+$", "")
+    """The catalogue name of a title: lower case, with '-' for every space and slash."""
+    return F.translate(F.lower(title), "/ ", "--")

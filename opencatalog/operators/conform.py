@@ -115,7 +115,7 @@ def _convert(raw: Column, attr: Attribute) -> Column:
 
 
 def _is_blank(raw: Column) -> Column:
-    return raw.isNull() | (F.trim(raw) == "")
+    return raw.isNull() | (text.strip(raw) == "")
 
 
 def _geometry_column(df: DataFrame) -> Column:
@@ -149,15 +149,12 @@ def conform(df: DataFrame, attrs: list[Attribute], keep: list[str] | None = None
     return df.select(*carried, *conformed_columns(df, attrs))
 
 
-def failing_cells(df: DataFrame, attrs: list[Attribute],
-                  identity: list[str]) -> DataFrame:
-    """One row per cell that is neither NULL nor blank yet fails its type.
+def failures(df: DataFrame, attrs: list[Attribute]) -> Column:
+    """Per row, the cells that are neither NULL nor blank yet fail their type: column_name and raw_value.
 
-    Text never fails and geometry is not checked. Columns: the ``identity``
-    columns, ``column_name`` and ``raw_value``. One pass, no shuffle: failing
-    cells are gathered into an array per row and inlined.
+    Text never fails and geometry is not checked.
     """
-    checks = []
+    checks = [F.lit(None).cast("struct<column_name: string, raw_value: string>")]
     for a in attrs:
         if (a.type or "text").lower() in ("int", "float", "date", "timestamp", "json") \
                 and not (a.target == "geometry" and a.source not in df.columns):
@@ -165,17 +162,13 @@ def failing_cells(df: DataFrame, attrs: list[Attribute],
             bad = ~_is_blank(raw) & _convert(raw, a).isNull()
             checks.append(F.when(bad, F.struct(F.lit(a.target).alias("column_name"),
                                                raw.alias("raw_value"))))
-    ident = [F.col(f"`{c}`") for c in identity]
-    if not checks:
-        schema = "column_name string, raw_value string"
-        return df.select(*ident, F.inline(F.array().cast(f"array<struct<{schema}>>")))
-    cells = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return df.select(*ident, F.inline(cells))
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-def empty_like(df: DataFrame) -> DataFrame:
-    """A zero-row frame with ``df``'s schema."""
-    return df.limit(0)
+def failing_cells(df: DataFrame, attrs: list[Attribute],
+                  identity: list[str]) -> DataFrame:
+    """One row per cell that fails its type: the ``identity`` columns, ``column_name`` and ``raw_value``."""
+    return df.select(*[F.col(f"`{c}`") for c in identity], F.inline(failures(df, attrs)))
 
 
 # Coordinate and shape-measure column names dropped from mapped extracts.

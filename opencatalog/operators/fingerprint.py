@@ -26,17 +26,22 @@ def _row_hash_slices(columns: list[str]):
     return lo, hi
 
 
-def fingerprint_groups(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Per group of ``keys``: n_rows, n_columns and a digest of ``columns``."""
+def fingerprint_groups(df: DataFrame, keys: list[str], columns: list[str],
+                       least: str | None = None) -> DataFrame:
+    """Per group of ``keys``: n_rows, n_columns and a digest of ``columns``.
+
+    ``least`` names a further column whose smallest value is returned too, from the same pass.
+    """
+    also = [least] if least else []
     lo, hi = _row_hash_slices(columns)
     schema = schema_text(df, columns)
-    agg = (df.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
+    agg = (df.select(*keys, *also, lo.alias("_lo"), hi.alias("_hi"))
              .groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("n_rows"),
+             .agg(F.count(F.lit(1)).alias("n_rows"), *[F.min(c).alias(c) for c in also],
                   F.sum("_lo").alias("_slo"), F.sum("_hi").alias("_shi")))
     digest = F.md5(F.concat_ws("|", F.lit(schema), F.col("n_rows").cast("string"),
                                F.col("_slo").cast("string"), F.col("_shi").cast("string")))
-    return agg.select(*keys, "n_rows", F.lit(len(columns)).alias("n_columns"),
+    return agg.select(*keys, *also, "n_rows", F.lit(len(columns)).alias("n_columns"),
                       digest.alias("fingerprint"))
 
 

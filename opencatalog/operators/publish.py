@@ -5,9 +5,10 @@ version log::
 
     <table>/snapshots/<version>/   Parquet data of one version
     <table>/_log/                  one row per change: version, path, action,
-                                   fingerprint, rows, published_at
+                                   fingerprint, rows, published_at, data_date
 
-The current version is the newest log row. Replacing writes a new snapshot and
+``data_date`` is the date that a version's data are from, by which it can be read
+and restored later. The current version is the newest log row. Replacing writes a new snapshot and
 appends a log row, so readers of the old snapshot are never disturbed, a
 failed write leaves the log untouched (the old table stays current), and
 restoring is one more log row pointing at an earlier snapshot. A drop is a
@@ -25,9 +26,11 @@ from pyspark.sql import functions as F
 
 from opencatalog.operators.fingerprint import fingerprint_table
 from opencatalog.session import path_exists
+from opencatalog.sources.files import read_geojson
 
+FEATURES_PER_FILE = 10_000
 LOG_SCHEMA = ("seq bigint, version string, path string, action string, fingerprint string, "
-              "n_rows bigint, published_at timestamp_ntz")
+              "n_rows bigint, published_at timestamp_ntz, data_date string")
 
 
 def _log_path(table: str) -> str:
@@ -38,7 +41,7 @@ def log(spark: SparkSession, table: str) -> DataFrame:
     """The table's version log, empty when the table was never published."""
     if not path_exists(spark, _log_path(table)):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.parquet(_log_path(table))
+    return spark.read.schema(LOG_SCHEMA).parquet(_log_path(table))
 
 
 def current_entry(spark: SparkSession, table: str):
@@ -52,44 +55,54 @@ def exists(spark: SparkSession, table: str) -> bool:
     return entry is not None and entry["path"] is not None
 
 
-def read(spark: SparkSession, table: str) -> DataFrame:
-    """The current version of a published table; fails when there is none."""
-    entry = current_entry(spark, table)
+def entry_as_of(spark: SparkSession, table: str, date: str):
+    """The log row of the newest version whose data are from ``date`` or before, or None."""
+    rows = (log(spark, table).filter(F.col("path").isNotNull() & (F.col("data_date") <= date))
+            .orderBy(F.desc("data_date"), F.desc("seq")).limit(1).collect())
+    return rows[0] if rows else None
+
+
+def read(spark: SparkSession, table: str, as_of: str | None = None) -> DataFrame:
+    """The current version of a published table, or the one of a date; fails when there is none."""
+    entry = current_entry(spark, table) if as_of is None else entry_as_of(spark, table, as_of)
     if entry is None or entry["path"] is None:
-        raise FileNotFoundError(f"table {table} does not exist")
+        raise FileNotFoundError(f"table {table} does not exist" + (f" as of {as_of}" if as_of else ""))
     return spark.read.parquet(entry["path"])
 
 
-def _append_log(spark: SparkSession, table: str, version: str, path: str | None,
-                action: str, fingerprint: str | None, n_rows: int | None) -> None:
+def _append_log(spark: SparkSession, table: str, version: str, path: str | None, action: str,
+                fingerprint: str | None, n_rows: int | None, data_date: str | None = None) -> None:
     prev = log(spark, table).agg(F.max("seq").alias("s")).collect()[0]["s"]
     seq = 0 if prev is None else prev + 1
     row = [(seq, version, path, action, fingerprint, n_rows,
-            dt.datetime.now().replace(microsecond=0))]
+            dt.datetime.now().replace(microsecond=0), data_date)]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(table))
 
 
-def write_snapshot(spark: SparkSession, table: str, df: DataFrame,
-                   max_records_per_file: int | None = None) -> tuple[str, str]:
-    """Write ``df`` as a new immutable snapshot; returns (version, path)."""
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """``df`` with NULL for NaN in its float columns."""
+    floats = [f.name for f in df.schema.fields if f.dataType.typeName() in ("float", "double")]
+    return df.withColumns({c: F.when(~F.isnan(F.col(f"`{c}`")), F.col(f"`{c}`")) for c in floats}) if floats else df
+
+
+def write_snapshot(spark: SparkSession, table: str, df: DataFrame) -> tuple[str, str]:
+    """Write ``df`` as a new immutable snapshot without NaN; returns (version, path)."""
     version = f"{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     path = f"{table}/snapshots/{version}"
-    writer = df.write.mode("errorifexists")
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(path)
+    nan_to_null(df).write.mode("errorifexists").parquet(path)
     return version, path
 
 
 def replace(spark: SparkSession, table: str, df: DataFrame, action: str = "replace",
             fingerprint: str | None = None, digest: bool = True,
-            expected_rows: int | None = None) -> dict | None:
+            expected_rows: int | None = None, data_date: str | None = None) -> dict | None:
     """Publish ``df`` as the table's new current version.
 
     A caller that already fingerprinted the rows passes the ``fingerprint``, and one
     that never compares versions turns ``digest`` off; the stored row count is then
     read from the Parquet footers only. With ``expected_rows`` a snapshot of another
-    size isn't published: the current version stays, and the result is None.
+    size isn't published: the current version stays, and the result is None. ``data_date``
+    (yyyy-MM-dd) is the date by which the version can be read and restored later.
     """
     version, path = write_snapshot(spark, table, df)
     stored = spark.read.parquet(path)
@@ -100,7 +113,7 @@ def replace(spark: SparkSession, table: str, df: DataFrame, action: str = "repla
         fingerprint, n_rows = fp["fingerprint"], fp["n_rows"]
     else:
         n_rows = stored.count()
-    _append_log(spark, table, version, path, action, fingerprint, n_rows)
+    _append_log(spark, table, version, path, action, fingerprint, n_rows, data_date)
     return {"version": version, "path": path, "fingerprint": fingerprint, "n_rows": n_rows}
 
 
@@ -111,7 +124,24 @@ def restore_previous(spark: SparkSession, table: str) -> None:
         raise ValueError(f"table {table} has no earlier version")
     prev = rows[1]
     _append_log(spark, table, prev["version"], prev["path"], "restore",
-                prev["fingerprint"], prev["n_rows"])
+                prev["fingerprint"], prev["n_rows"], prev["data_date"])
+
+
+def restore(spark: SparkSession, table: str, as_of: str) -> str | None:
+    """Make the version of a date current again; returns the date of its data, None without such a version.
+
+    Later versions stay and can be restored in turn. A snapshot that can't be read in full
+    fails before the log changes, so the current version stays.
+    """
+    entry = entry_as_of(spark, table, as_of)
+    if entry is None:
+        return None
+    found = spark.read.parquet(entry["path"]).count()
+    if found != entry["n_rows"]:
+        raise ValueError(f"version {entry['version']} of {table} has {found} of its {entry['n_rows']} rows")
+    _append_log(spark, table, entry["version"], entry["path"], "restore", entry["fingerprint"], entry["n_rows"],
+                entry["data_date"])
+    return entry["data_date"]
 
 
 def clear(spark: SparkSession, table: str, keep_schema: bool = True,
@@ -165,7 +195,8 @@ def export_copies(spark: SparkSession, table_df: DataFrame, export_dir: str,
 
     Copies go to a fresh staging folder and the pointer table ``current`` is
     replaced only after all writes succeed, so readers never see a partial
-    set. XML element names are made valid (see :func:`xml_name`).
+    set. XML element names are made valid (see :func:`xml_name`). ``geojson`` gives files of up to
+    ``FEATURES_PER_FILE`` features, each a whole FeatureCollection.
     """
     stage = f"{export_dir}/{uuid.uuid4().hex}"
     paths = {f: f"{stage}/{f}" for f in formats}
@@ -179,11 +210,31 @@ def export_copies(spark: SparkSession, table_df: DataFrame, export_dir: str,
         xml_safe = table_df.select(*[F.col(f"`{c}`").alias(xml_name(c)) for c in table_df.columns])
         (xml_safe.write.format("xml").option("rowTag", "row").option("rootTag", "rows")
                  .save(paths["xml"]))
+    if "geojson" in paths:
+        feature_collections(table_df).write.option("maxRecordsPerFile", 1).text(paths["geojson"])
     pointer = spark.createDataFrame([(stage,)], "stage string")
     pointer.coalesce(1).write.mode("overwrite").parquet(f"{export_dir}/current")
     return paths
 
 
+def feature_collections(table_df: DataFrame) -> DataFrame:
+    """GeoJSON texts that hold all rows as features, ``geometry`` apart from the other columns."""
+    others = [F.col(f"`{c}`") for c in table_df.columns if c != "geometry"]
+    properties = F.to_json(F.struct(*others), {"ignoreNullFields": "false"})
+    feature = F.concat(F.lit('{"type":"Feature","properties":'), properties, F.lit(',"geometry":'),
+                       F.coalesce("geometry", F.lit("null")), F.lit("}"))
+    # numbers rise by one within a task, so a file's features come from one task
+    file = F.floor(F.monotonically_increasing_id() / FEATURES_PER_FILE)
+    return table_df.select(feature.alias("f"), file.alias("file")).groupBy("file").agg(
+        F.concat(F.lit('{"type":"FeatureCollection","features":['), F.array_join(F.collect_list("f"), ","),
+                 F.lit("]}")).alias("value")).select("value")
+
+
+def current_export(spark: SparkSession, export_dir: str) -> str:
+    """The folder of the newest complete set of copies."""
+    return spark.read.parquet(f"{export_dir}/current").first()["stage"]
+
+
 def read_export(spark: SparkSession, fmt: str, path: str, schema) -> DataFrame:
     """Read an export copy back with the table's schema and column names."""
     from pyspark.sql.types import StructField, StructType
@@ -201,6 +252,9 @@ def read_export(spark: SparkSession, fmt: str, path: str, schema) -> DataFrame:
         df = (spark.read.format("xml").option("rowTag", "row")
               .option("ignoreSurroundingSpaces", False).schema(safe).load(path))
         return df.select(*[F.col(f"`{xml_name(f.name)}`").alias(f.name) for f in schema.fields])
+    if fmt == "geojson":
+        return read_geojson(spark, path, {f.name: f.dataType.simpleString() for f in schema.fields
+                                          if f.name != "geometry"}).select(*schema.fieldNames())
     raise ValueError(f"unknown export format {fmt!r}")
 
 

@@ -216,10 +216,8 @@ def outdated_export_packages(resources: DataFrame) -> DataFrame:
         return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
                       F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")))
 
-    cache = F.col("datastore_cache_last_update")
-    cache_ts, ref_ts = read19(cache), read19(ref)
-    outdated = (cache.isNull() | (cache == "") | cache_ts.isNull()
-                | (ref_ts.isNotNull() & (cache_ts < ref_ts)))
+    cache_ts, ref_ts = read19(F.col("datastore_cache_last_update")), read19(ref)
+    outdated = F.coalesce(cache_ts < ref_ts, F.lit(True))  # a time that can't be read counts as outdated
     return (resources.filter(F.coalesce(F.col("datastore_active"), F.lit(False)))
             .filter(outdated).select("package_name").distinct())
 

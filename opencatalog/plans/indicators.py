@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opencatalog.functions.numbers import to_plain_double
-from opencatalog.functions.text import newlines_to_spaces, unescape_amp
+from opencatalog.functions.text import newlines_to_spaces, strip, unescape_amp
 from opencatalog.session import run_folder
 from opencatalog.tables import load
 
@@ -71,7 +71,7 @@ def notes(indicators: DataFrame) -> DataFrame:
     """Narrative split into notes tagged with year and period number."""
     long_enough = indicators.filter(F.length("notes") > 10)
     pieces = long_enough.select("measure_id", F.explode(F.split("notes", "<br /><br />", -1)).alias("raw"))
-    piece = unescape_amp(F.trim(F.replace(F.col("raw"), F.lit("<br />"), F.lit(""))))
+    piece = unescape_amp(strip(F.replace(F.col("raw"), F.lit("<br />"), F.lit(""))))
     p = pieces.select("measure_id", piece.alias("piece"))
     quarter = r"(?s)^\[Quarter ([0-9]) ([0-9]{4})\](.*)$"
     annual = r"(?s)^\[Annual ([0-9]{4})\](.*)$"

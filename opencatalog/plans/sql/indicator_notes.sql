@@ -2,7 +2,7 @@
 WITH pieces AS (
   SELECT measure_id, unnest(string_split(notes, '<br /><br />')) AS raw FROM indicators WHERE length(notes) > 10
 ), c AS (
-  SELECT measure_id, replace(trim(replace(raw, '<br />', '')), '&amp;', '&') AS piece FROM pieces
+  SELECT measure_id, replace(trim(replace(raw, '<br />', ''), e' \t\n\r\x0b\x0c'), '&amp;', '&') AS piece FROM pieces
 ), t AS (
   SELECT measure_id, piece,
     CASE WHEN regexp_matches(piece, '(?s)^\[Quarter ([0-9]) ([0-9]{4})\](.*)$') THEN 'q'

@@ -12,4 +12,4 @@ WITH r AS (
   FROM r
 )
 SELECT DISTINCT package_name FROM t
-WHERE cache IS NULL OR cache = '' OR cache_ts IS NULL OR (ref_ts IS NOT NULL AND cache_ts < ref_ts)
+WHERE coalesce(cache_ts < ref_ts, true)

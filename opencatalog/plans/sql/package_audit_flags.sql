@@ -31,7 +31,7 @@ WITH c AS (
   FROM rr
 ), outdated AS (
   SELECT DISTINCT p.package_id FROM tt JOIN packages p ON p.name = tt.package_name AND p.site = 'delivery'
-  WHERE cache IS NULL OR cache = '' OR cache_ts IS NULL OR (ref_ts IS NOT NULL AND cache_ts < ref_ts)
+  WHERE coalesce(cache_ts < ref_ts, true)
 ), cfg AS (
   SELECT DISTINCT ON (config_id) config_id, lower(trim(package_name)) AS pk, lower(trim(resource_name)) AS rn
   FROM etl_configs ORDER BY config_id

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
+
 from opencatalog.plans import feeds, indicators
 from opencatalog.tables import load
 from tests.compare import canon, rows_of_spark
@@ -110,11 +112,12 @@ def test_dashboard_indicators(spark, small):
 
 
 def test_indicator_points_fail_on_bad_categories(spark, tmp_path):
-    # Made-up measure with two categories: the job returns no rows.
+    # Made-up measure with two categories.
     df = spark.createDataFrame(
         [(1, "m", "q", "n", 0, "up", ["a", "b"], "ds", "cp", [(2024, 1, "5")], [], None)],
         "measure_id long, m string, it string, vt string, da long, dd string, c array<string>, "
         "ds string, cp string, vs array<struct<y:long,p:long,v:string>>, "
         "targets array<struct<y:long,p:long,v:string>>, notes string")
     df.write.parquet(str(tmp_path / "indicators.parquet"))
-    assert indicators.indicator_points(spark, str(tmp_path)).count() == 0
+    with pytest.raises(ValueError, match="exactly one category"):
+        indicators.indicator_points(spark, str(tmp_path))

@@ -9,11 +9,11 @@ from opencatalog.operators.publish import diff_tables, write_counted
 
 def test_address_and_slug(spark):
     # Made-up address parts and title.
-    df = spark.createDataFrame([(" 12 Main St ", None, "Lakeport", "", "M1M 1M1", "Parks & Rec: 2024!")],
+    df = spark.createDataFrame([(" 12 Main St\n", None, "Lakeport", " \t", "M1M 1M1", "Parks & Rec:  2024/25")],
                                "a string, b string, c string, d string, e string, t string")
     r = df.select(address(*[F.col(c) for c in "abcde"]).alias("addr"), slug(F.col("t")).alias("s")).first()
     assert r["addr"] == "12 Main St, Lakeport, M1M 1M1"
-    assert r["s"] == "parks-rec-2024"
+    assert r["s"] == "parks-&-rec:--2024-25"
 
 
 def test_repair_text(spark):
