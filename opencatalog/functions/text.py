@@ -20,19 +20,15 @@ def clean_text(c: Column) -> Column:
     return F.translate(c.cast("string"), "\u0000", " ")
 
 
-def repair_text(c: Column) -> Column:
-    """Undo legacy encoding and markup artefacts in free text.
+# Legacy encoding and markup artefacts in free text, and what replaces them, in this order.
+ARTEFACTS = {"\u0092": "'", "&amp;": "&", "\n": " ", "<br />": "", "\u0000": " "}
 
-    In this order: U+0092 becomes an apostrophe, ``&amp;`` becomes ``&``,
-    newlines become spaces, ``<br />`` is removed, NUL becomes a space, and
-    the result is trimmed of surrounding white space.
-    """
-    c = F.replace(c, F.lit("\u0092"), F.lit("'"))
-    c = F.replace(c, F.lit("&amp;"), F.lit("&"))
-    c = F.replace(c, F.lit("\n"), F.lit(" "))
-    c = F.replace(c, F.lit("<br />"), F.lit(""))
-    c = F.replace(c, F.lit("\u0000"), F.lit(" "))
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+def repair_text(c: Column) -> Column:
+    """Free text without legacy encoding and markup artefacts, and without white space around it."""
+    for artefact, replacement in ARTEFACTS.items():
+        c = F.replace(c, F.lit(artefact), F.lit(replacement))
+    return strip(c)
 
 
 def unescape_amp(c: Column) -> Column:

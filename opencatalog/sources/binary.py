@@ -83,7 +83,7 @@ def _clean(cell: str | None) -> str | None:
     return t if t else None
 
 
-def read_workbooks(spark: SparkSession, path: str, columns: list[str],
+def read_workbooks(spark: SparkSession, path: str | list[str], columns: list[str],
                    sheet: str = "Sheet1") -> DataFrame:
     """One row per data row of the named sheet of every workbook under ``path``.
 

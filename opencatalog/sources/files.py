@@ -12,13 +12,19 @@ ENCODINGS = {"utf-8": "UTF-8", "utf-8-sig": "UTF-8", "utf8": "UTF-8", "latin1":
              "latin-1": "ISO-8859-1", "iso-8859-1": "ISO-8859-1", "cp1252": "windows-1252"}
 
 
+def python_encoding(encoding: str) -> str:
+    """The name by which Python knows a source encoding; a UTF-8 byte-order mark is skipped."""
+    charset = ENCODINGS.get(encoding.lower(), encoding)
+    return "utf-8-sig" if charset == "UTF-8" else charset
+
+
 def read_csv_text(spark: SparkSession, path: str | list[str], *, encoding: str = "utf-8",
-                  multiline: bool = True, columns: list[str] | None = None) -> DataFrame:
+                  multiline: bool = True, columns: list[str] | None = None, tag: str = "file_name") -> DataFrame:
     """CSV files whose header row names the columns, every value as text.
 
     Empty fields are NULL, quoted line breaks stay inside values (multi-line
     parsing), a UTF-8 byte-order mark is not part of the first name, and
-    ``file_name`` names the source file. Files read together must have the same header;
+    ``file_name`` names the source file; as ``tag``, ``file_path`` gives its whole path instead. Files read together must have the same header;
     another one fails the read. ``columns`` selects and orders the
     output, NULL where a file lacks one.
     """
@@ -28,9 +34,9 @@ def read_csv_text(spark: SparkSession, path: str | list[str], *, encoding: str =
           .option("enforceSchema", False)
           .csv(path))
     df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
-    out = df.select(F.col("_metadata.file_name").alias("file_name"), "*")
+    out = df.select(F.col(f"_metadata.{tag}").alias(tag), "*")
     if columns is not None:
-        out = out.select("file_name", *[F.col(f"`{c}`") if c in df.columns
+        out = out.select(tag, *[F.col(f"`{c}`") if c in df.columns
                                         else F.lit(None).cast("string").alias(c) for c in columns])
     return out
 

@@ -1,67 +1,104 @@
-"""One entry point from a resource spec to conformed rows.
+"""One entry point from resource specs to conformed rows.
 
-A spec is a dict with ``format`` and ``url`` (a path) and the resource's
-``attributes``; options are ``encoding``, ``sheet``, ``jsonpath``, ``multi``
-(a dated file-name pattern) and ``custom_reader`` (a registered function).
-Precedence follows the spec: a custom reader wins, then a dated file set,
-then the format. The reader's text rows are conformed by the dictionary in
+A spec says where a source lies (``url``, a path that Spark can read) and how it is read: ``format`` and
+the options ``encoding``, ``sheet`` and ``jsonpath``. Three settings go before the format, in this order: ``custom_reader``
+names a registered reader, ``agol`` marks the pages of a feature service, and ``multi`` a dated
+set, whose url holds ``yyyy`` and perhaps ``qq``. A reader's text rows are conformed by the resource's dictionary in
 one projection, so reading, renaming and typing form one plan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opencatalog.operators import conform as cf
-from opencatalog.sources import binary, dated, files
+from opencatalog.session import run_folder
+from opencatalog.sources import binary, dated, files, pages, readers
 
-# Registered custom readers: name -> function(spark, spec) returning a DataFrame.
-CUSTOM_READERS: dict[str, Callable[[SparkSession, dict], DataFrame]] = {}
+FORMATS = ("csv", "json", "geojson", "xlsx")
+INGESTED = "spec_id bigint, resource_id string, reader string, record string, error string"
 
 
-def register_reader(name: str):
-    """Decorator registering a custom reader under ``name``."""
-    def wrap(fn):
-        CUSTOM_READERS[name] = fn
-        return fn
-    return wrap
+def choose_reader(spec: dict) -> str:
+    """The kind of reader a spec asks for; fails when it names none that exists."""
+    kind = (spec.get("format") or "").lower()
+    if not spec.get("url"):
+        raise ValueError("the spec has no url")
+    if not kind:
+        raise ValueError("the spec has no format")
+    for setting, reader in (("custom_reader", "custom"), ("agol", "feature_pages"), ("multi", "dated_set")):
+        if spec.get(setting):
+            return reader
+    if kind not in FORMATS:
+        raise ValueError(f"no reader for format {kind!r}")
+    return kind
 
 
-def _sources(attrs: list[cf.Attribute]) -> list[str]:
-    return [a.source for a in attrs if not (a.target == "geometry" and a.source == "geometry")]
-
-
-def raw_rows(spark: SparkSession, spec: dict) -> DataFrame:
+def raw_rows(spark: SparkSession, spec: dict, attrs: list[cf.Attribute]) -> DataFrame:
     """The chosen reader's rows, every declared source column as text."""
-    attrs = cf.attributes_from_rows(spec.get("attributes") or [])
-    if spec.get("custom_reader"):
-        return CUSTOM_READERS[spec["custom_reader"]](spark, spec)
-    if spec.get("multi"):
-        return dated.read_dated_files(spark, spec["url"], spec["multi"], columns=_sources(attrs),
-                                      encoding=spec.get("encoding", "utf-8"))
-    fmt = (spec.get("format") or "").lower()
-    fields = {s: "string" for s in _sources(attrs)}
-    if fmt == "csv":
-        return files.read_csv_text(spark, spec["url"], encoding=spec.get("encoding", "utf-8"))
-    if fmt == "json":
-        path = spec.get("jsonpath") or "$"
-        if path in ("$", "", None):
-            return spark.read.option("multiLine", True).json(spec["url"])
-        return files.read_json_records(spark, spec["url"], path, fields)
-    if fmt == "geojson":
-        return files.read_geojson(spark, spec["url"], {k: v for k, v in fields.items()
-                                                       if k != "geometry"})
-    if fmt == "xlsx":
-        return binary.read_workbooks(spark, spec["url"], list(fields), sheet=spec.get("sheet", "Sheet1"))
-    raise ValueError(f"no reader for format {fmt!r}")
+    reader, url = choose_reader(spec), spec["url"]
+    encoding, sheet = spec.get("encoding") or "utf-8", spec.get("sheet") or "Sheet1"
+    columns = [a.source for a in attrs if a.source != "geometry"]
+    fields = dict.fromkeys(columns, "string")
+    if reader == "custom":
+        return readers.read_custom(spark, spec["custom_reader"], url, columns)
+    if reader == "feature_pages":
+        return pages.read_feature_pages(spark, url, fields)
+    if reader == "dated_set":
+        folder, _, pattern = url.rpartition("/")
+        return dated.read_dated_files(spark, folder, pattern, columns=columns, encoding=encoding, sheet=sheet)
+    if reader == "csv":
+        return files.read_csv_text(spark, url, encoding=encoding)
+    if reader == "json":
+        return files.read_json_records(spark, url, spec.get("jsonpath") or "$", fields)
+    if reader == "geojson":
+        return files.read_geojson(spark, url, fields)
+    return binary.read_workbooks(spark, url, columns, sheet=sheet)
 
 
 def ingest(spark: SparkSession, spec: dict) -> DataFrame:
-    """Conformed rows of the resource a spec describes."""
-    attrs = cf.attributes_from_rows(spec.get("attributes") or [])
-    rows = raw_rows(spark, spec)
+    """Conformed rows of the source that a spec describes; its ``attributes`` are the resource's dictionary.
+
+    Rows of a dated set keep ``date_from_filename``.
+    """
+    attrs = cf.attributes_from_rows(spec.get("attributes"))
+    if not attrs:
+        raise ValueError("the resource has no data dictionary")
+    rows = raw_rows(spark, spec, attrs)
     rows = rows.select(*[F.col(f"`{c}`").alias(c.strip()) for c in rows.columns])
-    return cf.conform(rows, attrs)
+    return cf.conform(rows, attrs, keep=[c for c in rows.columns if c == "date_from_filename"])
+
+
+def ingest_all(spark: SparkSession, specs: DataFrame, resources: DataFrame, side_by_side: int = 8) -> DataFrame:
+    """Read every source of a table of specs, whatever its format, into one table.
+
+    One row per source row: ``spec_id``, ``resource_id``, ``reader`` (the kind that read it) and ``record``, the conformed
+    row as JSON, since dictionaries differ. A source that can't be read gives one row with its ``error`` and
+    leaves the others alone. Up to ``side_by_side`` sources are read at a time; each is a
+    distributed read of its own. Only the specs themselves come to the driver.
+    """
+    root, todo = run_folder(spark, "ingest"), specs.join(
+        resources.select("resource_id", "attributes"), "resource_id", "left").collect()
+
+    def run(row) -> tuple | None:
+        spec, reader = row.asDict(), None
+        try:
+            reader = choose_reader(spec)
+            rows = ingest(spark, spec)
+            (rows.select(F.lit(spec["spec_id"]).cast("bigint").alias("spec_id"),
+                         F.lit(spec["resource_id"]).alias("resource_id"), F.lit(reader).alias("reader"),
+                         F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"),
+                         F.lit(None).cast("string").alias("error"))
+             .write.parquet(f"{root}/{spec['spec_id']}"))
+            return None
+        except Exception as problem:  # kept as the source's result
+            return spec["spec_id"], spec["resource_id"], reader, None, str(problem).split("\n")[0]
+
+    with ThreadPoolExecutor(side_by_side) as pool:
+        failed = list(pool.map(run, todo))
+    done = [f"{root}/{row['spec_id']}" for row, problem in zip(todo, failed) if problem is None]
+    problems = spark.createDataFrame([problem for problem in failed if problem], INGESTED)
+    return spark.read.schema(INGESTED).parquet(*done).unionAll(problems) if done else problems

@@ -1,193 +1,46 @@
-"""Paged services read through a Python data source.
+"""Paged services, read from the page files that their downloads leave.
 
-A service is any callable ``fetch(request: dict) -> dict``. Offset-paged
-services answer ``{"count_only": True, "where": ...}`` with ``{"count": n}``
-and ``{"offset": o, "limit": k, "where": ...}`` with a page
-``{"features": [...], "exceededTransferLimit": bool}``, which may be shorter than asked for (the flag may
-also sit under ``properties``). The reader asks for the
-count once on the driver, plans one input partition per offset range, and each task
-pages to the end of its range, so pages are fetched in parallel and the filter runs on
-the server. A read fails if the rows end before the count. The last task goes on while
-the service's transfer-limit flag tells of more rows, as some may have come since. Token-paged services answer
-``{"token": t}`` with ``{"records": [...], "next": t2}``; a token chain is
-serial, so it is read by one task.
+Each file is one answer of the service. An answer says whether more rows follow it, so a
+download that stopped early is noticed: such a set of pages fails the read.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import StructType
+from opencatalog.sources.files import read_geojson, read_json_records
 
-from opencatalog.session import ship_with_tasks
 
-ship_with_tasks(__name__)
+def _answers(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("wholetext", True).text(path).select(F.parse_json("value").alias("v"))
 
 
-class _Range(InputPartition):
-    def __init__(self, start: int, stop: int, last: bool = False):
-        self.start, self.stop, self.last = start, stop, last
+def _flag(path: str) -> Column:
+    return F.try_variant_get("v", path, "boolean")
 
 
-def _more(page: dict) -> bool:
-    """Whether the service says that rows follow those of the page."""
-    return bool(page.get("exceededTransferLimit") or (page.get("properties") or {}).get("exceededTransferLimit"))
+def read_feature_pages(spark: SparkSession, path: str, properties: dict[str, str]) -> DataFrame:
+    """Features of a paged service: the declared ``properties`` and ``geometry``.
 
-
-def _text(value) -> str | None:
-    """A field as text; lists, objects and booleans as JSON."""
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value) if isinstance(value, (list, dict, bool)) else str(value)
-
-
-def _short(offset: int, stop: int) -> RuntimeError:
-    return RuntimeError(f"the service ended at row {offset} although it counted rows up to {stop}")
-
-
-def _row(feature: dict, fields: list[str]) -> tuple:
-    props = feature.get("properties") or feature.get("attributes") or {}
-    geom = feature.get("geometry")
-    out = []
-    for f in fields:
-        if f == "geometry":
-            out.append(json.dumps(geom, separators=(",", ":")) if geom else None)
-        else:
-            out.append(_text(props.get(f)))
-    return tuple(out)
-
-
-def feature_pages_source(fetch: Callable[[dict], dict]) -> type[DataSource]:
-    """A data source class reading an offset-paged feature service through ``fetch``.
-
-    Options: ``where`` (the server-side filter), ``page_size`` (rows per
-    page, default 1000) and ``partition_rows`` (rows per task, default ten
-    pages). Every declared field is read as text; ``geometry`` is GeoJSON
-    text, NULL when a feature has none.
+    A page with ``exceededTransferLimit``, at the top or under ``properties``, isn't the last one.
     """
-
-    class FeaturePages(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return "feature_pages"
-
-        def schema(self):
-            return self.options["schema"]
-
-        def reader(self, schema: StructType):
-            return FeaturePagesReader(schema, dict(self.options))
-
-    class FeaturePagesReader(DataSourceReader):
-        def __init__(self, schema: StructType, options: dict):
-            self.fields = [f.name for f in schema.fields]
-            self.where = options.get("where")
-            self.page_size = int(options.get("page_size", 1000))
-            self.partition_rows = int(options.get("partition_rows", self.page_size * 10))
-
-        def partitions(self):
-            total = int(fetch({"count_only": True, "where": self.where})["count"])
-            step = max(self.partition_rows, 1)
-            return [_Range(o, min(o + step, total), o + step >= total) for o in range(0, total, step)] or [_Range(0, 0)]
-
-        def read(self, partition: _Range):
-            offset, more = partition.start, False
-            while offset < partition.stop or partition.last and more:
-                limit = min(self.page_size, partition.stop - offset) if offset < partition.stop else self.page_size
-                page = fetch({"offset": offset, "limit": limit, "where": self.where})
-                feats = page.get("features") or []
-                for f in feats:
-                    yield _row(f, self.fields)
-                offset, more = offset + len(feats), _more(page)
-                if not feats and offset < partition.stop:
-                    raise _short(offset, partition.stop)
-                more = more and bool(feats)
-
-    return FeaturePages
+    more = F.coalesce(_flag("$.exceededTransferLimit"), _flag("$.properties.exceededTransferLimit"), F.lit(False))
+    if _answers(spark, path).filter(~more).isEmpty():
+        raise ValueError(f"the last page of {path} is missing")
+    return read_geojson(spark, path, properties)
 
 
-def read_feature_pages(spark: SparkSession, fetch: Callable[[dict], dict], fields: list[str], *,
-                       where: str | None = None, page_size: int = 1000,
-                       partition_rows: int | None = None) -> DataFrame:
-    """Text rows of every feature the service returns for ``where``."""
-    source = feature_pages_source(fetch)
-    spark.dataSource.register(source)
-    schema = ", ".join(f"`{f}` string" for f in fields)
-    reader = (spark.read.format("feature_pages").option("schema", schema)
-              .option("page_size", page_size))
-    if where is not None:
-        reader = reader.option("where", where)
-    if partition_rows is not None:
-        reader = reader.option("partition_rows", partition_rows)
-    return reader.schema(schema).load()
-
-
-def record_pages_source(fetch: Callable[[dict], dict], mode: str) -> type[DataSource]:
-    """A data source class for record services paged by offset and total or by token."""
-
-    class RecordPages(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return "record_pages"
-
-        def schema(self):
-            return self.options["schema"]
-
-        def reader(self, schema: StructType):
-            return RecordPagesReader(schema, dict(self.options))
-
-    class RecordPagesReader(DataSourceReader):
-        def __init__(self, schema: StructType, options: dict):
-            self.fields = [f.name for f in schema.fields]
-            self.page_size = int(options.get("page_size", 1000))
-            self.partition_rows = int(options.get("partition_rows", self.page_size * 10))
-
-        def partitions(self):
-            if mode == "token":
-                return [_Range(0, 0)]
-            total = int(fetch({"offset": 0, "limit": 0})["total"])
-            step = max(self.partition_rows, 1)
-            return [_Range(o, min(o + step, total)) for o in range(0, total, step)] or [_Range(0, 0)]
-
-        def _rows(self, records):
-            for r in records:
-                yield tuple(_text(r.get(f)) for f in self.fields)
-
-        def read(self, partition: _Range):
-            if mode == "token":
-                token = None
-                while True:
-                    page = fetch({"token": token, "limit": self.page_size})
-                    yield from self._rows(page.get("records") or [])
-                    token = page.get("next")
-                    if not token:
-                        break
-                return
-            offset = partition.start
-            while offset < partition.stop:
-                page = fetch({"offset": offset, "limit": min(self.page_size, partition.stop - offset)})
-                recs = page.get("records") or []
-                yield from self._rows(recs)
-                if not recs:
-                    raise _short(offset, partition.stop)
-                offset += len(recs)
-
-    return RecordPages
-
-
-def read_record_pages(spark: SparkSession, fetch: Callable[[dict], dict], fields: list[str], *,
-                      mode: str = "offset", page_size: int = 1000,
-                      partition_rows: int | None = None) -> DataFrame:
-    """Text rows of every record the service returns, every page read."""
-    if mode not in ("offset", "token"):
-        raise ValueError("mode is 'offset' or 'token'")
-    spark.dataSource.register(record_pages_source(fetch, mode))
-    schema = ", ".join(f"`{f}` string" for f in fields)
-    reader = spark.read.format("record_pages").option("schema", schema).option("page_size", page_size)
-    if partition_rows is not None:
-        reader = reader.option("partition_rows", partition_rows)
-    return reader.schema(schema).load()
-
+def read_record_pages(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
+    """Records of a service paged by offset or by token.
 
+    Pages by offset give the ``total`` of records, which must all be there. Of pages by token all
+    but the last have a ``next`` token.
+    """
+    found = _answers(spark, path).agg(
+        F.sum(F.size(F.variant_get("v", "$.records", "array<variant>"))).alias("records"),
+        F.max(F.try_variant_get("v", "$.total", "bigint")).alias("total"),
+        F.count_if(F.try_variant_get("v", "$.next", "string").isNull()).alias("ends")).first()
+    if not found["ends"] or (found["total"] is not None and found["records"] < found["total"]):
+        raise ValueError(f"pages of {path} are missing: they hold {found['records']} records")
+    return read_json_records(spark, path, "$.records", fields)

@@ -52,7 +52,7 @@ def canon(v):
         return json.dumps({k: canon(x) for k, x in v.items()}, sort_keys=True, default=str)
     if isinstance(v, str) and v[:1] in "{[":
         try:
-            return json.dumps(json.loads(v), sort_keys=True)
+            return json.dumps(json.loads(v, parse_int=float), sort_keys=True)
         except ValueError:
             return v
     return v

@@ -1,32 +1,42 @@
-"""Paged services and report requests, with made-up services."""
+"""Pages of made-up services, and report requests."""
+
+import json
 
 import pytest
 
 from opencatalog.sources.fetch import fetch_requests
-from opencatalog.sources.pages import read_feature_pages
+from opencatalog.sources.pages import read_feature_pages, read_record_pages
 
 
-def service(counted: int, held: int):
-    """Answers with pages of at most three rows and counts ``counted`` rows though it holds ``held``."""
-    def fetch(request):
-        if request.get("count_only"):
-            return {"count": counted}
-        start = request["offset"]
-        stop = min(held, start + min(3, request["limit"]))
-        return {"features": [{"properties": {"n": i, "tags": ["a", i]}} for i in range(start, stop)],
-                "exceededTransferLimit": stop < held}
-    return fetch
+def pages(folder, *answers: dict) -> str:
+    for i, answer in enumerate(answers):
+        (folder / f"page-{i}.json").write_text(json.dumps(answer))
+    return str(folder)
+
+
+def features(*numbers: int) -> list[dict]:
+    return [{"properties": {"n": n, "tags": ["a", n]}, "geometry": None} for n in numbers]
 
 
-@pytest.mark.parametrize("held", [20, 23])
-def test_short_pages_and_late_rows_are_read(spark, held):
-    rows = read_feature_pages(spark, service(20, held), ["n", "tags"], page_size=5, partition_rows=7).collect()
-    assert sorted((int(r["n"]), r["tags"]) for r in rows) == [(i, f'["a", {i}]') for i in range(held)]
+def test_feature_pages_need_their_last_page(spark, tmp_path):
+    path = pages(tmp_path, {"features": features(1, 2), "exceededTransferLimit": True},
+                 {"features": features(3), "properties": {"exceededTransferLimit": True}})
+    with pytest.raises(ValueError, match="last page"):
+        read_feature_pages(spark, path, {"n": "int"})
+    (tmp_path / "page-2.json").write_text(json.dumps({"features": features(4)}))
+    rows = read_feature_pages(spark, path, {"n": "int", "tags": "string"}).collect()
+    assert sorted(map(tuple, rows)) == [(n, f'["a",{n}]', None) for n in (1, 2, 3, 4)]
 
 
-def test_missing_rows_fail_the_read(spark):
-    with pytest.raises(Exception, match="ended at row 15"):
-        read_feature_pages(spark, service(20, 15), ["n"], page_size=5).collect()
+def test_record_pages_must_be_complete(spark, tmp_path):
+    for name, answers in (("offset", [{"records": [{"a": 1}], "total": 3}, {"records": [{"a": 2}], "total": 3}]),
+                          ("token", [{"records": [{"a": 1}], "next": "x"}, {"records": [{"a": 2}], "next": "y"}])):
+        (tmp_path / name).mkdir()
+        path = pages(tmp_path / name, *answers)
+        with pytest.raises(ValueError, match="missing"):
+            read_record_pages(spark, path, {"a": "int"})
+        (tmp_path / name / "page-9.json").write_text(json.dumps({"records": [{"a": None}]}))
+        assert sorted(str(r["a"]) for r in read_record_pages(spark, path, {"a": "int"}).collect()) == ["1", "2", "None"]
 
 
 def test_a_failing_request_leaves_the_others(spark):
