@@ -11,29 +11,20 @@ next one can start. A busy crawler may own a large share of all hits, so the
 fold must never see one visitor's hits in a single task. The plan:
 
 1. Hits are grouped by (visitor, time bucket). A window inside each bucket
-   and a small per-bucket summary give every hit its global position in the
-   visitor's sequence and its gap to the previous hit, without any window
-   over a whole visitor.
+   and a small per-bucket summary give every hit its position in the
+   visitor's sequence and its gap to the previous hit. The result is stored once.
 2. Positions are cut into chunks of ``chunk_size`` hits. Each chunk also sees
-   the first ``max_hits`` hits of the next chunk (a bounded lookahead), which
-   is all the fold needs to find where the session after any hit begins.
-3. For every chunk but the last, a grouped pandas step maps each possible
-   entry point (one of the chunk's first ``max_hits`` hits) to the point where
-   the fold leaves the chunk. This entry/exit table holds at most
-   ``max_hits`` rows per chunk.
-4. The true entry of every chunk follows from the visitor's first hit by
-   pointer jumping over that table: ``log2(chunks)`` joins of a table much
-   smaller than the hits.
-5. One ``mapInPandas`` pass over partitions sorted by (visitor, chunk)
-   walks each chunk from its true entry and labels session starts, carrying
-   the hit columns through; session numbers are prefix sums over chunk
-   counts.
-
-Every group in steps 3 and 5 has at most ``chunk_size + max_hits`` rows,
-whatever the skew, and step 5 streams Arrow batches, holding at most one
-group at a time. When no visitor spans two chunks, steps 3 and 4 are
-skipped and the cost is one shuffle by (visitor, bucket) plus one by
-(visitor, chunk).
+   the first ``max_hits`` hits of the next chunk, so every session that starts
+   in a chunk is whole there.
+3. For every chunk but a visitor's last, a grouped step tells for each possible first session start
+   where the next chunk's first session starts, and how many sessions lie between. Neighbouring starts mostly
+   share an answer, or differ from it by a constant, so few rows say it all.
+4. A walk over those rows, chunk by chunk, gives each chunk its true first start and session number.
+5. One ``mapInPandas`` pass over partitions sorted by (visitor, chunk) follows the
+   sessions from there and labels their hits with the session's number and totals.
+
+Visitors of one chunk have no rows in steps 3 and 4, which then cost next to nothing. No task holds more than
+``chunk_size + max_hits`` hits of a visitor.
 """
 
 from __future__ import annotations
@@ -44,48 +35,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from opencatalog.session import cut_lineage, ship_with_tasks
-
-ship_with_tasks(__name__)
+from opencatalog.session import run_folder, ship_with_tasks
 
 IDLE_SECONDS = 30 * 60
 MAX_SPAN_SECONDS = 2 * 60 * 60
 MAX_HITS = 5000
 CHUNK_SIZE = 1_000_000
 BUCKET_SECONDS = 3600
+CHUNK = ["visitor_id", "chunk"]
+PIECES = "visitor_id bigint, chunk bigint, first bigint, next bigint, slope bigint, sessions bigint"
 
 
 def _micros(c):
     return F.unix_micros(F.col(c).cast("timestamp"))
 
 
-def _next_session_starts(ts: np.ndarray, forced: np.ndarray, max_span_us: int,
-                         max_hits: int) -> np.ndarray:
-    """For each position, the position where the session after it would start
-    if a session started there (len(ts) when none within the frame)."""
-    n = len(ts)
-    pos = np.arange(n)
-    by_span = np.searchsorted(ts, ts + max_span_us, side="left")
-    forced_pos = np.flatnonzero(forced)
-    sentinel = np.append(forced_pos, n)
-    by_idle = sentinel[np.searchsorted(forced_pos, pos, side="right")]
-    return np.minimum(np.minimum(pos + max_hits, by_span), by_idle)
-
-
-def _exit_positions(nxt: np.ndarray, n_own: int) -> np.ndarray:
-    """For each own position, the first chain node at or beyond ``n_own``.
-
-    Pointer jumping in numpy: each round replaces a pointer still inside the
-    chunk by its target's pointer, so it settles in log2(n_own) rounds.
-    """
-    out = np.minimum(nxt[:n_own], np.iinfo(np.int64).max).astype(np.int64)
-    while True:
-        inside = out < n_own
-        if not inside.any():
-            return out
-        out[inside] = out[out[inside]]
-
-
 def index_hits(hits: DataFrame, idle_seconds: int = IDLE_SECONDS,
                bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add ``idx`` (0-based position in the visitor's sequence) and ``forced``
@@ -112,178 +76,138 @@ def index_hits(hits: DataFrame, idle_seconds: int = IDLE_SECONDS,
              .drop("_bucket", "_r", "_prev", "_offset", "_prev_bucket_last"))
 
 
-def _walk_groups(pdf: pd.DataFrame, span_us: int, max_hits: int,
-                 chunk_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Session starts and per-chunk session counts for consecutive (visitor, chunk) groups.
-
-    ``pdf`` is sorted by visitor, chunk and position, each group holding the
-    chunk's own hits followed by its lookahead. Returns (is_start, local_no)
-    for every row; lookahead rows get False and 0.
-    """
-    n = len(pdf)
-    v = pdf["visitor_id"].to_numpy()
-    c = pdf["chunk"].to_numpy()
-    change = np.flatnonzero((v[1:] != v[:-1]) | (c[1:] != c[:-1])) + 1
-    bounds = np.concatenate([[0], change, [n]])
-    us = pdf["_us"].to_numpy(np.int64)
-    forced = pdf["forced"].to_numpy(bool)
-    look = pdf["lookahead"].to_numpy(bool)
-    entry = pdf["_entry"].to_numpy(np.int64)
-    is_start = np.zeros(n, dtype=bool)
-    local_no = np.zeros(n, dtype=np.int64)
-    for s, e in zip(bounds[:-1], bounds[1:]):
-        nxt = _next_session_starts(us[s:e], forced[s:e], span_us, max_hits)
-        n_own = int((~look[s:e]).sum())
-        p = int(entry[s] - c[s] * chunk_size)
-        while p < n_own:
-            is_start[s + p] = True
-            p = int(nxt[p])
-        local_no[s:s + n_own] = np.cumsum(is_start[s:s + n_own])
-    return is_start, local_no
+def _group_heads(pdf: pd.DataFrame) -> np.ndarray:
+    """Whether a row is the first of its visitor and chunk."""
+    head = np.ones(len(pdf), bool)
+    head[1:] = (pdf[CHUNK].to_numpy()[1:] != pdf[CHUNK].to_numpy()[:-1]).any(1)
+    return head
+
+
+def next_starts(us: np.ndarray, breaks: np.ndarray, span_us: int, max_hits: int) -> np.ndarray:
+    """Where the next session would start if one started at each row; ``breaks`` always start one."""
+    n = len(us)
+    # a clock that runs on over all groups: a break takes it beyond the reach of any session
+    clock = np.cumsum(np.where(breaks, span_us, np.diff(us, prepend=us[:1])))
+    by_span = np.searchsorted(clock, clock + span_us, side="left")
+    places = np.append(np.flatnonzero(breaks), n)
+    by_break = places[np.searchsorted(places, np.arange(n), side="right").clip(max=len(places) - 1)]
+    return np.minimum(np.minimum(np.arange(n) + max_hits, by_span), by_break)
+
+
+def chunk_exits(pdf: pd.DataFrame, span_us: int, max_hits: int) -> pd.DataFrame:
+    """For each possible first start in a chunk, the first start in the next one, as runs of starts with equal steps."""
+    pdf = pdf.sort_values("idx")
+    own = int((~pdf["lookahead"].to_numpy(bool)).sum())
+    after = next_starts(pdf["_us"].to_numpy(), pdf["forced"].to_numpy(bool), span_us, max_hits)[:own]
+    sessions = np.ones(own, np.int64)
+    while (inside := after < own).any():  # each round doubles the sessions passed over
+        target = after[inside]
+        sessions[inside] += sessions[target]
+        after[inside] = after[target]
+    first = np.arange(min(max_hits, own))
+    after, sessions = after[first] - own, sessions[first]
+    step = np.diff(after, prepend=after[0])
+    new = (step > 1) | (np.diff(sessions, prepend=-1) != 0) | (np.diff(step, prepend=0) != 0)
+    new[0] = True
+    slope = np.where(np.append(new[1:], True), 0, np.append(step[1:], 0))
+    return pd.DataFrame({"visitor_id": pdf["visitor_id"].iloc[0], "chunk": pdf["chunk"].iloc[0], "first": first[new],
+                         "next": after[new], "slope": slope[new], "sessions": sessions[new]})
+
+
+def walk_chunks(pieces: pd.DataFrame) -> pd.DataFrame:
+    """The true first start (``entry``) of a visitor's chunks after the first, and the sessions ``before`` them."""
+    entry = before = 0
+    rows = []
+    for chunk, piece in pieces.sort_values(["chunk", "first"]).groupby("chunk"):
+        at = piece.iloc[np.searchsorted(piece["first"].to_numpy(), entry, side="right") - 1]
+        entry, before = int(at["next"] + at["slope"] * (entry - at["first"])), before + int(at["sessions"])
+        rows.append((pieces["visitor_id"].iloc[0], chunk + 1, entry, before))
+    return pd.DataFrame(rows, columns=[*CHUNK, "entry", "before"])
+
+
+def label_groups(pdf: pd.DataFrame, names: list[str], span_us: int, max_hits: int) -> pd.DataFrame:
+    """The hits of all sessions that start in the chunks of ``pdf``, with their session's number and totals."""
+    head = _group_heads(pdf)
+    after = next_starts(pdf["_us"].to_numpy(), pdf["forced"].to_numpy(bool) | head, span_us, max_hits)
+    begins = np.flatnonzero(head)
+    own_ends = begins + np.add.reduceat(~pdf["lookahead"].to_numpy(bool), begins, dtype=np.int64)
+    following, starts, numbers = after.tolist(), [], []
+    for begin, end, entry, number in zip(begins.tolist(), own_ends.tolist(), pdf["entry"].to_numpy()[begins].tolist(),
+                                         pdf["before"].to_numpy()[begins].tolist()):
+        at = begin + entry
+        while at < end:
+            number += 1
+            starts.append(at)
+            numbers.append(number)
+            at = following[at]
+    starts = np.array(starts, np.int64)
+    hits = after[starts] - starts
+    place = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits)
+    out = pdf[names].take(np.repeat(starts, hits) + place)
+    ts = pdf["ts"].to_numpy()
+    totals = {"session_no": np.array(numbers, np.int64), "session_start": ts[starts],
+              "session_end": ts[after[starts] - 1], "session_hits": hits}
+    if "hit_type" in names:
+        views = np.append(0, np.cumsum(pdf["hit_type"].to_numpy() == "view"))
+        totals["session_views"] = views[after[starts]] - views[starts]
+    return out.assign(session_hit=place, **{name: np.repeat(values, hits) for name, values in totals.items()})
 
 
 def label_sessions(hits: DataFrame, *, idle_seconds: int = IDLE_SECONDS,
                    max_span_seconds: int = MAX_SPAN_SECONDS, max_hits: int = MAX_HITS,
                    chunk_size: int = CHUNK_SIZE,
                    bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Unique hits (one row per hit_id) with ``session_no`` from 1 per visitor.
+    """Unique hits (one row per hit_id) with their session.
 
-    ``hits`` needs visitor_id, ts and hit_id; other columns are carried.
+    ``hits`` needs visitor_id, ts and hit_id; other columns are carried. Added are ``session_no`` (from 1 per
+    visitor), ``session_hit`` (the hit's place in the session, from 0) and the session's totals: ``session_start``,
+    ``session_end``, ``session_hits`` and, where hits have a ``hit_type``, ``session_views``.
     """
     if chunk_size < max_hits:
         raise ValueError("chunk_size must be at least max_hits")
-    spark = hits.sparkSession
-    span_us = max_span_seconds * 1_000_000
-    carried = [c for c in hits.columns if c not in ("visitor_id",)]
-    indexed = index_hits(hits, idle_seconds, bucket_seconds)
-    indexed = (indexed.withColumn("chunk", F.floor(F.col("idx") / chunk_size).cast("bigint"))
-                      .withColumn("_last_chunk",
-                                  F.floor((F.col("_total") - 1) / chunk_size).cast("bigint")))
-    max_last = _max_last_chunk(hits, chunk_size)
-
-    own = indexed.select("visitor_id", "chunk", "idx", "_us", "forced", "_last_chunk",
-                         F.lit(False).alias("lookahead"), *carried)
-    frames = own
-    entries = None
-    if max_last > 0:
-        ahead = (indexed.filter((F.col("chunk") > 0) & (F.col("idx") % chunk_size < max_hits))
-                 .select("visitor_id", (F.col("chunk") - 1).alias("chunk"), "idx", "_us",
-                         "forced", "_last_chunk", F.lit(True).alias("lookahead"),
-                         *[F.lit(None).cast(hits.schema[c].dataType).alias(c) for c in carried]))
-        frames = own.unionByName(ahead)
-        table = _exit_table(frames, span_us, max_hits, chunk_size)
-        entries = _resolve_entries(table, max_last)
-        frames = frames.join(entries, ["visitor_id", "chunk"], "left")
-    if entries is None:
-        frames = frames.withColumn("_entry", F.lit(None).cast("bigint"))
-    frames = frames.withColumn("_entry", F.coalesce("_entry", F.col("chunk") * chunk_size))
-
-    out_fields = [hits.schema["visitor_id"]] + [hits.schema[c] for c in carried]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in out_fields]
-                       + ["chunk bigint", "is_start boolean", "session_no bigint"])
-    names = [f.name for f in out_fields]
-
-    def walk(batches):
-        carry = None
+    spark, span_us = hits.sparkSession, max_span_seconds * 1_000_000
+    path = f"{run_folder(spark, 'sessions')}/hits"
+    index_hits(hits, idle_seconds, bucket_seconds).write.parquet(path)
+    own = F.floor(F.col("idx") / chunk_size)
+    ahead = (own > 0) & (F.col("idx") % chunk_size < max_hits)
+    spread = (spark.read.parquet(path)
+              .withColumn("chunk", F.explode(F.when(ahead, F.array(own, own - 1)).otherwise(F.array(own))))
+              .withColumn("lookahead", F.col("chunk") < own))
+
+    long = spread.filter((F.col("_total") > chunk_size) & (F.col("chunk") < F.floor((F.col("_total") - 1) / chunk_size)))
+    entries = (long.select(*CHUNK, "idx", "_us", "forced", "lookahead").groupBy(*CHUNK)
+               .applyInPandas(lambda pdf: chunk_exits(pdf, span_us, max_hits), PIECES)
+               .groupBy("visitor_id").applyInPandas(
+                   walk_chunks, "visitor_id bigint, chunk bigint, entry bigint, before bigint"))
+    names = hits.columns
+    added = ["session_hit bigint", "session_no bigint", "session_start timestamp_ntz", "session_end timestamp_ntz",
+             "session_hits bigint"] + ["session_views bigint"] * ("hit_type" in names)
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in hits.schema.fields] + added)
+
+    def label(batches):
+        held = []  # batches of one visitor's chunk, joined only when the chunk is complete
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if len(pdf) == 0:
-                continue
-            v, c = pdf["visitor_id"].to_numpy(), pdf["chunk"].to_numpy()
-            change = np.flatnonzero((v[1:] != v[:-1]) | (c[1:] != c[:-1])) + 1
-            cut = int(change[-1]) if len(change) else 0
-            carry = pdf.iloc[cut:].reset_index(drop=True)
-            done = pdf.iloc[:cut].reset_index(drop=True)
-            if len(done):
-                yield _labelled(done, names, span_us, max_hits, chunk_size)
-        if carry is not None and len(carry):
-            yield _labelled(carry, names, span_us, max_hits, chunk_size)
-
-    cols = ["visitor_id", "chunk", "idx", "_us", "forced", "lookahead", "_entry", *carried]
-    ordered = (frames.select(*cols).repartition("visitor_id", "chunk")
-               .sortWithinPartitions("visitor_id", "chunk", "idx"))
-    labels = ordered.mapInPandas(walk, schema)
-    if max_last == 0:
-        return labels.drop("chunk", "is_start")
-    per_chunk = labels.groupBy("visitor_id", "chunk").agg(F.count_if("is_start").alias("_s"))
-    cw = Window.partitionBy("visitor_id").orderBy("chunk")
-    per_chunk = per_chunk.withColumn(
-        "_before", F.coalesce(F.sum("_s").over(cw.rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0))).drop("_s")
-    return (labels.join(per_chunk, ["visitor_id", "chunk"])
-            .withColumn("session_no", (F.col("session_no") + F.col("_before")).cast("bigint"))
-            .drop("chunk", "is_start", "_before"))
-
-
-def _labelled(pdf: pd.DataFrame, names: list[str], span_us: int, max_hits: int,
-              chunk_size: int) -> pd.DataFrame:
-    is_start, local_no = _walk_groups(pdf, span_us, max_hits, chunk_size)
-    keep = ~pdf["lookahead"].to_numpy(bool)
-    out = pdf.loc[keep, names + ["chunk"]].copy()
-    out["is_start"] = is_start[keep]
-    out["session_no"] = local_no[keep]
-    return out
-
-
-def _max_last_chunk(hits: DataFrame, chunk_size: int) -> int:
-    """The largest chunk index of any visitor (one partial aggregate, one value)."""
-    row = (hits.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("n"))
-           .agg(F.max("n").alias("m")).collect()[0])
-    return int(((row["m"] or 1) - 1) // chunk_size)
-
-
-def _exit_table(frames: DataFrame, span_us: int, max_hits: int, chunk_size: int) -> DataFrame:
-    """Entry -> exit positions for every chunk that is not its visitor's last."""
-    exit_schema = "visitor_id long, chunk long, entry long, exit long"
-
-    def exits(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("idx")
-        ts = pdf["_us"].to_numpy(np.int64)
-        nxt = _next_session_starts(ts, pdf["forced"].to_numpy(bool), span_us, max_hits)
-        n_own = int((~pdf["lookahead"].to_numpy(bool)).sum())
-        out = _exit_positions(nxt, n_own)
-        k = int(pdf["chunk"].iloc[0])
-        cand = np.arange(min(max_hits, n_own))
-        base = k * chunk_size
-        return pd.DataFrame({"visitor_id": pdf["visitor_id"].iloc[0], "chunk": k,
-                             "entry": base + cand, "exit": base + out[cand]})
-
-    multi = frames.filter(F.col("chunk") < F.col("_last_chunk")).select(
-        "visitor_id", "chunk", "idx", "_us", "forced", "lookahead")
-    return multi.groupBy("visitor_id", "chunk").applyInPandas(exits, exit_schema)
-
-
-def _resolve_entries(table: DataFrame, max_last: int) -> DataFrame:
-    """True entry position of every chunk, by pointer jumping from position 0.
-
-    ``table`` maps an entry position of chunk k to the entry position of chunk
-    k+1. Round r composes the map with itself (jumps of 2^r chunks) and
-    applies it to every chunk already resolved; lineage is cut every round.
-    """
-    jump = table.select("visitor_id", "entry", "exit")
-    known = (table.filter(F.col("chunk") == 0).select("visitor_id").distinct()
-             .select("visitor_id", F.lit(0).cast("bigint").alias("chunk"),
-                     F.lit(0).cast("bigint").alias("_entry")))
-    step = 1
-    while step <= max_last:
-        moved = (known.join(jump.withColumnRenamed("entry", "_entry"), ["visitor_id", "_entry"])
-                 .select("visitor_id", (F.col("chunk") + step).alias("chunk"),
-                         F.col("exit").alias("_entry")))
-        known = cut_lineage(known.unionByName(moved).dropDuplicates(["visitor_id", "chunk"]))
-        step *= 2
-        if step <= max_last:
-            a, b = jump.alias("a"), jump.alias("b")
-            jump = cut_lineage(
-                a.join(b, (F.col("a.visitor_id") == F.col("b.visitor_id"))
-                       & (F.col("a.exit") == F.col("b.entry")))
-                 .select(F.col("a.visitor_id").alias("visitor_id"),
-                         F.col("a.entry").alias("entry"), F.col("b.exit").alias("exit")))
-    return known
+            if held:
+                pdf = pd.concat([held[-1].tail(1), pdf], ignore_index=True)
+                held[-1] = held[-1].iloc[:-1]
+            last = int(np.flatnonzero(_group_heads(pdf))[-1]) if len(pdf) else 0
+            if last:
+                yield label_groups(pd.concat([*held, pdf.iloc[:last]], ignore_index=True), names, span_us, max_hits)
+                held = []
+            held.append(pdf.iloc[last:])
+        if held and sum(map(len, held)):
+            yield label_groups(pd.concat(held, ignore_index=True), names, span_us, max_hits)
+
+    columns = dict.fromkeys([*names, "chunk", "idx", "_us", "forced", "lookahead"])
+    return (spread.select(*columns).repartition(*CHUNK).join(entries, CHUNK, "left").fillna(0, ["entry", "before"])
+            .sortWithinPartitions(*CHUNK, "idx").mapInPandas(label, schema))
 
 
 def sessions(labeled: DataFrame) -> DataFrame:
     """One row per session: start, end, hits and views."""
-    return labeled.groupBy("visitor_id", "session_no").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("hits"), F.count_if(F.col("hit_type") == "view").alias("views"))
+    return labeled.filter("session_hit = 0").select(
+        "visitor_id", "session_no", "session_start", "session_end", F.col("session_hits").alias("hits"),
+        F.col("session_views").alias("views"))
+
+
+ship_with_tasks(__name__)

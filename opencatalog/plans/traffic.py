@@ -63,21 +63,18 @@ def sessionize_hits(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
 
 def page_metrics_from(labeled: DataFrame) -> DataFrame:
     """Monthly per-page usage from hits labelled with sessions."""
-    per_session = sess.sessions(labeled).select(
-        "visitor_id", "session_no", (F.col("views") == 1).alias("bounced"),
-        (F.unix_micros(F.col("session_end").cast("timestamp"))
-         - F.unix_micros(F.col("session_start").cast("timestamp"))).alias("_dur_us"))
-    views = labeled.filter(F.col("hit_type") == "view").select(
-        "visitor_id", "session_no", normalized_page(F.col("page_url")).alias("page"),
-        month_of().alias("month"))
-    by_session = (views.groupBy("month", "page", "visitor_id", "session_no")
-                  .agg(F.count(F.lit(1)).alias("_v"))
-                  .join(per_session, ["visitor_id", "session_no"]))
+    seconds = (F.unix_micros(F.col("session_end").cast("timestamp"))
+               - F.unix_micros(F.col("session_start").cast("timestamp"))) / F.lit(1e6)
+    by_session = (labeled.filter(F.col("hit_type") == "view")
+                  .groupBy(month_of().alias("month"), normalized_page(F.col("page_url")).alias("page"),
+                           "visitor_id", "session_no")
+                  .agg(F.count(F.lit(1)).alias("_v"), (F.max("session_views") == 1).alias("bounced"),
+                       F.max(seconds).alias("_seconds")))
     agg = by_session.groupBy("month", "page").agg(
         F.sum("_v").alias("views"), F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("visitor_id").alias("users"),
         F.count_if("bounced").alias("_bounced"),
-        F.avg(F.when(~F.col("bounced"), F.col("_dur_us") / F.lit(1e6))).alias(
+        F.avg(F.when(~F.col("bounced"), F.col("_seconds"))).alias(
             "avg_session_duration_sec"))
     return agg.select(
         "month", "page", "sessions", "users", "views",

@@ -153,3 +153,9 @@ def test_portal_usage_load_months(spark, small, tmp_path_factory):
     none = traffic.portal_usage_load(spark, small, last_end=dt.date(2024, 12, 31),
                                      history_dir=str(tmp_path_factory.mktemp("usage2")))
     assert none.count() == 0
+
+
+def test_reports_label_the_hits_once(spark, small, monkeypatch):
+    monkeypatch.setattr(sess, "CHUNK_SIZE", 5000)
+    plan = traffic.page_metrics(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInPandas ") == 1, plan
