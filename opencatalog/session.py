@@ -54,6 +54,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have the session delete a query's shuffle files when the query ends, not when Spark next collects garbage.
+
+    For jobs of many steps, each stored before the next one: their shuffles would otherwise pile up on the
+    executors' disks. A query that is run again works its shuffles out anew.
+    """
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it."""
     jvm = spark.sparkContext._jvm
