@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from opencatalog.llm.components import components
 from opencatalog.llm.words import chunks, mix, shingles, words
-from opencatalog.session import cut_lineage, ship_with_tasks
+from opencatalog.session import cut_lineage, free_shuffles, ship_with_tasks
 from opencatalog.tables import load
 
 PARTITIONS = 20
@@ -248,6 +248,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     that repeat a ``doc_id`` are one document to the links and return one row each;
     a NULL ``doc_id`` is linked with nothing and has a NULL ``component_id``.
     """
+    free_shuffles(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     profiles = cut_lineage(docs.mapInArrow(
         _profile, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, outline binary,"
