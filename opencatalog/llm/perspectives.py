@@ -29,7 +29,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     more than a bounded number of them. Turns follow ``turn``, then their text; a NULL turn comes first.
     A NULL speaker is called 'unknown', and a NULL text is an empty turn. Exactly repeated
     rows count once. A conversation of system turns alone, like an empty table, gives no rows.
-    Marks of the format inside a text are broken up, so nobody can speak for another.
+    Marks of the format inside a text are broken up, and names are percent-encoded, so nobody can speak for another.
     """
     turns = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit(NOBODY)).alias("speaker"),
@@ -45,7 +45,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     views = turns.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv")))
 
     own = F.col("speaker") == F.col("perspective")
-    name = F.regexp_replace("speaker", r"[\s<>|]+", "_")
+    name = F.url_encode("speaker")  # different speakers keep different names, whatever their characters
     head = F.when(own, "<|assistant|>\n").when(F.col("speaker") == SYSTEM, "<|system|>\n").otherwise(
         F.concat(F.lit("<|user name="), name, F.lit("|>\n")))
     views = views.withColumns({"own": own, "head": head, "said": F.concat("said", F.lit("<|end|>"))})

@@ -1,4 +1,4 @@
-"""Words, lines and shingles of whole text columns, hashed with array operations.
+"""Words, lines and shingles of whole text columns, hashed with array functions.
 
 A word is a run of bytes outside ``[\\x20\\x09-\\x0D]``. Texts are taken from
 Arrow batches a few at a time, so memory stays at a small multiple of

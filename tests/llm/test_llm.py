@@ -264,6 +264,15 @@ def test_perspectives_of_a_made_up_dialogue(spark):
     assert [ann["text"][a:b] for a, b in ann["learn"]] == ["Hi<|end|>"]
 
 
+def test_speakers_with_similar_names_stay_apart(spark):
+    # Made-up speakers whose names differ only in characters that the format can't hold.
+    names = ["a b", "a_b", "a|b", "a%7Cb", "é"]
+    turns = spark.createDataFrame([(1, i, n, "x") for i, n in enumerate(names)],
+                                  "conv_id int, turn int, role string, text string")
+    text = perspectives.rotate_perspectives(turns).filter("perspective = 'é'").first()["text"]
+    assert len(set(re.findall(r"<\|user name=([^|<> ]+)\|>", text))) == 4
+
+
 def test_long_dialogue_comes_in_parts(spark):
     turns = spark.range(150).selectExpr("1 AS conv_id", "id AS turn", "concat('p', id % 2) AS role", "'x' AS text")
     rows = perspectives.rotate_perspectives(turns, turns_per_part=64).collect()
