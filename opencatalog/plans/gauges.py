@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opencatalog.functions.dates import wall_clock
@@ -155,6 +155,42 @@ def daily_rainfall_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                   F.max(F.when(valid, F.col("rainfall"))).alias("max_mm")))
 
 
+EARTH_KM = 6371.0
+
+
+def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Great-circle distance on a sphere."""
+    half = [F.pow(F.sin(F.radians(x - y) / 2), F.lit(2)) for x, y in ((lat_a, lat_b), (lon_a, lon_b))]
+    return 2 * EARTH_KM * F.asin(F.sqrt(half[0] + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half[1]))
+
+
+def gauge_neighbour_check(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+    """Each gauge's monthly mean rainfall beside the median of its ``k`` nearest neighbours', to find faulty gauges.
+
+    Readings are reduced to one row per gauge and month before gauges are compared, so the pairs of a month
+    number only as many as the network has gauges, squared.
+    """
+    sites = load(spark, data_dir, "gauge_sites")
+    placed = sites.select("site_id", "latitude", "longitude").dropna()  # NaN counts as missing too
+    monthly = (latest_per_reading(load(spark, data_dir, "gauge_readings"), sites)
+               .filter((F.col("rainfall") >= 0) & ~F.isnan("rainfall"))
+               .groupBy("site_id", F.date_format("reading_ts", "yyyyMM").alias("month"))
+               .agg(F.count(F.lit(1)).alias("readings"), F.avg("rainfall").alias("mean_mm"))
+               .join(placed, "site_id"))
+    a, b = monthly.alias("a"), monthly.alias("b")
+    away = distance_km(*(F.col(c) for c in ("a.latitude", "a.longitude", "b.latitude", "b.longitude")))
+    order = Window.partitionBy("site_id", "month").orderBy("away", "other")
+    near = (a.join(b, "month").filter("a.site_id <> b.site_id")
+            .select("a.site_id", "month", F.col("b.site_id").alias("other"), F.col("b.mean_mm").alias("other_mm"),
+                    away.alias("away"))
+            .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k)
+            .groupBy("site_id", "month").agg(F.count(F.lit(1)).cast("int").alias("neighbours"),
+                                             F.median("other_mm").alias("neighbour_mm")))
+    return monthly.join(near, ["site_id", "month"], "left").select(
+        "site_id", "month", "readings", "mean_mm", F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
+        "neighbour_mm", (F.col("mean_mm") / F.nullif("neighbour_mm", F.lit(0.0))).alias("ratio"))
+
+
 def overlay(locations: DataFrame, statuses: DataFrame, on: str) -> DataFrame:
     """Inner join of statuses onto locations; status columns win name clashes."""
     shared = [c for c in locations.columns if c in statuses.columns and c != on]

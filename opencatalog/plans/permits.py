@@ -6,7 +6,7 @@ value as text; ``resources`` holds each resource's data dictionary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opencatalog.functions import dates, text
@@ -53,6 +53,32 @@ def conform_permits(spark: SparkSession, data_dir: str, resource: str = ACTIVE,
     return cf.conform(lines, attrs)
 
 
+def permit_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days active permits wait for issue and completion, by type and quarter of the end date.
+
+    Percentiles are exact: permits are counted per number of days, and those counts, few per group, are summed up.
+    """
+    def stage(name: str, start: str, end: str) -> Column:
+        return F.struct(F.lit(name).alias("stage"), F.col(start).alias("start"), F.col(end).alias("end"))
+
+    waits = (conform_permits(spark, data_dir).distinct()
+             .select(F.col("PERMIT_TYPE").alias("permit_type"), F.inline(F.array(
+                 stage("issue", "APPLICATION_DATE", "ISSUED_DATE"), stage("completion", "ISSUED_DATE", "COMPLETED_DATE"))))
+             .filter(F.col("end") >= F.col("start"))
+             .withColumn("quarter", F.concat_ws("-", F.year("end"), F.quarter("end"))))
+    group = ["stage", "permit_type", "quarter"]
+    counts = waits.groupBy(*group, F.datediff("end", "start").alias("days")).agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*group).orderBy("days"))
+    whole = F.sum("n").over(Window.partitionBy(*group))
+
+    def percentile(p: int) -> Column:
+        return F.min(F.when(100 * F.col("upto") >= p * F.col("whole"), F.col("days")))
+
+    return counts.withColumns({"upto": upto, "whole": whole}).groupBy(*group).agg(
+        F.sum("n").alias("permits"), percentile(50).alias("median_days"), percentile(90).alias("p90_days"),
+        F.max("days").alias("max_days"))
+
+
 def quarantine_permits(spark: SparkSession, data_dir: str, resource: str = ACTIVE,
                        extract_date: str | None = None, *,
                        table_dir: str | None = None) -> DataFrame:

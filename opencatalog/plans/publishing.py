@@ -181,20 +181,13 @@ def clear_table(spark: SparkSession, data_dir: str, *, resource: str = ACTIVE,
                 keep_schema: bool = True, root: str | None = None) -> DataFrame:
     """Empty a published permit table keeping its schema, or drop it.
 
-    The table is first published from the resource's latest extract when it
-    does not exist yet. The returned frame is the emptied table; after a drop
-    it is an empty frame with the table's former schema.
+    A table that was never published is created empty. The returned frame is the emptied table; after a drop
+    it is an empty frame with the schema of the resource's extracts.
     """
     lines, rid, attrs = extract_of(spark, data_dir, resource)
-    root = root or run_folder(spark, "permits")
-    table = f"{root}/tables/{rid}"
-    typed = cf.conform(lines, attrs)
-    if not pub.exists(spark, table):
-        pub.replace(spark, table, typed)
+    table, typed = f"{root or run_folder(spark, 'permits')}/tables/{rid}", cf.conform(lines, attrs)
     pub.clear(spark, table, keep_schema=keep_schema, schema_of=typed)
-    if keep_schema:
-        return pub.read(spark, table)
-    return typed.limit(0)
+    return pub.read(spark, table) if keep_schema else typed.limit(0)
 
 
 def export_formats(spark: SparkSession, data_dir: str, *, export_dir: str | None = None) -> DataFrame:

@@ -55,6 +55,28 @@ def dataset_usage_report(spark: SparkSession, data_dir: str, *, start: dt.dateti
                     F.greatest("hit_day", "call_day").alias("last_used")))
 
 
+def dead_links(spark: SparkSession, data_dir: str, *, start: dt.datetime = dt.datetime(2024, 1, 1),
+               end: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Dataset pages and files that were asked for in a period though they are gone, and who links to them.
+
+    A page is live while a published package has its name, a file while an active resource has its id.
+    """
+    hits = unique_hits(load(spark, data_dir, "web_hits").filter(
+        F.col("hit_type").isin("view", "download") & (F.col("ts") >= wall_clock(start))
+        & (F.col("ts") < wall_clock(end))), ["visitor_id", "ts", "hit_type", "page_url", "link_url", "referrer"])
+    page, site = normalized_page(F.col("page_url")), f"{PORTAL}/dataset/"
+    target = (F.when((F.col("hit_type") == "view") & page.startswith(site),
+                     F.split_part(F.substr(page, F.lit(len(site) + 1)), F.lit("/"), F.lit(1)))
+              .when((F.col("hit_type") == "download") & F.col("link_url").startswith(f"{DOWNLOAD_HOST}/"),
+                    F.split_part("link_url", F.lit("/"), F.lit(5))))
+    asked = hits.withColumns({"kind": F.when(F.col("hit_type") == "view", "page").otherwise("file"), "target": target})
+    live = published(load(spark, data_dir, "packages")).select(F.lit("page").alias("kind"), F.col("name").alias("target")) \
+        .unionAll(load(spark, data_dir, "resources").filter("state = 'active'").select(F.lit("file"), "resource_id"))
+    return (asked.filter("target <> ''").join(live, ["kind", "target"], "left_anti").groupBy("kind", "target")
+            .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("visitor_id").alias("visitors"),
+                 F.max("ts").alias("last_hit"), F.array_sort(F.collect_set("referrer")).alias("referrers")))
+
+
 def related_datasets(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """The ``k`` datasets most often viewed in the same session as each dataset.
 
