@@ -280,15 +280,3 @@ def diff_tables(old: DataFrame, new: DataFrame) -> dict:
     added = new.exceptAll(old).count()
     return {"changed": bool(removed or added), "reason": "rows" if removed or added else None,
             "added": added, "removed": removed}
-
-
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Write ``df`` as Parquet and return the number of rows written.
-
-    The count is observed on the write itself (one pass), not recomputed.
-    """
-    from pyspark.sql import Observation
-
-    obs = Observation("rows_written")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode).parquet(path)
-    return int(obs.get["n"])

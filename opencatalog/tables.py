@@ -11,16 +11,3 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     configure(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-class Tables:
-    """Lazy accessor: ``Tables(spark, d).packages`` reads packages.parquet."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return load(self.spark, self.data_dir, name)

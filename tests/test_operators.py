@@ -1,10 +1,10 @@
-"""Small operators: text composition, geo column dropping, table diffs, counted writes."""
+"""Small operators: text composition, geo column dropping, table diffs."""
 
 from pyspark.sql import functions as F
 
 from opencatalog.functions.text import address, repair_text, slug
 from opencatalog.operators.conform import drop_geo_columns
-from opencatalog.operators.publish import diff_tables, write_counted
+from opencatalog.operators.publish import diff_tables
 
 
 def test_address_and_slug(spark):
@@ -36,9 +36,3 @@ def test_diff_tables(spark):
     assert d["changed"] and d["added"] == 1 and d["removed"] == 1
     assert diff_tables(a, a.limit(1))["reason"] == "row_count"
     assert diff_tables(a, a.toDF("k", "w"))["reason"] == "columns"
-
-
-def test_write_counted(spark, tmp_path):
-    df = spark.range(123).withColumn("x", F.col("id") * 2)
-    assert write_counted(df, str(tmp_path / "t")) == 123
-    assert spark.read.parquet(str(tmp_path / "t")).count() == 123
