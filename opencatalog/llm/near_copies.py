@@ -17,7 +17,9 @@ several times with other hashes until they have as many.
 
 Equal sets are joined by their hash first, and only one of each takes part. The others
 are grouped around central sets, which joins most copies at little cost. Then all pairs that
-share a signature and aren't in one group yet are compared.
+share a signature and aren't in one group yet are compared. A signature that many sets have mostly comes
+from a passage that they quote. Comparing all of them would take a number of pairs that grows with its square,
+so they must share one of their rarest shingles as well, which similar sets always do.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ PARTITIONS = 20
 BINS = 128
 FEW_BINS = 32
 CELL_ROWS = 1000
+POPULAR = 16
+SLOTS = 1 << 18
 BANDS = np.unique(np.ceil((4 / 3) ** np.arange(0, 100)).astype(np.int64))
 
 
@@ -143,11 +147,10 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                                "elements", _similar))
 
 
-def shared_buckets(distinct_sets: DataFrame) -> DataFrame:
-    """Rows (signature, doc_id, size) of the signatures that several sets have."""
-    return cut_lineage(
-        distinct_sets.select("doc_id", F.explode("signatures").alias("signature"))
-        .withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("signature"))).filter("size > 1"))
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """The rows whose ``signature`` several sets have, with the number of those sets as ``size``."""
+    return cut_lineage(signed.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("signature")))
+                       .filter("size > 1"))
 
 
 def central_pairs(shared: DataFrame) -> DataFrame:
@@ -164,12 +167,62 @@ def central_pairs(shared: DataFrame) -> DataFrame:
             .groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")))
 
 
-def close_pairs(key: np.ndarray, group: np.ndarray, size: np.ndarray, outline: np.ndarray,
+def rarest(elements: np.ndarray, popularity: np.ndarray) -> np.ndarray:
+    """So many of the set's rarest shingles that each similar set has one of them among its own rarest.
+
+    A similar set shares at least three quarters of the elements, so it can't miss more than a quarter.
+    Any order that is the same for all sets will do; the one by popularity leaves quoted passages to the end.
+    """
+    order = np.lexsort((elements, popularity[elements % np.uint64(SLOTS)]))
+    return elements[order[:len(elements) - -(-3 * len(elements) // 4) + 1]]
+
+
+def without_popular(shared: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``shared`` with the sets of popular signatures under their rarest shingles instead.
+
+    ``place`` tells how many rarer shingles the set has, 0 for the signatures that stay. How popular a
+    shingle is is counted in a fixed number of slots, over the sets concerned.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for one in batch.column("elements"):
+                np.add.at(total, np.frombuffer(one.as_buffer(), np.uint64) % np.uint64(SLOTS), 1)
+        slot = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [rarest(np.frombuffer(one.as_buffer(), np.uint64), popularity.value).view(np.int64)
+                     for one in batch.column("elements")]
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.ListArray.from_arrays(
+                        np.cumsum([0, *map(len, found)]).astype(np.int32), np.concatenate(found))],
+                    ["doc_id", "signatures"])
+
+    named = shared.filter(F.col("size") > POPULAR).join(
+        groups.select(F.col("b").alias("doc_id"), F.col("a").alias("group")), "doc_id", "left")
+    group = F.coalesce("group", "doc_id")
+    apart = named.groupBy("signature").agg(F.min(group).alias("low"), F.max(group).alias("high")).filter("low < high")
+    concerned = cut_lineage(sets.select("doc_id", "elements").join(
+        named.join(apart, "signature", "left_semi").select("doc_id").distinct(), "doc_id", "left_semi"))
+    counted = concerned.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+    popularity = shared.sparkSession.sparkContext.broadcast(counts)
+    return shared.filter(F.col("size") <= POPULAR).withColumn("place", F.lit(0)).unionByName(
+        shared_buckets(concerned.mapInArrow(keys, "doc_id bigint, signatures array<bigint>")
+                       .select("doc_id", F.posexplode("signatures").alias("place", "signature"))))
+
+
+def close_pairs(key: np.ndarray, group: np.ndarray, size: np.ndarray, left: np.ndarray, outline: np.ndarray,
                 closest: bool) -> tuple[np.ndarray, np.ndarray]:
     """Places of the rows with equal ``key``, but not ``group``, whose sets may be similar.
 
-    Rows come sorted by ``key``. Dropped are pairs whose sizes rule out 0.75, and those whose
-    outlines agree on under a quarter of their bins, six standard errors below it; with few bins in
+    Rows come sorted by ``key``. Similar sets share three sevenths of their sizes' sum, and what they share
+    comes no earlier than the key, from which on a set has ``left`` elements: pairs with fewer are dropped. So are
+    those whose outlines agree on under a quarter of their bins, six standard errors below it; with few bins in
     use the outline says too little. With ``closest`` each row has only its best partner after it.
     """
     first, step, found = np.arange(len(key)), 0, []
@@ -179,8 +232,7 @@ def close_pairs(key: np.ndarray, group: np.ndarray, size: np.ndarray, outline: n
         first = first[first + step < len(key)]
         first = first[key[first] == key[first + step]]
         a, b = first, first + step
-        maybe = ((group[a] != group[b])
-                 & (4 * np.minimum(size[a], size[b]) >= 3 * np.maximum(size[a], size[b])))
+        maybe = (group[a] != group[b]) & (7 * np.minimum(left[a], left[b]) >= 3 * (size[a] + size[b]))
         a, b = a[maybe], b[maybe]
         x, y = outline[a], outline[b]
         agree, used = ((x == y) & (x > 0)).sum(1), ((x > 0) | (y > 0)).sum(1)
@@ -205,14 +257,14 @@ def pairs_apart(shared: DataFrame, sets: DataFrame, groups: DataFrame, closest:
     returned, which join most groups without listing every pair between them.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(key, doc, group, size, outline):
-            a, b = close_pairs(key, group, size, outline, closest)
+        def pairs(key, doc, group, size, left, outline):
+            a, b = close_pairs(key, group, size, left, outline, closest)
             return pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[a], doc[b])),
                                                pa.array(np.maximum(doc[a], doc[b]))], ["a", "b"])
 
         rows = None
         for batch in filter(len, batches):
-            new = [batch.column(c).to_numpy() for c in ("key", "doc_id", "group", "n_shingles")]
+            new = [batch.column(c).to_numpy() for c in ("key", "doc_id", "group", "n_shingles", "left")]
             new.append(np.frombuffer(b"".join(batch.column("outline").to_pylist()), np.uint8)
                        .reshape(-1, FEW_BINS))
             rows = [np.concatenate(x) for x in zip(rows, new)] if rows else new
@@ -225,15 +277,17 @@ def pairs_apart(shared: DataFrame, sets: DataFrame, groups: DataFrame, closest:
     named = sets.join(groups.select(F.col("b").alias("doc_id"), F.col("a").alias("group")), "doc_id", "left") \
         .select("doc_id", "n_shingles", "outline", F.coalesce("group", "doc_id").alias("group"))
     bucket = Window.partitionBy("signature")
-    apart = (shared.join(named, "doc_id")
-             .withColumns({"low": F.min("group").over(bucket), "high": F.max("group").over(bucket)})
-             .filter("low < high"))
+    # the smaller set of a similar pair has at least six sevenths of its elements left
+    apart = (shared.join(named, "doc_id").withColumn("left", F.col("n_shingles") - F.col("place"))
+             .withColumns({"low": F.min("group").over(bucket), "high": F.max("group").over(bucket),
+                           "most": F.max(F.expr("7 * left - 6 * n_shingles")).over(bucket)})
+             .filter("low < high AND most >= 0"))
     parts = F.greatest(F.lit(2), F.ceil(F.col("size") * 2 / CELL_ROWS)).cast("int")
     return (apart.withColumn("parts", parts)
             .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).filter("part <> other")
             .select(F.xxhash64("signature", F.least("part", "other"), F.greatest("part", "other")).alias("key"),
-                    "doc_id", "group", "n_shingles", "outline")
+                    "doc_id", "group", "n_shingles", "left", "outline")
             .repartition("key").sortWithinPartitions("key")
             .mapInArrow(compare, "a bigint, b bigint").distinct())
 
@@ -258,10 +312,11 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     copies = cut_lineage(known.groupBy(*key).agg(F.min("doc_id").alias("stands_for")))
     one_each = known.join(copies.select(F.col("stands_for").alias("doc_id"), *key)
                           .hint("shuffle_hash"), ["doc_id", *key], "left_semi")
-    shared = shared_buckets(one_each)
+    shared = shared_buckets(one_each.select("doc_id", F.explode("signatures").alias("signature")))
     sets = cut_lineage(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
         _sets, "doc_id bigint, sketch binary, elements binary"))
     groups = components(verify(central_pairs(shared), sets))
+    shared = without_popular(shared, sets, groups)
     for closest in (True, False):
         groups = components(groups.unionByName(
             verify(pairs_apart(shared, one_each, groups, closest), sets)))

@@ -134,10 +134,33 @@ def test_large_buckets_are_compared_in_full(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "CELL_ROWS", 6)
     sets = spark.range(40).selectExpr("id AS doc_id", "100L AS n_shingles", "unhex(repeat('07', 32)) AS outline")
     none = spark.createDataFrame([], "a bigint, b bigint")
-    shared = sets.selectExpr("5L AS signature", "doc_id", "40L AS size")
+    shared = sets.selectExpr("5L AS signature", "doc_id", "40L AS size", "0 AS place")
     assert near_copies.pairs_apart(shared, sets, none, False).count() == 40 * 39 // 2
 
 
+def test_texts_that_quote_one_passage(spark, monkeypatch):
+    # all texts share one signature, so only their rarest shingles tell them apart
+    monkeypatch.setattr(near_copies, "signatures", lambda elements: elements[:1] * 0)
+    # Made-up texts: a passage of 60 words with 4 to 40 words of their own, and some copies with a few words cut off.
+    draw, texts = random.Random(8), {}
+    for i in range(90):
+        own = [f"own{i}x{k}" for k in range(draw.randrange(4, 41))]
+        texts[i] = own + [f"w{k}" for k in range(60)]
+        if i % 9 == 0:
+            texts[100 + i] = texts[i][draw.randrange(1, 12):]
+    sets = {i: {tuple(t[k:k + 5]) for k in range(len(t) - 4)} for i, t in texts.items()}
+    links = [(a, b) for a in sets for b in sets
+             if a < b and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    group = {i: i for i in sets}
+    for a, b in links:
+        one, two = sorted((group[a], group[b]))
+        group = {k: one if v == two else v for k, v in group.items()}
+    assert 20 < len(set(group.values())) < 90
+    found = near_copies.group_near_copies(spark.createDataFrame(
+        [(i, " ".join(t)) for i, t in texts.items()], "doc_id bigint, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == group
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 50)]
     found = {r["b"]: r["a"] for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
