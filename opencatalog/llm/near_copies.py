@@ -177,7 +177,7 @@ def rarest(elements: np.ndarray, popularity: np.ndarray) -> np.ndarray:
     return elements[order[:len(elements) - -(-3 * len(elements) // 4) + 1]]
 
 
-def without_popular(shared: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+def without_popular(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """``shared`` with the sets of popular signatures under their rarest shingles instead.
 
     ``place`` tells how many rarer shingles the set has, 0 for the signatures that stay. How popular a
@@ -201,12 +201,8 @@ def without_popular(shared: DataFrame, sets: DataFrame, groups: DataFrame) -> Da
                         np.cumsum([0, *map(len, found)]).astype(np.int32), np.concatenate(found))],
                     ["doc_id", "signatures"])
 
-    named = shared.filter(F.col("size") > POPULAR).join(
-        groups.select(F.col("b").alias("doc_id"), F.col("a").alias("group")), "doc_id", "left")
-    group = F.coalesce("group", "doc_id")
-    apart = named.groupBy("signature").agg(F.min(group).alias("low"), F.max(group).alias("high")).filter("low < high")
     concerned = cut_lineage(sets.select("doc_id", "elements").join(
-        named.join(apart, "signature", "left_semi").select("doc_id").distinct(), "doc_id", "left_semi"))
+        shared.filter(F.col("size") > POPULAR).select("doc_id").distinct(), "doc_id", "left_semi"))
     counted = concerned.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SLOTS, np.int64)
     counts[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
@@ -316,7 +312,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     sets = cut_lineage(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
         _sets, "doc_id bigint, sketch binary, elements binary"))
     groups = components(verify(central_pairs(shared), sets))
-    shared = without_popular(shared, sets, groups)
+    shared = without_popular(shared, sets)
     for closest in (True, False):
         groups = components(groups.unionByName(
             verify(pairs_apart(shared, one_each, groups, closest), sets)))
