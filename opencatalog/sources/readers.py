@@ -12,7 +12,6 @@ import io
 import json
 import re
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +41,10 @@ def read_custom(spark: SparkSession, name: str, path: str, columns: list[str]) -
         *[F.try_element_at("record", F.lit(c)).alias(c) for c in columns])
 
 
-def open_file(path: str) -> io.BufferedIOBase:
-    """A file of any file system that Arrow knows, opened in a task."""
-    store, place = fs.FileSystem.from_uri(re.sub("^file:/+", "/", unquote(path)))
-    return store.open_input_stream(place)
+def open_file(path: str, seek: bool = False) -> io.BufferedIOBase:
+    """A file of any file system that Arrow knows, opened in a task; with ``seek`` not just to be read from its start."""
+    store, place = fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+    return store.open_input_file(place) if seek else store.open_input_stream(place)
 
 
 def text_records(path: str) -> Iterator[dict]:

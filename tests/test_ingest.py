@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import zipfile
 
 import pytest
 
 from opencatalog.sources import readers
+from opencatalog.sources.binary import read_workbooks
 from opencatalog.sources.dated import read_dated_files
 from opencatalog.sources.ingest import choose_reader, ingest, ingest_all
 
@@ -67,6 +69,24 @@ def test_one_failing_source_leaves_the_others(spark, tmp_path):
         assert words in found[spec]["error"] and found[spec]["record"] is None
 
 
+def test_a_workbook_is_opened_by_the_task_that_reads_it(spark, tmp_path):
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    kind = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    rows = "".join(f'<row r="{i}"><c r="B{i}"><v>{i}</v></c><c r="AA{i}" t="s"><v>{i % 2}</v></c></row>' for i in range(2, 2502))
+    with zipfile.ZipFile(tmp_path / "a%20b c.xlsx", "w") as book:
+        book.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{kind}"><sheets><sheet name="S" r:id="r1"/></sheets></workbook>')
+        book.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                      '<Relationship Id="r1" Target="worksheets/s.xml"/></Relationships>')
+        book.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}"><si><t> even</t></si><si><r><t>o</t></r><r><t>dd</t></r></si>'
+                      "<si><t>num</t></si><si><t>word</t></si></sst>")
+        book.writestr("xl/worksheets/s.xml", f'<worksheet xmlns="{main}"><sheetData><row r="1"><c r="B1" t="s"><v>2</v></c>'
+                      f'<c r="AA1" t="s"><v>3</v></c></row>{rows}</sheetData></worksheet>')
+    found = read_workbooks(spark, str(tmp_path), ["word", "num", "none"], sheet="S")
+    assert "content" not in found._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+    assert sorted(map(tuple, found.collect())) == sorted(
+        ("a%20b c.xlsx", "odd" if i % 2 else "even", str(i), None) for i in range(2, 2502))
+
+
 def jobs_run(spark, group: str, work) -> int:
     spark.sparkContext.setJobGroup(group, group)
     work()
