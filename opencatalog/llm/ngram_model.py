@@ -1,228 +1,347 @@
-"""Scoring texts with an n-gram language model kept as a compact trie.
-
-The corpus is counted with Spark, every training text in full. Each level of the trie is one
-increasing sequence in Elias-Fano form: a node's number is its parent's number times
-the vocabulary size plus its last word. The children of a context are so the stretch that begins at
-its own multiple, which serves as the pointer to them, and a word is found by a successor search
-relative to the context. Beside it lie the smoothed log probabilities in 16 bits.
-
-Every executor maps the whole trie, so its size must have a bound: a word or n-gram is in it if it
-makes up at least one in ``MOST_NODES`` of the training tokens, of which there can be no more
-than that. The counts of all other words stay in a table and are joined to the texts that use them,
-so every word has its exact count. The weight of the n-grams left out goes to shorter ones.
+"""Scoring texts with an n-gram language model kept as compact tries.
+
+Every run of one to three words of the training texts is in the model, with its exact count. A run
+belongs to its context, the words before its last one, and each range of the contexts' hashes has a trie
+of its own, so a trie has a bounded size while their number grows with the corpus. In a trie, a
+run's number is its context's number times the vocabulary size plus its last word, and these numbers are one increasing
+sequence in Elias-Fano form. Tries are files, which tasks map into memory.
+
+Texts are scored in blocks. Each block asks the tries for the counts of its distinct runs, a question for each
+range, and works out the probabilities from the answers. Neither frequent words nor copies of a text
+gather in one task: a block asks for each of its runs once.
 """
 
 from __future__ import annotations
 
 import json
+import re
+import shutil
+import tempfile
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opencatalog.llm.elias_fano import EliasFano
 from opencatalog.llm.language import is_held_out
-from opencatalog.llm.words import chunks, words
-from opencatalog.session import cut_lineage, run_folder, ship_with_tasks
+from opencatalog.llm.words import STEP, chunks, mix, words
+from opencatalog.session import cut_lineage, free_shuffles, run_folder, ship_with_tasks
 from opencatalog.tables import load
 
 ORDER = 3
-MOST_NODES = 1 << 22
+MOST_NODES = 1 << 21
+BLOCK_TOKENS = 1 << 20
 DISCOUNT = 0.75
 ADDED = 0.1
 END = np.uint64(1)
-CODES_PER_UNIT = 3000  # steps of one unit of log10; 65,535 codes reach down to -21.8
+RUNS = ["contexts", "sizes", "words", "last", "n"]
+
+
+class Model(NamedTuple):
+    tries: dict[int, str]  # the file of each range that has runs
+    ranges: int
+    n_tokens: int
+    n_kinds: int
+
+
+# ---------------------------------------------------------------- arrays in rows and files
+
+def pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, all first bytes of its numbers before all second ones."""
+    data = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
 
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
-def quantise(log_p: np.ndarray) -> np.ndarray:
-    return np.minimum(np.rint(-log_p * CODES_PER_UNIT), 65_535).astype(np.uint16)
 
+def heads(values: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal values begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
 
-def find_each(level: EliasFano, values: np.ndarray) -> np.ndarray:
-    """Index of every value or -1, with one search for each distinct value."""
-    coded = pa.array(values).dictionary_encode()
-    return level.find(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+
+def short(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
+    """Counts in a byte each, and the few that don't fit beside them."""
+    large = np.flatnonzero(values >= 255)
+    return {name: np.minimum(values, 255).astype(np.uint8), f"{name}_at": large, f"{name}_large": values[large]}
 
 
 class Trie:
-    """Levels of the model; level 0 holds the words by hash, level k the runs of k + 1 words."""
+    """The runs of one range of contexts, their counts, and the total and number of the runs of each context."""
+
+    def __init__(self, levels: list[EliasFano], arrays: dict[str, np.ndarray], first: int, top: int):
+        self.levels, self.arrays, self.first, self.top = levels, arrays, first, top
 
-    def __init__(self, levels: list[EliasFano], arrays: dict[str, np.ndarray], n_words: int):
-        self.levels, self.arrays, self.n_words = levels, arrays, n_words
+    @classmethod
+    def build(cls, contexts: np.ndarray, sizes: np.ndarray, vocabulary: np.ndarray, last: np.ndarray,
+              n: np.ndarray) -> Trie:
+        first, parent = int(contexts[0]), np.repeat(np.arange(len(contexts)), sizes)
+        top = int(contexts[-1]) - first + 1
+        levels = [EliasFano.build(contexts - contexts[0], top), EliasFano.build(vocabulary, 1 << 64),
+                  EliasFano.build(parent * len(vocabulary) + last, len(contexts) * len(vocabulary))]
+        total = np.add.reduceat(n, np.cumsum(sizes) - sizes)
+        return cls(levels, short(n, "n") | short(total, "total") | short(sizes, "sizes"), first, top)
+
+    def save(self, path: str) -> None:
+        parts, about, at = dict(self.arrays), [], 0
+        for k, level in enumerate(self.levels):
+            parts |= {f"low{k}": level.low, f"high{k}": level.high, f"zeros{k}": level.zeros}
+        for name, array in parts.items():
+            about.append((name, array.dtype.str, at, len(array)))
+            at += -(-array.nbytes // 8) * 8
+        head = json.dumps({"arrays": about, "first": self.first, "top": self.top,
+                           "levels": [(x.n, x.width) for x in self.levels]}).encode()
+        store, place = fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+        store.create_dir(place.rpartition("/")[0])
+        with store.open_output_stream(place) as out:
+            out.write(len(head).to_bytes(8, "little") + head + bytes(-len(head) % 8))
+            for array in parts.values():
+                out.write(array.tobytes() + bytes(-array.nbytes % 8))
 
     @classmethod
-    def open(cls, name: str) -> Trie:
-        """Map the file that ``publish`` handed to this executor."""
-        data = np.memmap(SparkFiles.get(name), np.uint8, "r")
+    def open(cls, path: str) -> Trie:
+        """Map the file, or a passing copy of one that isn't on a local disk."""
+        store, place = fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+        if isinstance(store, fs.LocalFileSystem):
+            data = np.memmap(place, np.uint8, "r")
+        else:
+            with tempfile.TemporaryFile() as copy, store.open_input_stream(place) as source:
+                shutil.copyfileobj(source, copy)
+                copy.flush()
+                data = np.memmap(copy, np.uint8, "r")
         size = int(data[:8].view(np.uint64)[0])
         head, start = json.loads(data[8:8 + size].tobytes()), 8 + -(-size // 8) * 8
         parts = {n: np.frombuffer(data, np.dtype(kind), length, start + at)
                  for n, kind, at, length in head["arrays"]}
         levels = [EliasFano(parts[f"low{k}"], parts[f"high{k}"], parts[f"zeros{k}"], n, width)
                   for k, (n, width) in enumerate(head["levels"])]
-        return cls(levels, parts, head["n_words"])
-
-    def nodes(self, hashes: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
-        """For each token the number of the run of 1, 2, ... words that ends there, or -1.
-
-        ``place`` is the token's place in its text; no run reaches into another text.
-        """
-        out = [find_each(self.levels[0], hashes)]
-        for k, level in enumerate(self.levels[1:], 1):
-            context = np.append(-1, out[k - 1][:-1])
-            maybe = np.flatnonzero((context >= 0) & (out[k - 1] >= 0) & (place >= k))
-            keys = context[maybe] * self.n_words + out[0][maybe]
-            node = np.full(len(hashes), -1)
-            node[maybe] = find_each(level, keys)
-            out.append(node)
-        return out
-
-
-def publish(trie: Trie, spark: SparkSession) -> str:
-    """Write the trie's arrays to one file in the shared folder and hand it to every executor."""
-    parts, about, at = dict(trie.arrays), [], 0
-    for k, level in enumerate(trie.levels):
-        parts |= {f"low{k}": level.low, f"high{k}": level.high, f"zeros{k}": level.zeros}
-    for name, array in parts.items():
-        about.append((name, array.dtype.str, at, len(array)))
-        at += -(-array.nbytes // 8) * 8
-    head = json.dumps({"arrays": about, "n_words": trie.n_words,
-                       "levels": [(x.n, x.width) for x in trie.levels]}).encode()
-    body = b"".join(a.tobytes() + bytes(-a.nbytes % 8) for a in parts.values())
-    name = f"ngrams-{uuid.uuid4().hex}"
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{run_folder(spark, 'ngram_model')}/{name}")
-    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
-    out.write(bytearray(len(head).to_bytes(8, "little") + head + bytes(-len(head) % 8) + body))
-    out.close()
-    spark.sparkContext.addFile(path.toString())
-    return name
-
-
-def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words of each text and its end, their places in the text, and the bounds."""
+        return cls(levels, parts, head["first"], head["top"])
+
+    def counts(self, name: str, index: np.ndarray) -> np.ndarray:
+        """The counts called ``name`` at each index, 0 at -1."""
+        found = np.where(index >= 0, self.arrays[name][index], 0).astype(np.int64)
+        large = np.flatnonzero(found == 255)
+        found[large] = self.arrays[f"{name}_large"][np.searchsorted(self.arrays[f"{name}_at"], index[large])]
+        return found
+
+    def look_up(self, contexts: np.ndarray, sizes: np.ndarray, vocabulary: np.ndarray,
+                last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count of each run, and the total and number of the runs that each context has in the model."""
+        place = contexts - np.uint64(self.first)  # wraps around for those below the first
+        inside = np.flatnonzero(place <= np.uint64(self.top - 1))
+        context = np.full(len(contexts), -1)
+        context[inside] = self.levels[0].find(place[inside])
+        parent, word = np.repeat(context, sizes), self.levels[1].find(vocabulary)[last]
+        maybe = np.flatnonzero((parent >= 0) & (word >= 0))
+        node = np.full(len(last), -1)
+        node[maybe] = self.levels[2].find(parent[maybe] * self.levels[1].n + word[maybe])
+        return self.counts("n", node), self.counts("total", context), self.counts("sizes", context)
+
+
+# ---------------------------------------------------------------- texts to runs
+
+def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of each text and its end, and the number of them in each text."""
     hashes, ends = words(data, bounds, fold_case=True)
-    hashes = np.insert(hashes, ends[1:], END)
-    ends = ends + np.arange(len(ends))
-    return hashes, np.arange(len(hashes)) - np.repeat(ends[:-1], np.diff(ends)), ends
+    return np.insert(hashes, ends[1:], END), np.diff(ends) + 1
+
+
+def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of whole texts: first row, sorted distinct hashes, the number of each token among them, tokens per text."""
+    row, parts = 0, []
+    for start, data, bounds in chunks(texts):
+        parts.append(tokens(data, bounds))
+        end = start + len(bounds) - 1
+        if end == len(texts) or sum(len(hashes) for hashes, _ in parts) >= BLOCK_TOKENS:
+            hashes, sizes = (np.concatenate(x) for x in zip(*parts))
+            yield row, *np.unique(hashes, return_inverse=True), sizes
+            row, parts = end, []
+
+
+def places(sizes: np.ndarray) -> np.ndarray:
+    """The place of each token in its text."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _count(docs: DataFrame, model: str | None, order: int) -> DataFrame:
-    """How often each word, or each run of ``order`` words whose shorter runs are all in the model, occurs."""
+def runs(vocabulary: np.ndarray, numbers: np.ndarray,
+         place: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct runs of a block in the order of their contexts' hashes.
+
+    Gives the context and the last word's number of each run, and for each length the run that ends at each
+    token. No run reaches into another text. The context of a single word is a hash of itself.
+    """
+    hashes, node, n = vocabulary, numbers, len(vocabulary)
+    contexts, last, ending = [mix(vocabulary)], [np.arange(n)], [numbers]
+    for k in range(1, ORDER):
+        here = np.flatnonzero(place >= k)
+        keys, at = np.unique(node[here - 1] * n + numbers[here], return_inverse=True)
+        parent, word = np.divmod(keys, n)
+        node = np.zeros(len(numbers), np.int64)
+        node[here] = at
+        ending.append(node + sum(map(len, last)))
+        contexts.append(hashes[parent])
+        last.append(word)
+        hashes = mix(hashes[parent] * STEP + vocabulary[word])
+    contexts = np.concatenate(contexts)
+    order = np.argsort(contexts, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return contexts[order], np.concatenate(last)[order], [rank[x] for x in ending]
+
+
+def by_range(contexts: np.ndarray, last: np.ndarray, vocabulary: np.ndarray, n: np.ndarray | None,
+             ranges: int) -> pa.RecordBatch:
+    """A row with the packed runs of each range of contexts, and their counts if there are any."""
+    starts = np.arange(ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
+    bounds, rows = np.append(np.searchsorted(contexts, starts), len(contexts)), []
+    for k in np.flatnonzero(np.diff(bounds)):
+        part = slice(bounds[k], bounds[k + 1])
+        first = heads(contexts[part])
+        used, at = np.unique(last[part], return_inverse=True)
+        rows.append((k, pack(contexts[part][first]), pack(np.diff(first, append=len(at)).astype(np.uint32)),
+                     pack(vocabulary[used]), pack(at.astype(np.uint32)),
+                     *([] if n is None else [pack(n[part].astype(np.uint32))])))
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int32())
+                                       for i, c in enumerate(zip(*rows))], ["range", *RUNS][:len(rows[0])])
+
+
+def merge(parts: list[tuple]) -> tuple:
+    """Runs of several blocks as those of one, with their counts added up."""
+    contexts, sizes, vocabulary, last, n = zip(*parts)
+    first = np.cumsum([0, *map(len, vocabulary)])
+    contexts, parent = np.unique(np.concatenate(contexts), return_inverse=True)
+    vocabulary, word = np.unique(np.concatenate(vocabulary), return_inverse=True)
+    keys = np.repeat(parent, np.concatenate(sizes)) * len(vocabulary)
+    keys += word[np.concatenate([x.astype(np.int64) + start for x, start in zip(last, first)])]
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = heads(keys)
+    parent, last = np.divmod(keys[first], len(vocabulary))
+    return (contexts, np.bincount(parent, minlength=len(contexts)), vocabulary, last,
+            np.add.reduceat(np.concatenate(n).astype(np.int64)[order], first))
+
+
+# ---------------------------------------------------------------- training and scoring
+
+def train(docs: DataFrame, most_nodes: int = MOST_NODES) -> Model:
+    """Learn from every text of ``docs``. A trie gets about ``most_nodes`` runs at most, counted with their repeats."""
+    spark = docs.sparkSession
+    free_shuffles(spark)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges, folder = 1 + size // 6 * ORDER // most_nodes, run_folder(spark, "ngram_model")  # a word has about 6 bytes
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = Trie.open(model) if model else None
         for batch in batches:
-            keys = []
-            for _, data, bounds in chunks(batch.column("text")):
-                hashes, place, _ = tokens(data, bounds)
-                if trie:
-                    node = trie.nodes(hashes, place)
-                    context = np.append(-1, node[-1][:-1])
-                    both = (context >= 0) & (node[-1] >= 0) & (place >= order - 1)
-                    hashes = context[both] * trie.n_words + node[0][both]
-                keys.append(np.unique(hashes.view(np.int64), return_counts=True))
-            if keys:
-                key, n = (pa.array(np.concatenate(x)) for x in zip(*keys))
-                found = pa.table({"key": key, "n": n}).group_by("key").aggregate([("n", "sum")])
-                yield from found.rename_columns(["key", "n"]).to_batches()
-
-    return docs.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(
-        F.sum("n").alias("n"))
-
-
-def _collect(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of at least ``least``, in the unsigned order of the keys."""
-    found = counts.filter(F.col("n") >= least).toArrow()
-    keys, n = (found.column(c).to_numpy() for c in ("key", "n"))
-    order = np.argsort(keys.astype(np.int64).view(np.uint64))
-    return keys[order].astype(np.int64).view(np.uint64), n[order]
-
-
-def train(docs: DataFrame, most_nodes: int = MOST_NODES) -> tuple[str, DataFrame, int, int]:
-    """Learn from every text of ``docs``: the model's name, all word counts, N and V."""
-    spark = docs.sparkSession
-    counts = cut_lineage(_count(docs, None, 1))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    n_tokens, n_kinds = int(total["n"]), int(total["v"])
-    least = max(1, -(-n_tokens // most_nodes))
-    keys, n = _collect(counts, least)
-    lower = (n + ADDED) / (n_tokens + ADDED * (n_kinds + 1))
-    trie = Trie([EliasFano.build(keys, 1 << 64)], {"count": n, "p0": quantise(np.log10(lower))}, len(n))
-    of_context = n  # occurrences of each node of the last level
-    suffix_p = lower
-    for k in range(1, ORDER):
-        name = publish(trie, spark)
-        keys, n = _collect(_count(docs, name, k + 1), max(2, least))
-        parent, word = np.divmod(keys.astype(np.int64), max(trie.n_words, 1))
-        share = (n - DISCOUNT) / of_context[parent]
-        rest = np.maximum(1 - np.bincount(parent, share, len(of_context)), 1e-12)
-        if k == 1:
-            shorter = suffix_p[word]
-        else:  # the same run without its first word
-            last = previous_keys[parent] % np.uint64(trie.n_words)
-            shorter = suffix_p[trie.levels[k - 1].find(last * np.uint64(trie.n_words)
-                                                       + word.astype(np.uint64))]
-        p = share + rest[parent] * shorter
-        trie.arrays |= {f"rest{k - 1}": quantise(np.log10(rest)), f"p{k}": quantise(np.log10(p))}
-        trie.levels.append(EliasFano.build(keys, max(len(of_context), 1) * max(trie.n_words, 1)))
-        of_context, suffix_p, previous_keys = n, p, keys
-    return publish(trie, spark), counts, n_tokens, n_kinds
-
-
-def score_texts(docs: DataFrame, model: tuple[str, DataFrame, int, int]) -> DataFrame:
+            for _, vocabulary, numbers, sizes in blocks(batch.column("text")):
+                place = places(sizes)
+                contexts, last, ending = runs(vocabulary, numbers, place)
+                n = sum(np.bincount(x[place >= k], minlength=len(last)) for k, x in enumerate(ending))
+                yield by_range(contexts, last, vocabulary, n, ranges)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting = [], 0
+        for batch in batches:
+            for k, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                parts.append([unpack(x, kind) for x, kind in zip(row, (np.uint64, np.uint32) * 2 + (np.uint32,))])
+                waiting += len(parts[-1][-1])
+                if waiting > 2 * max(most_nodes, len(parts[0][-1])):
+                    parts, waiting = [merge(parts)], 0
+        if parts:
+            contexts, sizes, vocabulary, last, n = merge(parts)
+            path = f"{folder}/{k}-{uuid.uuid4().hex}"
+            Trie.build(contexts, sizes, vocabulary, last, n).save(path)
+            single = np.repeat(contexts, sizes) == mix(vocabulary)[last]
+            yield pa.RecordBatch.from_pylist([{"range": k, "path": path, "n": int(n[single].sum()),
+                                               "kinds": int(single.sum())}])
+
+    tries = (docs.select("text").mapInArrow(count, "range int, " + ", ".join(f"{c} binary" for c in RUNS))
+             .repartitionById(ranges, "range").mapInArrow(build, "range bigint, path string, n bigint, kinds bigint").collect())
+    return Model({t["range"]: t["path"] for t in tries}, ranges, sum(t["n"] for t in tries), sum(t["kinds"] for t in tries))
+
+
+def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` without ``text``, with the log10 probability of each text under the model.
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (those seen in training), ``train_tokens``,
     ``base_score`` (by the smoothed frequency of each token alone) and ``score``. A NULL or
     empty text is just an end. Without training texts all tokens are unknown.
     """
-    name, counts, train_tokens, n_kinds = model
-    bottom = train_tokens + ADDED * (n_kinds + 1)
+    tries, ranges, train_tokens, n_kinds = model
+    free_shuffles(docs.sparkSession)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, vocabulary, numbers, sizes in blocks(batch.column("text")):
+                kept = batch.slice(row, len(sizes))
+                rows = pa.StructArray.from_arrays([*(kept.column(c) for c in others), pa.array(sizes)],
+                                                  [*others, "n_tokens"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+                     pa.array([pack(vocabulary)]), pa.array([pack(numbers.astype(np.uint32))])],
+                    ["rows", "vocabulary", "numbers"])
+
+    def read(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for i in range(batch.num_rows):
+            rows = batch.column("rows")[i].values.flatten()
+            vocabulary = unpack(batch.column("vocabulary")[i].as_py(), np.uint64)
+            numbers = unpack(batch.column("numbers")[i].as_py(), np.uint32).astype(np.int64)
+            place = places(rows[-1].to_numpy())
+            yield i, rows, vocabulary, place, *runs(vocabulary, numbers, place)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, _, vocabulary, _, contexts, last, _ in read(batch):
+                asked = by_range(contexts, last, vocabulary, None, ranges)
+                yield asked.append_column("block", pa.repeat(batch.column("block")[i], asked.num_rows))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = None
+        for batch in batches:
+            for k, *row, block in zip(*(c.to_pylist() for c in batch.columns)):
+                asked = [unpack(x, kind) for x, kind in zip(row, (np.uint64, np.uint32) * 2)]
+                trie = trie or (Trie.open(tries[k]) if k in tries else None)
+                found = trie.look_up(*asked) if trie else [np.zeros(len(asked[i]), np.int64) for i in (3, 0, 0)]
+                yield pa.RecordBatch.from_pylist([dict(zip(("block", "range", "n", "total", "kinds"),
+                                                           (block, k, *map(pack, found))))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = Trie.open(name)
-        arrays = trie.arrays
-        exact = np.append(np.log10((arrays["count"] + ADDED) / bottom), 0.0)
-        p = [np.append(arrays[f"p{k}"] / -CODES_PER_UNIT, 0.0) for k in range(ORDER)]
-        rest = [np.append(arrays[f"rest{k}"] / -CODES_PER_UNIT, 0.0) for k in range(ORDER - 1)]
         for batch in batches:
-            for row, data, bounds in chunks(batch.column("text")):
-                hashes, place, ends = tokens(data, bounds)
-                node = trie.nodes(hashes, place)
-                log_p = exact[node[0]]
+            for i, rows, _, place, contexts, _, ending in read(batch):
+                n, total, kinds = (np.concatenate([unpack(x[c], np.int64) for x in batch.column("answers")[i].as_py()])
+                                   for c in ("n", "total", "kinds"))
+                sizes = np.diff(heads(contexts), append=len(contexts))
+                share = np.maximum(n - DISCOUNT, 0) / np.repeat(np.maximum(total, 1), sizes)
+                rest = np.repeat(np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1), sizes)
+                p = (n[ending[0]] + ADDED) / (train_tokens + ADDED * (n_kinds + 1))
+                base = np.log10(p)
                 for k in range(1, ORDER):
-                    context = np.where(place > 0, np.append(-1, node[k - 1][:-1]), -1)
-                    log_p = np.where(node[k] >= 0, p[k][node[k]], log_p + rest[k - 1][context])
-                rare = node[0] < 0
-                sums = [np.add.reduceat(x, ends[:-1]) for x in (exact[node[0]], log_p, (~rare).astype(int))]
-                n_rare = np.append(0, np.cumsum(rare))[ends].astype(np.int32)
-                kept = batch.slice(row, len(bounds) - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [*(kept.column(c) for c in others), pa.array(np.diff(ends)), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(n_rare, hashes[rare].view(np.int64))],
-                    [*others, "n_tokens", "base_score", "score", "n_known", "_rare"])
-
-    added = ["n_tokens", "base_score", "score", "n_known", "_rare", "train_tokens"]
-    docs = docs.drop(*added)
-    others = [c for c in docs.columns if c != "text"]
-    schema = docs.drop("text").withColumns({
-        "n_tokens": F.lit(0).cast("bigint"), "base_score": F.lit(0.0), "score": F.lit(0.0),
-        "n_known": F.lit(0).cast("bigint"), "_rare": F.array(F.lit(0).cast("bigint"))}).schema
-    known = cut_lineage(docs.mapInArrow(score, schema).withColumn("_row", F.monotonically_increasing_id()))
-    n = F.coalesce("n", F.lit(0))
-    rare = (known.select("_row", F.explode("_rare").alias("key")).join(counts, "key", "left")
-            .groupBy("_row").agg(F.sum(F.log10((n + ADDED) / bottom)).alias("_log_p"),
-                                 F.count("n").alias("_seen")))
-    add = F.coalesce("_log_p", F.lit(0.0))
-    return (known.drop("_rare").join(rare, "_row", "left")
-            .withColumns({"n_known": F.col("n_known") + F.coalesce("_seen", F.lit(0)),
-                          "base_score": F.col("base_score") + add, "score": F.col("score") + add,
-                          "train_tokens": F.lit(train_tokens).cast("bigint")})
-            .drop("_row", "_log_p", "_seen"))
+                    p = np.where(place >= k, share[ending[k]] + rest[ending[k]] * p, p)
+                sums = [np.add.reduceat(x, np.flatnonzero(place == 0))
+                        for x in ((n[ending[0]] > 0).astype(int), base, np.log10(p))]
+                yield pa.RecordBatch.from_arrays([*rows, *map(pa.array, sums)],
+                                                 [*others, "n_tokens", "n_known", "base_score", "score"])
+
+    added = T.StructType.fromDDL("n_tokens bigint, n_known bigint, base_score double, score double")
+    docs = docs.drop(*added.names, "train_tokens")
+    kept = docs.drop("text").schema.fields
+    others = [field.name for field in kept]
+    stored = T.StructType([T.StructField("rows", T.ArrayType(T.StructType([*kept, added[0]]))),
+                           T.StructField("vocabulary", T.BinaryType()), T.StructField("numbers", T.BinaryType())])
+    texts = cut_lineage(docs.mapInArrow(split, stored).withColumn("block", F.monotonically_increasing_id()))
+    answers = (texts.mapInArrow(ask, "range int, " + ", ".join(f"{c} binary" for c in RUNS[:-1]) + ", block bigint")
+               .repartitionById(ranges, "range")
+               .mapInArrow(answer, "block bigint, range bigint, n binary, total binary, kinds binary")
+               .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "n", "total", "kinds"))).alias("answers")))
+    return (texts.join(answers, "block").mapInArrow(score, T.StructType([*kept, *added]))
+            .withColumn("train_tokens", F.lit(train_tokens).cast("bigint")))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

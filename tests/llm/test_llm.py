@@ -256,6 +256,29 @@ def test_language_model_scores(docs, most_nodes):
     assert sum(r["score"] for r in found.values()) > sum(r["base_score"] for r in found.values())
 
 
+@pytest.mark.parametrize("most_nodes", [1 << 22, 3000])
+def test_language_model_knows_every_run(docs, most_nodes):
+    texts = {i: [*split(fold(t)), None] for i, t, *_ in made_up_rows()}
+    seen = Counter(tuple(w[j:j + k]) for i, w in texts.items() if i % 5 for k in (1, 2, 3) for j in range(len(w) - k + 1))
+    total, kinds = Counter(), Counter()
+    for run, n in seen.items():
+        total[run[:-1]] += n
+        kinds[run[:-1]] += 1
+
+    def chance(run):
+        if len(run) == 1:
+            return (seen[run] + .1) / (total[()] + .1 * (kinds[()] + 1))
+        shorter, context = chance(run[1:]), run[:-1]
+        if not total[context]:
+            return shorter
+        return (max(seen[run] - .75, 0) + .75 * kinds[context] * shorter) / total[context]
+
+    found = by_id(ngram_model.score_texts(docs, ngram_model.train(docs.filter("doc_id % 5 <> 0"), most_nodes)))
+    for i, w in texts.items():
+        expected = sum(math.log10(chance(tuple(w[max(j - 2, 0):j + 1]))) for j in range(len(w)))
+        assert found[i]["score"] == pytest.approx(expected)
+
+
 def test_quality_statistics_and_verdict(spark, docs):
     labels = spark.createDataFrame([(i, 1) for i in range(100)], "doc_id bigint, quality int")
     found = by_id(rule_forest.filter_quality(docs, labels))
