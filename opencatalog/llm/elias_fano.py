@@ -29,9 +29,10 @@ class EliasFano:
             part = values & np.uint64((1 << width) - 1)
             at = np.arange(n, dtype=np.uint64) * np.uint64(width)
             word, shift = (at >> np.uint64(6)).astype(np.int64), at & np.uint64(63)
-            np.bitwise_or.at(low, word, part << shift)
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            low[word[first]] = np.bitwise_or.reduceat(part << shift, first)
             # shifting twice keeps the amount under 64 where nothing spills over
-            np.bitwise_or.at(low, word + 1, part >> (np.uint64(63) - shift) >> ONE)
+            low[word[first] + 1] |= np.bitwise_or.reduceat(part >> (np.uint64(63) - shift) >> ONE, first)
         bucket = (values >> np.uint64(width)).astype(np.int64)
         bits = np.zeros((((top - 1 if top else 0) >> width) + n + 2) // 64 * 64 + 64, np.uint8)
         bits[bucket + np.arange(n)] = 1
@@ -45,6 +46,12 @@ class EliasFano:
         both = self.low[word] >> shift | self.low[word + 1] << (np.uint64(63) - shift) << ONE
         return both & np.uint64((1 << self.width) - 1)
 
+    def values(self) -> np.ndarray:
+        """All numbers of the sequence."""
+        index = np.arange(self.n)
+        bucket = np.flatnonzero(np.unpackbits(self.high.view(np.uint8), bitorder="little")) - index
+        return bucket.astype(np.uint64) << np.uint64(self.width) | self._low(index)
+
     def _before(self, bucket: np.ndarray) -> np.ndarray:
         """How many numbers lie in earlier buckets: the 1s before the zero that ends the last of them."""
         word = np.searchsorted(self.zeros, bucket, "left") - 1

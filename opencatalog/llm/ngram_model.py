@@ -1,11 +1,17 @@
 """Scoring texts with an n-gram language model kept as compact tries.
 
-Every run of one to three words of the training texts is in the model, with its exact count. A run
+Every run of two and three words of the training texts is in the model, with its exact count. A run
 belongs to its context, the words before its last one, and each range of the contexts' hashes has a trie
 of its own, so a trie has a bounded size while their number grows with the corpus. In a trie, a
 run's number is its context's number times the vocabulary size plus its last word, and these numbers are one increasing
 sequence in Elias-Fano form. Tries are files, which tasks map into memory.
 
+A text is followed by two ends. Each of its words and pairs of words then has a word after it, so how often
+they occur is the total of the runs that they are the context of.
+
+Between tasks, a frequent word is its rank and any other word its hash. Which words count as frequent
+decides how much room the runs take, never what is in the model.
+
 Texts are scored in blocks. Each block asks the tries for the counts of its distinct runs, a question for each
 range, and works out the probabilities from the answers. Neither frequent words nor copies of a text
 gather in one task: a block asks for each of its runs once.
@@ -18,10 +24,11 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +41,21 @@ from opencatalog.llm.words import STEP, chunks, mix, words
 from opencatalog.session import cut_lineage, free_shuffles, run_folder, ship_with_tasks
 from opencatalog.tables import load
 
-ORDER = 3
 MOST_NODES = 1 << 21
+MOST_FREQUENT = 1 << 20
 BLOCK_TOKENS = 1 << 20
 DISCOUNT = 0.75
 ADDED = 0.1
 END = np.uint64(1)
-RUNS = ["contexts", "sizes", "words", "last", "n"]
+RUNS = {"rare": np.uint64, "first": np.uint32, "second": np.uint32, "sizes": np.uint32, "last": np.uint32,
+        "n": np.uint32}
+ASKED = list(RUNS)[:-1]
+
+
+class Frequent(NamedTuple):
+    """Frequent words by their hashes, and the rank of each. Rank 0 stands for no word."""
+    hashes: np.ndarray
+    ranks: np.ndarray
 
 
 class Model(NamedTuple):
@@ -48,19 +63,24 @@ class Model(NamedTuple):
     ranges: int
     n_tokens: int
     n_kinds: int
+    frequent: Frequent
 
 
 # ---------------------------------------------------------------- arrays in rows and files
 
 def pack(values: np.ndarray) -> bytes:
     """An array as compressed bytes, all first bytes of its numbers before all second ones."""
-    data = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    data = b"".join((values >> values.dtype.type(8 * k)).astype(np.uint8).tobytes() for k in range(values.itemsize))
     return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
     raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    return np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    values = np.zeros(len(raw) // np.dtype(kind).itemsize, kind)
+    for k, part in enumerate(np.frombuffer(raw, np.uint8).reshape(values.itemsize, -1)):
+        if part.any():
+            values |= part.astype(kind) << kind(8 * k)
+    return values
 
 
 def heads(values: np.ndarray) -> np.ndarray:
@@ -68,37 +88,61 @@ def heads(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
 
 
-def short(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
-    """Counts in a byte each, and the few that don't fit beside them."""
-    large = np.flatnonzero(values >= 255)
-    return {name: np.minimum(values, 255).astype(np.uint8), f"{name}_at": large, f"{name}_large": values[large]}
+def find(values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Where each number is in sorted ``values``, -1 for those that aren't."""
+    if not len(values):
+        return np.full(len(asked), -1)
+    at = np.minimum(np.searchsorted(values, asked), len(values) - 1)
+    return np.where(values[at] == asked, at, -1)
+
+
+class Runs(NamedTuple):
+    """Runs in the order of their contexts, and how many each context has.
+
+    A context is two words, or none and one. Words are ranks, or from the number of frequent words on places in ``rare``.
+    """
+    rare: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    sizes: np.ndarray
+    last: np.ndarray
+    n: np.ndarray | None = None
+
+    def renumber(self, n_frequent: int, places: np.ndarray) -> list[np.ndarray]:
+        """First, second and last words, with rare ones at other places. Those at -1 become -1."""
+        numbers = np.concatenate([np.arange(n_frequent), np.where(places < 0, -1, places + n_frequent)])
+        return [numbers[x] for x in (self.first, self.second, self.last)]
 
 
 class Trie:
-    """The runs of one range of contexts, their counts, and the total and number of the runs of each context."""
+    """The runs of one range of contexts, and the total and number of the runs of each context.
 
-    def __init__(self, levels: list[EliasFano], arrays: dict[str, np.ndarray], first: int, top: int):
-        self.levels, self.arrays, self.first, self.top = levels, arrays, first, top
+    A context of two words has its runs. Those of a single word are contexts themselves, so it has their total and number only.
+    """
 
-    @classmethod
-    def build(cls, contexts: np.ndarray, sizes: np.ndarray, vocabulary: np.ndarray, last: np.ndarray,
-              n: np.ndarray) -> Trie:
-        first, parent = int(contexts[0]), np.repeat(np.arange(len(contexts)), sizes)
-        top = int(contexts[-1]) - first + 1
-        levels = [EliasFano.build(contexts - contexts[0], top), EliasFano.build(vocabulary, 1 << 64),
-                  EliasFano.build(parent * len(vocabulary) + last, len(contexts) * len(vocabulary))]
-        total = np.add.reduceat(n, np.cumsum(sizes) - sizes)
-        return cls(levels, short(n, "n") | short(total, "total") | short(sizes, "sizes"), first, top)
-
-    def save(self, path: str) -> None:
-        parts, about, at = dict(self.arrays), [], 0
-        for k, level in enumerate(self.levels):
+    def __init__(self, levels: list[EliasFano], n: np.ndarray, total: np.ndarray, kinds: np.ndarray, n_frequent: int):
+        self.rare, self.n, self.n_frequent, self.n_single = levels[0], n, n_frequent, len(total)
+        self.contexts, self.runs = (level.values().astype(np.int64) for level in levels[1:])
+        context, pairs = self.runs // (n_frequent + self.rare.n), len(self.contexts) - len(total)
+        self.total = np.append(total, np.bincount(context, n, pairs).astype(np.int64))
+        self.kinds = np.append(kinds, np.bincount(context, minlength=pairs))
+
+    @staticmethod
+    def save(path: str, runs: Runs, n_frequent: int) -> None:
+        size, single = n_frequent + len(runs.rare), int(np.searchsorted(runs.first, 1))
+        pairs, kinds = len(runs.first) - single, runs.sizes[:single]
+        start = kinds.sum()
+        total = np.bincount(np.repeat(np.arange(single), kinds), runs.n[:start], single).astype(np.int64)
+        levels = [EliasFano.build(runs.rare, 1 << 64), EliasFano.build(runs.first * size + runs.second, size * size),
+                  EliasFano.build(np.repeat(np.arange(pairs), runs.sizes[single:]) * size + runs.last[start:], pairs * size)]
+        parts, about, at = {name: np.frombuffer(pack(x), np.uint8) for name, x in
+                            (("n", runs.n[start:]), ("total", total), ("kinds", kinds))}, [], 0
+        for k, level in enumerate(levels):
             parts |= {f"low{k}": level.low, f"high{k}": level.high, f"zeros{k}": level.zeros}
         for name, array in parts.items():
             about.append((name, array.dtype.str, at, len(array)))
             at += -(-array.nbytes // 8) * 8
-        head = json.dumps({"arrays": about, "first": self.first, "top": self.top,
-                           "levels": [(x.n, x.width) for x in self.levels]}).encode()
+        head = json.dumps({"arrays": about, "n_frequent": n_frequent, "levels": [(x.n, x.width) for x in levels]}).encode()
         store, place = fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
         store.create_dir(place.rpartition("/")[0])
         with store.open_output_stream(place) as out:
@@ -123,148 +167,198 @@ class Trie:
                  for n, kind, at, length in head["arrays"]}
         levels = [EliasFano(parts[f"low{k}"], parts[f"high{k}"], parts[f"zeros{k}"], n, width)
                   for k, (n, width) in enumerate(head["levels"])]
-        return cls(levels, parts, head["first"], head["top"])
-
-    def counts(self, name: str, index: np.ndarray) -> np.ndarray:
-        """The counts called ``name`` at each index, 0 at -1."""
-        found = np.where(index >= 0, self.arrays[name][index], 0).astype(np.int64)
-        large = np.flatnonzero(found == 255)
-        found[large] = self.arrays[f"{name}_large"][np.searchsorted(self.arrays[f"{name}_at"], index[large])]
-        return found
-
-    def look_up(self, contexts: np.ndarray, sizes: np.ndarray, vocabulary: np.ndarray,
-                last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Count of each run, and the total and number of the runs that each context has in the model."""
-        place = contexts - np.uint64(self.first)  # wraps around for those below the first
-        inside = np.flatnonzero(place <= np.uint64(self.top - 1))
-        context = np.full(len(contexts), -1)
-        context[inside] = self.levels[0].find(place[inside])
-        parent, word = np.repeat(context, sizes), self.levels[1].find(vocabulary)[last]
-        maybe = np.flatnonzero((parent >= 0) & (word >= 0))
-        node = np.full(len(last), -1)
-        node[maybe] = self.levels[2].find(parent[maybe] * self.levels[1].n + word[maybe])
-        return self.counts("n", node), self.counts("total", context), self.counts("sizes", context)
-
+        return cls(levels, *(unpack(parts[name].tobytes(), np.int64) for name in ("n", "total", "kinds")), head["n_frequent"])
 
-# ---------------------------------------------------------------- texts to runs
+    def look_up(self, asked: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count of each run of three words, and the total and number of the runs that each context has in the model."""
+        first, second, last = asked.renumber(self.n_frequent, self.rare.find(asked.rare))
+        size = self.n_frequent + self.rare.n
+        context = find(self.contexts, np.where((first < 0) | (second < 0), -1, first * size + second))
+        parent = np.repeat(context, asked.sizes) - self.n_single
+        run = find(self.runs, np.where((parent < 0) | (last < 0), -1, parent * size + last))
+        return tuple(np.where(at < 0, 0, x[at]) for x, at in ((self.n, run), (self.total, context), (self.kinds, context)))
 
-def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of each text and its end, and the number of them in each text."""
-    hashes, ends = words(data, bounds, fold_case=True)
-    return np.insert(hashes, ends[1:], END), np.diff(ends) + 1
 
+# ---------------------------------------------------------------- texts to runs
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of whole texts: first row, sorted distinct hashes, the number of each token among them, tokens per text."""
+def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Blocks of whole texts: first row, hashes of the words of each text and its two ends, and the number of them."""
     row, parts = 0, []
     for start, data, bounds in chunks(texts):
-        parts.append(tokens(data, bounds))
+        hashes, ends = words(data, bounds, fold_case=True)
+        parts.append((np.insert(hashes, np.repeat(ends[1:], 2), END), np.diff(ends) + 2))
         end = start + len(bounds) - 1
         if end == len(texts) or sum(len(hashes) for hashes, _ in parts) >= BLOCK_TOKENS:
-            hashes, sizes = (np.concatenate(x) for x in zip(*parts))
-            yield row, *np.unique(hashes, return_inverse=True), sizes
+            yield row, *(np.concatenate(x) for x in zip(*parts))
             row, parts = end, []
 
 
+def number(hashes: np.ndarray, frequent: Frequent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranks of a block's frequent words, hashes of its other ones, and the number of each token among both."""
+    numbers, vocabulary = pd.factorize(hashes, sort=True)
+    at = find(frequent.hashes, vocabulary)
+    known, rare = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
+    ranks = frequent.ranks[at[known]]
+    order = np.argsort(ranks)
+    new = np.empty(len(vocabulary), np.int64)
+    new[np.concatenate([known[order], rare])] = np.arange(1, len(vocabulary) + 1)
+    return np.append(np.uint32(0), ranks[order]), vocabulary[rare], new[numbers]
+
+
 def places(sizes: np.ndarray) -> np.ndarray:
     """The place of each token in its text."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def runs(vocabulary: np.ndarray, numbers: np.ndarray,
-         place: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct runs of a block in the order of their contexts' hashes.
+def pairs_and_runs(n: int, numbers: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of a block of ``n`` words, the distinct runs of three, and those that end at each token.
 
-    Gives the context and the last word's number of each run, and for each length the run that ends at each
-    token. No run reaches into another text. The context of a single word is a hash of itself.
+    A pair is its first word times ``n`` plus its last one, a run the place of its first pair times ``n`` plus its last word.
     """
-    hashes, node, n = vocabulary, numbers, len(vocabulary)
-    contexts, last, ending = [mix(vocabulary)], [np.arange(n)], [numbers]
-    for k in range(1, ORDER):
-        here = np.flatnonzero(place >= k)
-        keys, at = np.unique(node[here - 1] * n + numbers[here], return_inverse=True)
-        parent, word = np.divmod(keys, n)
-        node = np.zeros(len(numbers), np.int64)
-        node[here] = at
-        ending.append(node + sum(map(len, last)))
-        contexts.append(hashes[parent])
-        last.append(word)
-        hashes = mix(hashes[parent] * STEP + vocabulary[word])
-    contexts = np.concatenate(contexts)
-    order = np.argsort(contexts, kind="stable")
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    return contexts[order], np.concatenate(last)[order], [rank[x] for x in ending]
-
-
-def by_range(contexts: np.ndarray, last: np.ndarray, vocabulary: np.ndarray, n: np.ndarray | None,
-             ranges: int) -> pa.RecordBatch:
-    """A row with the packed runs of each range of contexts, and their counts if there are any."""
-    starts = np.arange(ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
-    bounds, rows = np.append(np.searchsorted(contexts, starts), len(contexts)), []
-    for k in np.flatnonzero(np.diff(bounds)):
-        part = slice(bounds[k], bounds[k + 1])
-        first = heads(contexts[part])
-        used, at = np.unique(last[part], return_inverse=True)
-        rows.append((k, pack(contexts[part][first]), pack(np.diff(first, append=len(at)).astype(np.uint32)),
-                     pack(vocabulary[used]), pack(at.astype(np.uint32)),
-                     *([] if n is None else [pack(n[part].astype(np.uint32))])))
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int32())
-                                       for i, c in enumerate(zip(*rows))], ["range", *RUNS][:len(rows[0])])
-
-
-def merge(parts: list[tuple]) -> tuple:
+    pair, run = np.zeros((2, len(numbers)), np.int64)
+    here = np.flatnonzero(place > 0)
+    pairs, pair[here] = np.unique(numbers[here - 1] * n + numbers[here], return_inverse=True)
+    here = np.flatnonzero(place > 1)
+    runs, run[here] = np.unique(pair[here - 1] * n + numbers[here], return_inverse=True)
+    return pairs, runs, pair, run
+
+
+class Parts:
+    """A block's contexts, single words before pairs, and their runs, cut by the ranges of the contexts' hashes."""
+
+    def __init__(self, known: np.ndarray, rare: np.ndarray, pairs: np.ndarray, sizes: np.ndarray, ranges: int):
+        n = len(known) + len(rare)
+        self.known, self.rare, self.sizes = known, rare, sizes
+        self.first, self.second = (np.concatenate(x) for x in zip((np.zeros(n, np.int64), np.arange(n)), np.divmod(pairs, n)))
+        hashes = np.concatenate([mix(known.astype(np.uint64)), rare])
+        hashes = mix(hashes[self.first] * STEP + hashes[self.second]) >> np.uint64(32)
+        range_ = (hashes * np.uint64(ranges) >> np.uint64(32)).astype(np.min_scalar_type(ranges))
+        of_run = np.repeat(range_, sizes)
+        self.contexts, self.runs = (np.argsort(x, kind="stable") for x in (range_, of_run))
+        self.bounds = [np.append(0, np.cumsum(np.bincount(x, minlength=ranges))) for x in (range_, of_run)]
+
+    def rows(self, last: np.ndarray, n: np.ndarray | None, n_frequent: int) -> pa.RecordBatch:
+        """A row with the packed runs of each range, and their counts if there are any."""
+        numbers, rows = np.concatenate([self.known, np.zeros(len(self.rare), np.uint32)]), []
+        (contexts, runs), start = self.bounds, len(self.known)
+        for k in np.flatnonzero(np.diff(contexts)):
+            here, of = self.contexts[contexts[k]:contexts[k + 1]], self.runs[runs[k]:runs[k + 1]]
+            used = self.first[here], self.second[here], last[of]
+            rare = np.unique(np.concatenate([x[x >= start] for x in used]))
+            numbers[rare] = np.arange(n_frequent, n_frequent + len(rare))
+            first, second, ends = (numbers[x] for x in used)
+            step, new = np.diff(second, prepend=np.uint32(0)), heads(first)
+            step[new] = second[new]
+            rows.append((k, *map(pack, (self.rare[rare - start], np.diff(first, prepend=np.uint32(0)), step,
+                                        self.sizes[here].astype(np.uint32), ends)),
+                         *([] if n is None else [pack(n[of].astype(np.uint32))])))
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int32())
+                                           for i, c in enumerate(zip(*rows))], ["range", *RUNS][:len(rows[0])])
+
+
+def unpack_runs(row: Iterable[bytes]) -> Runs:
+    """Runs from a packed row, which has first words as steps, and second ones as steps within the same first one."""
+    runs = Runs(*(unpack(x, kind) for x, kind in zip(row, RUNS.values())))
+    first, second = np.cumsum(runs.first, dtype=np.uint32), np.cumsum(runs.second, dtype=np.int64)
+    new = heads(first)
+    second -= np.repeat(second[new] - runs.second[new], np.diff(new, append=len(first)))
+    return runs._replace(first=first, second=second)
+
+
+def merge(parts: list[Runs], n_frequent: int) -> Runs:
     """Runs of several blocks as those of one, with their counts added up."""
-    contexts, sizes, vocabulary, last, n = zip(*parts)
-    first = np.cumsum([0, *map(len, vocabulary)])
-    contexts, parent = np.unique(np.concatenate(contexts), return_inverse=True)
-    vocabulary, word = np.unique(np.concatenate(vocabulary), return_inverse=True)
-    keys = np.repeat(parent, np.concatenate(sizes)) * len(vocabulary)
-    keys += word[np.concatenate([x.astype(np.int64) + start for x, start in zip(last, first)])]
+    rare, places = np.unique(np.concatenate([x.rare for x in parts]), return_inverse=True)
+    places = np.split(places, np.cumsum([len(x.rare) for x in parts])[:-1])
+    first, second, last = map(np.concatenate, zip(*(x.renumber(n_frequent, at) for x, at in zip(parts, places))))
+    size = n_frequent + len(rare)
+    contexts, parent = np.unique(first * size + second, return_inverse=True)
+    keys = np.repeat(parent, np.concatenate([x.sizes for x in parts])) * size + last
     order = np.argsort(keys)
     keys = keys[order]
-    first = heads(keys)
-    parent, last = np.divmod(keys[first], len(vocabulary))
-    return (contexts, np.bincount(parent, minlength=len(contexts)), vocabulary, last,
-            np.add.reduceat(np.concatenate(n).astype(np.int64)[order], first))
+    start = heads(keys)
+    parent, last = np.divmod(keys[start], size)
+    n = np.concatenate([x.n for x in parts]).astype(np.int64)[order]
+    return Runs(rare, *np.divmod(contexts, size), np.bincount(parent, minlength=len(contexts)), last,
+                np.add.reduceat(n, start) if len(n) else n)
 
 
 # ---------------------------------------------------------------- training and scoring
 
-def train(docs: DataFrame, most_nodes: int = MOST_NODES) -> Model:
+def frequent_words(docs: DataFrame, ranges: int, most: int) -> Frequent:
+    """About ``most`` of the words that occur most often, and more than once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.arange(ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
+        for batch in batches:
+            for _, hashes, _ in blocks(batch.column("text")):
+                vocabulary, n = np.unique(hashes, return_counts=True)
+                bounds = np.append(np.searchsorted(vocabulary, starts), len(vocabulary))
+                rows = [(k, vocabulary[i:j].tobytes(), pack(n[i:j]))
+                        for k, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j]
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
+                    zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["range", "words", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            more = [np.frombuffer(x, np.uint64) for x in batch.column("words").to_pylist()]
+            hashes, at = np.unique(np.concatenate([hashes, *more]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([n, *(unpack(x, np.int64) for x in batch.column("n").to_pylist())]))
+        best = np.argsort(-n, kind="stable")[:-(-most // ranges)]
+        best = best[n[best] > 1]
+        yield pa.RecordBatch.from_pylist([{"words": hashes[best].tobytes(), "n": pack(n[best].astype(np.int64))}])
+
+    found = (docs.select("text").mapInArrow(count, "range int, words binary, n binary")
+             .repartitionById(ranges, "range").mapInArrow(choose, "words binary, n binary").collect())
+    hashes = np.concatenate([np.zeros(1, np.uint64), *(np.frombuffer(x["words"], np.uint64) for x in found)])
+    n = np.concatenate([np.zeros(1, np.int64), *(unpack(x["n"], np.int64) for x in found)])
+    ranks = np.empty(len(n), np.uint32)
+    ranks[np.append(0, 1 + np.argsort(-n[1:], kind="stable"))] = np.arange(len(n))
+    order = np.argsort(hashes)
+    return Frequent(hashes[order], ranks[order])
+
+
+def train(docs: DataFrame, most_nodes: int = MOST_NODES, most_frequent: int = MOST_FREQUENT) -> Model:
     """Learn from every text of ``docs``. A trie gets about ``most_nodes`` runs at most, counted with their repeats."""
     spark = docs.sparkSession
     free_shuffles(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges, folder = 1 + size // 6 * ORDER // most_nodes, run_folder(spark, "ngram_model")  # a word has about 6 bytes
+    ranges, folder = 1 + size // 3 // most_nodes, run_folder(spark, "ngram_model")  # two runs a word of about 6 bytes
+    frequent = frequent_words(docs, ranges, most_frequent)
+    n_frequent = len(frequent.ranks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, vocabulary, numbers, sizes in blocks(batch.column("text")):
-                place = places(sizes)
-                contexts, last, ending = runs(vocabulary, numbers, place)
-                n = sum(np.bincount(x[place >= k], minlength=len(last)) for k, x in enumerate(ending))
-                yield by_range(contexts, last, vocabulary, n, ranges)
+            for _, hashes, sizes in blocks(batch.column("text")):
+                known, rare, numbers = number(hashes, frequent)
+                n, place = len(known) + len(rare), places(sizes)
+                pairs, runs, pair, run = pairs_and_runs(n, numbers, place)
+                before, last = np.divmod(runs, n)
+                parts = Parts(known, rare, pairs, np.concatenate([np.bincount(pairs // n, minlength=n),
+                                                                  np.bincount(before, minlength=len(pairs))]), ranges)
+                yield parts.rows(np.concatenate([pairs % n, last]), np.concatenate(
+                    [np.bincount(pair[place > 0]), np.bincount(run[place > 1])]), n_frequent)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, waiting = [], 0
         for batch in batches:
             for k, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                parts.append([unpack(x, kind) for x, kind in zip(row, (np.uint64, np.uint32) * 2 + (np.uint32,))])
-                waiting += len(parts[-1][-1])
-                if waiting > 2 * max(most_nodes, len(parts[0][-1])):
-                    parts, waiting = [merge(parts)], 0
+                parts.append(unpack_runs(row))
+                waiting += len(parts[-1].last)
+                if waiting > 2 * max(most_nodes, len(parts[0].last)):
+                    parts, waiting = [merge(parts, n_frequent)], 0
         if parts:
-            contexts, sizes, vocabulary, last, n = merge(parts)
+            runs = merge(parts, n_frequent)
             path = f"{folder}/{k}-{uuid.uuid4().hex}"
-            Trie.build(contexts, sizes, vocabulary, last, n).save(path)
-            single = np.repeat(contexts, sizes) == mix(vocabulary)[last]
-            yield pa.RecordBatch.from_pylist([{"range": k, "path": path, "n": int(n[single].sum()),
-                                               "kinds": int(single.sum())}])
+            Trie.save(path, runs, n_frequent)
+            single = runs.first == 0
+            yield pa.RecordBatch.from_pylist([{"range": k, "path": path, "n": int(runs.n[np.repeat(single, runs.sizes)].sum()),
+                                               "kinds": int((runs.sizes[single] > 0).sum())}])
 
     tries = (docs.select("text").mapInArrow(count, "range int, " + ", ".join(f"{c} binary" for c in RUNS))
              .repartitionById(ranges, "range").mapInArrow(build, "range bigint, path string, n bigint, kinds bigint").collect())
-    return Model({t["range"]: t["path"] for t in tries}, ranges, sum(t["n"] for t in tries), sum(t["kinds"] for t in tries))
+    return Model({t["range"]: t["path"] for t in tries}, ranges, sum(t["n"] for t in tries), sum(t["kinds"] for t in tries),
+                 frequent)
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -274,58 +368,67 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     ``base_score`` (by the smoothed frequency of each token alone) and ``score``. A NULL or
     empty text is just an end. Without training texts all tokens are unknown.
     """
-    tries, ranges, train_tokens, n_kinds = model
+    tries, ranges, train_tokens, n_kinds, frequent = model
+    n_frequent = len(frequent.ranks)
     free_shuffles(docs.sparkSession)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, vocabulary, numbers, sizes in blocks(batch.column("text")):
+            for row, hashes, sizes in blocks(batch.column("text")):
                 kept = batch.slice(row, len(sizes))
-                rows = pa.StructArray.from_arrays([*(kept.column(c) for c in others), pa.array(sizes)],
+                rows = pa.StructArray.from_arrays([*(kept.column(c) for c in others), pa.array(sizes - 1)],
                                                   [*others, "n_tokens"])
+                known, rare, numbers = number(hashes, frequent)
                 yield pa.RecordBatch.from_arrays(
                     [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-                     pa.array([pack(vocabulary)]), pa.array([pack(numbers.astype(np.uint32))])],
-                    ["rows", "vocabulary", "numbers"])
+                     *(pa.array([pack(x)]) for x in (known, rare, numbers.astype(np.uint32)))],
+                    ["rows", "known", "rare", "numbers"])
 
     def read(batch: pa.RecordBatch) -> Iterator[tuple]:
         for i in range(batch.num_rows):
             rows = batch.column("rows")[i].values.flatten()
-            vocabulary = unpack(batch.column("vocabulary")[i].as_py(), np.uint64)
-            numbers = unpack(batch.column("numbers")[i].as_py(), np.uint32).astype(np.int64)
-            place = places(rows[-1].to_numpy())
-            yield i, rows, vocabulary, place, *runs(vocabulary, numbers, place)
+            known, rare, numbers = (unpack(batch.column(c)[i].as_py(), kind) for c, kind in
+                                    (("known", np.uint32), ("rare", np.uint64), ("numbers", np.uint32)))
+            n, numbers, sizes = len(known) + len(rare), numbers.astype(np.int64), rows[-1].to_numpy() + 1
+            place = places(sizes)
+            pairs, runs, pair, run = pairs_and_runs(n, numbers, place)
+            before, last = np.divmod(runs, n)
+            # the runs of a single word are pairs, which are contexts themselves
+            parts = Parts(known, rare, pairs, np.append(np.zeros(n, int), np.bincount(before, minlength=len(pairs))), ranges)
+            yield i, rows, parts, last, numbers, place, pair + n, run
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, _, vocabulary, _, contexts, last, _ in read(batch):
-                asked = by_range(contexts, last, vocabulary, None, ranges)
+            for i, _, parts, last, *_ in read(batch):
+                asked = parts.rows(last, None, n_frequent)
                 yield asked.append_column("block", pa.repeat(batch.column("block")[i], asked.num_rows))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = None
         for batch in batches:
             for k, *row, block in zip(*(c.to_pylist() for c in batch.columns)):
-                asked = [unpack(x, kind) for x, kind in zip(row, (np.uint64, np.uint32) * 2)]
+                asked = unpack_runs(row)
                 trie = trie or (Trie.open(tries[k]) if k in tries else None)
-                found = trie.look_up(*asked) if trie else [np.zeros(len(asked[i]), np.int64) for i in (3, 0, 0)]
+                found = trie.look_up(asked) if trie else [np.zeros(len(x), np.int64) for x in (asked.last, *[asked.first] * 2)]
                 yield pa.RecordBatch.from_pylist([dict(zip(("block", "range", "n", "total", "kinds"),
                                                            (block, k, *map(pack, found))))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, rows, _, place, contexts, _, ending in read(batch):
-                n, total, kinds = (np.concatenate([unpack(x[c], np.int64) for x in batch.column("answers")[i].as_py()])
-                                   for c in ("n", "total", "kinds"))
-                sizes = np.diff(heads(contexts), append=len(contexts))
-                share = np.maximum(n - DISCOUNT, 0) / np.repeat(np.maximum(total, 1), sizes)
-                rest = np.repeat(np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1), sizes)
-                p = (n[ending[0]] + ADDED) / (train_tokens + ADDED * (n_kinds + 1))
+            for i, rows, parts, last, numbers, place, pair, run in read(batch):
+                n, total, kinds = (np.empty(len(x), np.int64) for x in (parts.runs, *[parts.contexts] * 2))
+                for values, name, order in ((n, "n", parts.runs), (total, "total", parts.contexts), (kinds, "kinds", parts.contexts)):
+                    values[order] = np.concatenate([unpack(x[name], np.int64) for x in batch.column("answers")[i].as_py()])
+                seen = total[numbers]
+                p = (seen + ADDED) / (train_tokens + ADDED * (n_kinds + 1))
                 base = np.log10(p)
-                for k in range(1, ORDER):
-                    p = np.where(place >= k, share[ending[k]] + rest[ending[k]] * p, p)
-                sums = [np.add.reduceat(x, np.flatnonzero(place == 0))
-                        for x in ((n[ending[0]] > 0).astype(int), base, np.log10(p))]
+                for k, context, count in ((1, numbers, total[pair]), (2, pair, n[run] if len(n) else seen)):
+                    context = np.append(0, context[:-1])
+                    whole = total[context]
+                    p = np.where((place >= k) & (whole > 0), (np.maximum(count - DISCOUNT, 0) + DISCOUNT * kinds[context] * p)
+                                 / np.maximum(whole, 1), p)
+                starts, inside = np.flatnonzero(place == 0), np.append(place[1:] > 0, False)  # all but each second end
+                sums = [np.add.reduceat(np.where(inside, x, 0), starts) for x in ((seen > 0).astype(int), base, np.log10(p))]
                 yield pa.RecordBatch.from_arrays([*rows, *map(pa.array, sums)],
                                                  [*others, "n_tokens", "n_known", "base_score", "score"])
 
@@ -334,9 +437,9 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     kept = docs.drop("text").schema.fields
     others = [field.name for field in kept]
     stored = T.StructType([T.StructField("rows", T.ArrayType(T.StructType([*kept, added[0]]))),
-                           T.StructField("vocabulary", T.BinaryType()), T.StructField("numbers", T.BinaryType())])
+                           *(T.StructField(c, T.BinaryType()) for c in ("known", "rare", "numbers"))])
     texts = cut_lineage(docs.mapInArrow(split, stored).withColumn("block", F.monotonically_increasing_id()))
-    answers = (texts.mapInArrow(ask, "range int, " + ", ".join(f"{c} binary" for c in RUNS[:-1]) + ", block bigint")
+    answers = (texts.mapInArrow(ask, "range int, " + ", ".join(f"{c} binary" for c in ASKED) + ", block bigint")
                .repartitionById(ranges, "range")
                .mapInArrow(answer, "block bigint, range bigint, n binary, total binary, kinds binary")
                .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "n", "total", "kinds"))).alias("answers")))
