@@ -110,8 +110,11 @@ class Runs(NamedTuple):
 
     def renumber(self, n_frequent: int, places: np.ndarray) -> list[np.ndarray]:
         """First, second and last words, with rare ones at other places. Those at -1 become -1."""
-        numbers = np.concatenate([np.arange(n_frequent), np.where(places < 0, -1, places + n_frequent)])
-        return [numbers[x] for x in (self.first, self.second, self.last)]
+        words, new = [x.astype(np.int64) for x in (self.first, self.second, self.last)], np.where(places < 0, -1, places + n_frequent)
+        for x in words:
+            rare = np.flatnonzero(x >= n_frequent)
+            x[rare] = new[x[rare] - n_frequent]
+        return words
 
 
 class Trie:

@@ -279,6 +279,15 @@ def test_language_model_knows_every_run(docs, most_nodes):
         assert found[i]["score"] == pytest.approx(expected)
 
 
+def test_language_model_takes_little_room(spark):
+    numbers = np.random.default_rng(0).integers(0, 5000, (1000, 200))
+    docs = spark.createDataFrame([(i, " ".join(f"w{x}" for x in row)) for i, row in enumerate(numbers.tolist())],
+                                 "doc_id bigint, text string")
+    model = ngram_model.train(docs)
+    assert model.n_tokens == numbers.size + len(numbers)
+    assert sum(os.path.getsize(re.sub("^file:/+", "/", path)) for path in model.tries.values()) < 5 * numbers.size
+
+
 def test_quality_statistics_and_verdict(spark, docs):
     labels = spark.createDataFrame([(i, 1) for i in range(100)], "doc_id bigint, quality int")
     found = by_id(rule_forest.filter_quality(docs, labels))
